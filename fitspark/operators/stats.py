@@ -27,6 +27,8 @@ def correlations(
     pairs: Sequence[tuple[str, str]],
     nulls: str = "zero",
     with_rows: bool = False,
+    tags: Sequence[str] | None = None,
+    tag_column: str = "stage",
 ) -> DataFrame:
     """Pearson correlation for each ordered pair ``(col_a, col_b)``.
 
@@ -35,7 +37,7 @@ def correlations(
     deviations over exactly those rows, and is NULL with fewer than 2 rows.
     Either way the result is NULL when a column is constant. Each unordered
     pair is computed once; with ``with_rows`` a ``rows`` column counts the rows
-    used.
+    used. ``tags``, one per pair, fill a leading ``tag_column``.
     """
     if nulls not in ("zero", "pairwise"):
         raise ValueError("nulls must be 'zero' or 'pairwise'")
@@ -62,10 +64,11 @@ def correlations(
         aggs.append(F.struct(n.alias("rows"), corr.alias("corr")).alias(_pair_name(a, b)))
     one = df.agg(*aggs)
     rows = []
-    for a, b in pairs:
+    for i, (a, b) in enumerate(pairs):
         ua, ub = sorted((a, b))
         s = F.col(_pair_name(ua, ub))
-        fields = [F.lit(a).alias("col_a"), F.lit(b).alias("col_b")]
+        fields = [F.lit(tags[i]).alias(tag_column)] if tags is not None else []
+        fields += [F.lit(a).alias("col_a"), F.lit(b).alias("col_b")]
         if with_rows:
             fields.append(s["rows"].cast("bigint").alias("rows"))
         fields.append(s["corr"].alias("corr"))
