@@ -34,7 +34,7 @@ def als(
     est = ALS(
         userCol=user, itemCol=item, ratingCol=rating, rank=rank, maxIter=max_iter,
         regParam=reg_param, seed=seed, implicitPrefs=False, nonnegative=False,
-        coldStartStrategy=cold_start, predictionCol="prediction",
+        coldStartStrategy=cold_start,
     )
     if num_blocks:
         est = est.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)

@@ -36,6 +36,20 @@ class TreeInputs:
     feature_names: list[str]
     categories: dict[int, list[str]]
     indexer: StringIndexerModel | None
+    categorical: list[str]
+    numeric: list[str]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Index and assemble new rows; a category unseen at fit gets a spare index."""
+        data = df
+        if self.indexer is not None:
+            data = self.indexer.copy().setHandleInvalid("keep").transform(df)
+        assembler = VectorAssembler(
+            inputCols=[f"{c}_index" for c in self.categorical] + self.numeric,
+            outputCol=TREE_FEATURES,
+            handleInvalid="error",
+        )
+        return assembler.transform(data)
 
 
 def prepare_tree_inputs(
@@ -65,7 +79,10 @@ def prepare_tree_inputs(
     assembler = VectorAssembler(
         inputCols=index_cols + list(numeric), outputCol=TREE_FEATURES, handleInvalid="error"
     )
-    return TreeInputs(assembler.transform(data), list(categorical) + list(numeric), categories, indexer)
+    return TreeInputs(
+        assembler.transform(data), list(categorical) + list(numeric), categories, indexer,
+        list(categorical), list(numeric),
+    )
 
 
 def decision_tree(label: str = "label", max_depth: int = 3, max_bins: int = 32, seed: int = 42) -> DecisionTreeClassifier:

@@ -32,6 +32,15 @@ MEASURES = ("Age", "Height", "Weight")
 MODEL_COLUMNS = ("Gender", "Age", "Height", "Weight", "NoOfReps")
 CLUSTER_MEASURES = ("Age", "Height", "Weight", "NoOfReps")
 
+# Reference SQL (DuckDB, over a view named gym_competitors) for the Gender encoding.
+GYM_GENDER_ONE_HOT_SQL = """
+WITH d AS (SELECT Gender, count(*) AS n FROM gym_competitors WHERE Gender IS NOT NULL GROUP BY Gender),
+i AS (SELECT Gender, row_number() OVER (ORDER BY n DESC, Gender) - 1 AS idx, count(*) OVER () AS k FROM d)
+SELECT g.CompetitorID, g.Gender, i.idx::DOUBLE AS gender_index,
+       [CASE WHEN x = i.idx THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END FOR x IN range(i.k - 1)] AS gender_vector
+FROM gym_competitors g JOIN i ON g.Gender = i.Gender
+"""
+
 
 def complete_entrants(df: DataFrame, columns: Sequence[str] = MODEL_COLUMNS) -> DataFrame:
     """Entrants with no NULL in ``columns``."""

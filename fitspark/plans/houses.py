@@ -23,6 +23,7 @@ from fitspark.operators import models, stats
 from fitspark.operators.encode import category_counts, fit_dictionaries, indicators
 from fitspark.operators.split import hash_split
 from fitspark.operators.tuning import grid_table
+from fitspark.plans.oracle_sql import category_index_sql, correlation_sql
 from fitspark.plans.tuned import FeatureSpec, TunedRun, fit_report, run_tuned
 from fitspark.sources.tables import read_table
 
@@ -48,6 +49,37 @@ SCREEN_KEPT_COLUMNS = (
 PRICE_REG_PARAMS = (0.01, 0.1, 0.5)
 ELASTIC_NETS = (0.0, 0.5, 1.0)
 
+# Reference SQL (DuckDB, over a view named house_sales) for the deterministic jobs.
+_RATIO_SQL = "CASE WHEN sqft_living = 0 THEN NULL ELSE sqft_above::DOUBLE / sqft_living END"
+HOUSE_ABOVE_RATIO_SQL = f"""
+SELECT id, date, sqft_above, sqft_living, {_RATIO_SQL} AS above_ratio FROM house_sales
+"""
+HOUSE_PRICE_TRAINING_ROWS_SQL = f"""
+SELECT price AS label, bedrooms, bathrooms, sqft_living, {_RATIO_SQL} AS above_ratio, floors,
+       condition::VARCHAR AS condition, grade::VARCHAR AS grade, zipcode::VARCHAR AS zipcode
+FROM house_sales
+"""
+HOUSE_CATEGORY_INDEX_SQL = category_index_sql("house_sales", CATEGORY_COLUMNS)
+HOUSE_CORRELATION_MATRIX_SQL = correlation_sql(
+    "house_sales", [(a, b) for a in NUMERIC_COLUMNS for b in NUMERIC_COLUMNS]
+)
+HOUSE_CORRELATION_PAIRWISE_NULLS_SQL = correlation_sql(
+    "house_sales", [(a, b) for a in NUMERIC_COLUMNS for b in NUMERIC_COLUMNS],
+    nulls="pairwise", with_rows=True,
+)
+HOUSE_SALES_DESCRIBE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count({c}) AS count, avg({c}::DOUBLE) AS mean, "
+    f"stddev_samp({c}::DOUBLE) AS stddev, min({c})::DOUBLE AS min, max({c})::DOUBLE AS max "
+    f"FROM house_sales"
+    for c in ("id", *NUMERIC_COLUMNS)
+)
+HOUSE_FEATURE_SCREENING_SQL = correlation_sql(
+    "house_sales",
+    [("price", c) for c in SCREEN_TARGET_COLUMNS]
+    + [(a, b) for a in SCREEN_KEPT_COLUMNS for b in SCREEN_KEPT_COLUMNS],
+    tags=["target"] * len(SCREEN_TARGET_COLUMNS) + ["pairs"] * len(SCREEN_KEPT_COLUMNS) ** 2,
+)
+
 
 def above_ratio() -> F.Column:
     return safe_ratio("sqft_above", "sqft_living")

@@ -23,6 +23,7 @@ from fitspark.functions.columns import fill_zero, inactive
 from fitspark.operators import metrics, models, stats
 from fitspark.operators.encode import category_counts
 from fitspark.operators.tuning import grid_table
+from fitspark.plans.oracle_sql import category_index_sql, correlation_sql
 from fitspark.plans.tuned import FeatureSpec, TunedRun, fit_report, run_tuned, terms_report
 from fitspark.sources.tables import read_table
 
@@ -36,6 +37,38 @@ ELASTIC_NETS = (0.0, 0.5, 1.0)
 
 FEATURES = FeatureSpec(NUMERIC_FEATURES, CATEGORIES, drop_last=True)
 
+# Reference SQL (DuckDB, over a view named subscriber_views) for the deterministic jobs.
+SUBSCRIBER_FILL_NULLS_SQL = """
+SELECT subscriber_id, observation_date, payment_method_type, country, rebill_period_in_months,
+       coalesce(firstSub, 0) AS firstSub, age, coalesce(all_time_views, 0) AS all_time_views,
+       coalesce(last_month_views, 0) AS last_month_views,
+       coalesce(next_month_views, 0) AS next_month_views, is_cancelled
+FROM subscriber_views
+"""
+SUBSCRIBER_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) AS rows, (count(*) - count({c}))::BIGINT AS nulls, "
+    + (f"count_if({c} = 0)::BIGINT" if c in NUMERIC else "NULL::BIGINT")
+    + " AS zeros FROM subscriber_views"
+    for c in (
+        "subscriber_id", "observation_date", "payment_method_type", "country",
+        "rebill_period_in_months", "firstSub", "age", "all_time_views", "last_month_views",
+        "next_month_views", "is_cancelled",
+    )
+)
+SUBSCRIBER_TRAINING_ROWS_SQL = """
+SELECT subscriber_id, payment_method_type, country, rebill_period_in_months,
+       coalesce(firstSub, 0) AS firstSub, age, coalesce(all_time_views, 0) AS all_time_views,
+       coalesce(last_month_views, 0) AS last_month_views, coalesce(next_month_views, 0) AS label,
+       CASE WHEN next_month_views > 0 THEN 0 ELSE 1 END AS inactive
+FROM subscriber_views WHERE is_cancelled = false
+"""
+SUBSCRIBER_CATEGORY_INDEX_SQL = category_index_sql("subscriber_views", CATEGORIES)
+SUBSCRIBER_TARGET_CORRELATION_SQL = (
+    "SELECT col_b AS \"column\", corr FROM ("
+    + correlation_sql("subscriber_views", [("next_month_views", c) for c in NUMERIC])
+    + ")"
+)
+
 
 def active_rows(views: DataFrame) -> DataFrame:
     """Active snapshots with zero fills and both labels.
