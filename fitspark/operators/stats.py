@@ -1,14 +1,19 @@
 """Column statistics computed in a single aggregation pass each.
 
-Every function here issues one aggregate over the input (partial aggregation on
-the executors, a single-row merge), then reshapes the one result row into a long
-table. None of them shuffles input rows.
+Every function here aggregates the input without shuffling its rows (partial
+aggregation on the executors, then a single small merge) and reshapes the
+model-sized result into a long table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import math
+
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +23,35 @@ def _long_table(agg_row: DataFrame, rows: list[Column]) -> DataFrame:
     return agg_row.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def _pair_name(a: str, b: str) -> str:
-    return f"_{a}__{b}"
+def _moment_matrix(df: DataFrame, parts: list[Column]) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Means, sample standard deviations and correlation matrix of ``parts``, plus the row count.
+
+    MLlib's ``Correlation`` centres the columns first and accumulates the
+    Gramian with BLAS in one tree aggregation, so the cost per row is one small
+    dense outer product and nothing but the d x d result leaves the executors.
+    """
+    vec = df.select(array_to_vector(F.array(*parts)).alias("v"))
+    summary = vec.select(Summarizer.metrics("mean", "std", "count").summary(F.col("v")).alias("s")).head()["s"]
+    n = int(summary["count"])
+    means = summary["mean"].toArray()
+    stds = summary["std"].toArray()
+    if n < 2:
+        return means, stds, np.full((len(parts), len(parts)), np.nan), n
+    corr = Correlation.corr(vec, "v", "pearson").head()[0].toArray()
+    return means, stds, corr, n
+
+
+def _raw_second_moments(means: np.ndarray, stds: np.ndarray, corr: np.ndarray, n: int) -> np.ndarray:
+    """E[x y] over rows for every pair of components (population moments)."""
+    cov = np.where(np.isnan(corr), 0.0, corr) * np.outer(stds, stds) * ((n - 1) / n)
+    return cov + np.outer(means, means)
+
+
+def _pearson(cov: float, va: float, vb: float, scale_a: float, scale_b: float) -> float | None:
+    # A variance that is rounding noise against the second moment means a constant column.
+    if va <= 1e-12 * max(scale_a, 1e-300) or vb <= 1e-12 * max(scale_b, 1e-300):
+        return None
+    return float(min(1.0, max(-1.0, cov / math.sqrt(va * vb))))
 
 
 def correlations(
@@ -35,45 +67,65 @@ def correlations(
     ``nulls='zero'`` reads NULL as 0 over all rows. ``nulls='pairwise'`` uses
     only the rows where both values are present, taking both means and standard
     deviations over exactly those rows, and is NULL with fewer than 2 rows.
-    Either way the result is NULL when a column is constant. Each unordered
-    pair is computed once; with ``with_rows`` a ``rows`` column counts the rows
-    used. ``tags``, one per pair, fill a leading ``tag_column``.
+    Either way the result is NULL when a column is constant. ``with_rows`` adds
+    the number of rows used; ``tags``, one per pair, fill a leading
+    ``tag_column``.
+
+    The work is a fixed number of passes whatever the number of columns: MLlib's
+    ``Summarizer`` and ``Correlation`` over one vector per row. For
+    ``'pairwise'`` the vector holds each column centred by its mean (0 when
+    NULL), its square, and a presence flag, so every masked count, sum, sum of
+    squares and cross product is an entry of the one moment matrix. The p x p
+    result is assembled on the driver.
     """
     if nulls not in ("zero", "pairwise"):
         raise ValueError("nulls must be 'zero' or 'pairwise'")
-    unordered = sorted({tuple(sorted(p)) for p in pairs})
-    aggs: list[Column] = []
-    for a, b in unordered:
-        if nulls == "zero":
-            x = F.coalesce(F.col(a).cast("double"), F.lit(0.0))
-            y = F.coalesce(F.col(b).cast("double"), F.lit(0.0))
-            n = F.count(F.lit(1))
-        else:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            x = F.when(both, F.col(a).cast("double"))
-            y = F.when(both, F.col(b).cast("double"))
-            n = F.count(x)
-        if a == b:
-            # Exactly 1 unless the column is constant.
-            v = F.var_pop(x)
-            corr = F.when(v > 0, F.lit(1.0))
-        else:
-            corr = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-        if nulls == "pairwise":
-            corr = F.when(n >= 2, corr)
-        aggs.append(F.struct(n.alias("rows"), corr.alias("corr")).alias(_pair_name(a, b)))
-    one = df.agg(*aggs)
+    spark = df.sparkSession
+    columns = sorted({c for p in pairs for c in p})
+    pos = {c: i for i, c in enumerate(columns)}
+    p = len(columns)
+    results: dict[tuple[str, str], tuple[int, float | None]] = {}
+    if nulls == "zero":
+        parts = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in columns]
+        means, stds, corr, n = _moment_matrix(df, parts)
+        for a, b in pairs:
+            i, j = pos[a], pos[b]
+            ok = n >= 2 and stds[i] > 0 and stds[j] > 0 and not np.isnan(corr[i, j])
+            value = (1.0 if i == j else float(min(1.0, max(-1.0, corr[i, j])))) if ok else None
+            results[(a, b)] = (n, value)
+    else:
+        centre = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in columns]).head()
+        shifted = [
+            F.coalesce(F.col(c).cast("double") - F.lit(float(centre[c] or 0.0)), F.lit(0.0)) for c in columns
+        ]
+        squares = [x * x for x in shifted]
+        present = [F.col(c).isNotNull().cast("double") for c in columns]
+        means, stds, corr, n = _moment_matrix(df, shifted + squares + present)
+        m = _raw_second_moments(means, stds, corr, n) if n >= 1 else np.zeros((3 * p, 3 * p))
+        for a, b in pairs:
+            i, j = pos[a], pos[b]
+            u_i, u_j, w_i, w_j, m_i, m_j = i, j, p + i, p + j, 2 * p + i, 2 * p + j
+            count = int(round(n * m[m_i, m_j]))
+            value = None
+            if count >= 2:
+                f = n / count  # turns row means into means over the masked rows
+                sa, sb = m[u_i, m_j] * f, m[u_j, m_i] * f
+                qa, qb = m[w_i, m_j] * f, m[w_j, m_i] * f
+                va, vb = qa - sa * sa, qb - sb * sb
+                cov = m[u_i, u_j] * f - sa * sb
+                value = _pearson(cov, va, vb, qa, qb)
+                if value is not None and i == j:
+                    value = 1.0
+            results[(a, b)] = (count, value)
     rows = []
-    for i, (a, b) in enumerate(pairs):
-        ua, ub = sorted((a, b))
-        s = F.col(_pair_name(ua, ub))
-        fields = [F.lit(tags[i]).alias(tag_column)] if tags is not None else []
-        fields += [F.lit(a).alias("col_a"), F.lit(b).alias("col_b")]
-        if with_rows:
-            fields.append(s["rows"].cast("bigint").alias("rows"))
-        fields.append(s["corr"].alias("corr"))
-        rows.append(F.struct(*fields))
-    return _long_table(one, rows)
+    for t, (a, b) in enumerate(pairs):
+        count, value = results[(a, b)]
+        row = ([tags[t]] if tags is not None else []) + [a, b]
+        row += [count] if with_rows else []
+        rows.append(tuple(row + [value]))
+    schema = (f"{tag_column} string, " if tags is not None else "") + "col_a string, col_b string, "
+    schema += ("rows bigint, " if with_rows else "") + "corr double"
+    return spark.createDataFrame(rows, schema)
 
 
 def all_pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
