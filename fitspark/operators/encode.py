@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,3 +80,49 @@ def assemble(numeric: Sequence[str | Column], blocks: Sequence[Column] = ()) ->
     if not parts:
         return F.array().cast("array<double>")
     return parts[0] if len(parts) == 1 else F.concat(*parts)
+
+
+def sparse_features(
+    df: DataFrame,
+    numeric: Sequence[str],
+    dictionaries: dict[str, list[str]],
+    categorical: Sequence[str],
+    output: str,
+    drop_last: bool = True,
+) -> DataFrame:
+    """Add ``output``: numeric columns then one sparse indicator block per category column.
+
+    The layout equals :func:`assemble` over :func:`indicators` blocks, but as an
+    MLlib vector that stores only the non-zero entries, so a wide dictionary
+    (hundreds of free-text countries) costs one entry per row, not hundreds.
+    Each category index carries nominal metadata, so ``OneHotEncoder`` learns
+    its sizes from the metadata without reading the data. NULL and unseen values
+    are sent to the slot that the encoder drops, which yields an all-zero block.
+    """
+    blocks = []
+    indexed = df
+    for c in categorical:
+        values = dictionaries[c]
+        width = len(values) - 1 if drop_last else len(values)
+        if width <= 0:
+            continue
+        spare = float(len(values) - 1 if drop_last else len(values))
+        size = len(values) if drop_last else len(values) + 1
+        meta = {"ml_attr": {"type": "nominal", "num_vals": size, "name": f"_{c}_idx"}}
+        indexed = indexed.withColumn(
+            f"_{c}_idx",
+            F.coalesce(category_index(c, values), F.lit(spare)).alias(f"_{c}_idx", metadata=meta),
+        )
+        blocks.append(c)
+    inputs = list(numeric)
+    if blocks:
+        encoder = OneHotEncoder(
+            inputCols=[f"_{c}_idx" for c in blocks],
+            outputCols=[f"_{c}_vec" for c in blocks],
+            dropLast=True,
+        ).fit(indexed)
+        indexed = encoder.transform(indexed)
+        inputs += [f"_{c}_vec" for c in blocks]
+    assembled = VectorAssembler(inputCols=inputs, outputCol=output, handleInvalid="error").transform(indexed)
+    drop = [f"_{c}_idx" for c in blocks] + [f"_{c}_vec" for c in blocks]
+    return assembled.drop(*drop)

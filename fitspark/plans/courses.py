@@ -87,6 +87,12 @@ def user_course_matrix(views: DataFrame) -> DataFrame:
 
 
 def fit_als(rating_rows: DataFrame, seed: int = 42, **params):
+    """Fit ALS with as many user and item blocks as the input has partitions (at least 10).
+
+    More blocks spread the per-iteration normal equations over more tasks as
+    the ratings grow.
+    """
+    params.setdefault("num_blocks", max(10, rating_rows.rdd.getNumPartitions()))
     return recommend.als(seed=seed, **params).fit(rating_rows)
 
 

@@ -14,11 +14,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitspark.operators import metrics, models
-from fitspark.operators.encode import assemble, fit_dictionaries, indicator_names, indicators
+from fitspark.operators.encode import assemble, fit_dictionaries, indicator_names, indicators, sparse_features
 from fitspark.operators.split import ROW_KEY, add_row_key, split_parts
 from fitspark.operators.tuning import SearchResult, grid_search, penalty_grid
 
@@ -42,9 +43,16 @@ class Features:
     dictionaries: dict[str, list[str]]
 
     def column(self):
+        """The features as an ``array<double>`` column (dense)."""
         blocks = [indicators(c, self.dictionaries[c], self.spec.drop_last) for c in self.spec.categorical]
         return assemble(list(self.spec.numeric), blocks)
 
+    def vectors(self, df: DataFrame) -> DataFrame:
+        """``df`` plus the same features as a sparse MLlib vector, the models' input."""
+        return sparse_features(
+            df, self.spec.numeric, self.dictionaries, self.spec.categorical, models.VECTOR, self.spec.drop_last
+        )
+
     def names(self) -> list[str]:
         out = list(self.spec.numeric)
         for c in self.spec.categorical:
@@ -73,13 +81,22 @@ class TunedRun:
 
 
 def _r2(model, valid: DataFrame) -> float | None:
-    scored = models.score_linear(model, valid)
-    return metrics.regression_metrics(scored).head()["r2"]
+    return metrics.regression_metrics(model.transform(valid)).head()["r2"]
 
 
 def _accuracy(model, valid: DataFrame) -> float | None:
-    scored = models.score_logistic(model, valid)
-    return metrics.accuracy(scored).head()["accuracy"]
+    return metrics.accuracy(model.transform(valid)).head()["accuracy"]
+
+
+def _score_linear(model, df: DataFrame) -> DataFrame:
+    return model.transform(df)
+
+
+def _score_logistic(model, df: DataFrame) -> DataFrame:
+    scored = model.transform(df)
+    return scored.withColumn("margin", vector_to_array(F.col("_raw"))[1]).withColumn(
+        "probability", vector_to_array(F.col("_probability"))[1]
+    ).drop("_raw", "_probability")
 
 
 def run_tuned(
@@ -97,36 +114,37 @@ def run_tuned(
     """Split, encode, tune and refit; ``kind`` is ``'linear'`` (R2) or ``'logistic'`` (accuracy).
 
     ``rows`` carries ``label`` and the spec's columns plus any pass-through
-    columns. Scored frames keep every input column and add ``features`` and
-    ``prediction`` (and ``margin``, ``probability`` for logistic models).
+    columns. Scored frames keep every input column and add ``prediction``
+    (and ``margin``, ``probability`` for logistic models). Models read the
+    features as sparse vectors; the fitting part is persisted once for all
+    grid points.
     """
     keyed = add_row_key(rows, list(key_columns) if key_columns else None)
     keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     train, hold = split_parts(keyed, holdout, seed, salt="holdout")
     features = spec.fit(train)
-    feat = features.column()
-    train_f = train.withColumn("features", feat).persist(StorageLevel.MEMORY_AND_DISK)
-    hold_f = hold.withColumn("features", feat)
+    train_f = features.vectors(train).persist(StorageLevel.MEMORY_AND_DISK)
+    hold_f = features.vectors(hold)
 
     if kind == "linear":
         def make(r: float, a: float):
             return models.linear_regression(r, a)
 
         score_fn: Callable = _r2
-        scorer = models.score_linear
+        scorer = _score_linear
     elif kind == "logistic":
         def make(r: float, a: float):
             return models.logistic_regression(r, a)
 
         score_fn = _accuracy
-        scorer = models.score_logistic
+        scorer = _score_logistic
     else:
         raise ValueError("kind must be 'linear' or 'logistic'")
 
     search = grid_search(
         train_f,
         make,
-        lambda est, df: models.fit(est, df),
+        lambda est, df: est.fit(df),
         score_fn,
         penalty_grid(reg_params, elastic_nets),
         validation,
@@ -136,8 +154,8 @@ def run_tuned(
     return TunedRun(
         search,
         features,
-        scorer(search.model, train_f).drop(ROW_KEY),
-        scorer(search.model, hold_f).drop(ROW_KEY),
+        scorer(search.model, train_f).drop(ROW_KEY, models.VECTOR),
+        scorer(search.model, hold_f).drop(ROW_KEY, models.VECTOR),
     )
 
 
