@@ -35,6 +35,11 @@ SELECT courseId, count(*) AS views, count(DISTINCT userId) AS viewers,
        count(*)::DOUBLE / (SELECT count(*) FROM course_views) AS share
 FROM course_views GROUP BY courseId
 """
+COURSE_PAIR_RATINGS_SQL = """
+SELECT userId, courseId, count(*) AS rows, count(proportionWatched) AS rated_rows,
+       avg(proportionWatched) * 100.0 AS rating
+FROM course_views GROUP BY userId, courseId
+"""
 COURSE_WATCH_HISTORY_SQL = """
 SELECT userId, list_sort(list_distinct(list(courseId))) AS courses,
        count(DISTINCT courseId)::INTEGER AS courses_count, count(*) AS views,
@@ -49,6 +54,19 @@ def ratings(views: DataFrame, factor: float = RATING_FACTOR, keep_nulls: bool =
     return out if keep_nulls else out.where(F.col("rating").isNotNull())
 
 
+def pair_ratings(views: DataFrame, factor: float = RATING_FACTOR) -> DataFrame:
+    """One rating per (user, course): the mean watched share of its rows times ``factor``.
+
+    ``rows`` counts the pair's rows (repeats included) and ``rated_rows`` those
+    with a share; a pair with only NULL shares has a NULL rating.
+    """
+    return views.groupBy("userId", "courseId").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("proportionWatched").alias("rated_rows"),
+        (F.avg("proportionWatched") * F.lit(float(factor))).alias("rating"),
+    )
+
+
 def popularity(views: DataFrame) -> DataFrame:
     """``(courseId, views, viewers, mean_watched, share)`` per course.
 
@@ -160,6 +178,11 @@ def course_rating_scale(spark: SparkSession, folder: str) -> DataFrame:
     return ratings(_views(spark, folder))
 
 
+def course_pair_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """One rating per user and course from the mean of its repeated rows."""
+    return pair_ratings(_views(spark, folder))
+
+
 def course_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Views, viewers, mean share and share of all views per course."""
     return popularity(_views(spark, folder))

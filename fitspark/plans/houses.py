@@ -73,6 +73,20 @@ HOUSE_SALES_DESCRIBE_SQL = "\nUNION ALL\n".join(
     f"FROM house_sales"
     for c in ("id", *NUMERIC_COLUMNS)
 )
+_SALE_COLUMNS = (
+    "date", "price", "bedrooms", "bathrooms", "sqft_living", "sqft_lot", "floors", "waterfront", "view",
+    "condition", "grade", "sqft_above", "sqft_basement", "yr_built", "yr_renovated", "zipcode", "lat",
+    "long", "sqft_living15", "sqft_lot15",
+)
+HOUSE_LATEST_SALES_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, count(*) OVER (PARTITION BY id) AS sales,
+         row_number() OVER (
+           PARTITION BY id ORDER BY {", ".join(c + " DESC NULLS LAST" for c in _SALE_COLUMNS)}
+         ) AS rn
+  FROM house_sales
+) WHERE rn = 1
+"""
 HOUSE_FEATURE_SCREENING_SQL = correlation_sql(
     "house_sales",
     [("price", c) for c in SCREEN_TARGET_COLUMNS]
@@ -140,6 +154,22 @@ def feature_screening(
     return stats.correlations(sales, first + second, tags=tags)
 
 
+def latest_sales(sales: DataFrame) -> DataFrame:
+    """One row per house: its most recent sale, plus ``sales`` = rows recorded for the house.
+
+    Resales repeat the id with a later date; double loads repeat whole rows; a
+    late row can arrive after newer ones. The latest sale is the maximum of
+    (date, price, other columns) per id, an aggregate that is merged partially
+    on every executor, so a house with a huge number of rows does not gather in
+    one task.
+    """
+    others = [c for c in sales.columns if c not in ("id", "date", "price")]
+    latest = sales.groupBy("id").agg(
+        F.max(F.struct("date", "price", *others)).alias("_s"), F.count(F.lit(1)).alias("sales")
+    )
+    return latest.select("id", *[F.col(f"_s.{c}").alias(c) for c in sales.columns if c != "id"], "sales")
+
+
 def complete_price_rows(sales: DataFrame) -> DataFrame:
     """Sales with price and all five numeric price features present."""
     rows = sales.withColumn("above_ratio", above_ratio())
@@ -251,6 +281,11 @@ def house_holdout_split(spark: SparkSession, folder: str, seed: int = 42) -> Dat
     return hash_split(_sales(spark, folder), holdout=0.2, seed=seed)
 
 
+def house_latest_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The most recent sale of every house with its number of recorded rows."""
+    return latest_sales(_sales(spark, folder))
+
+
 def house_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit of the tuned price model on training and holdout rows."""
     return fit_report(price_model(_sales(spark, folder)))

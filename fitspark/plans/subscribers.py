@@ -62,6 +62,13 @@ SELECT subscriber_id, payment_method_type, country, rebill_period_in_months,
        CASE WHEN next_month_views > 0 THEN 0 ELSE 1 END AS inactive
 FROM subscriber_views WHERE is_cancelled = false
 """
+SUBSCRIBER_MONTHLY_ACTIVITY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM subscriber_views)
+SELECT observation_date, count(*) AS subscribers, count_if(is_cancelled) AS cancelled,
+       count_if(is_cancelled = false AND coalesce(next_month_views, 0) <= 0) AS inactive_next,
+       avg(coalesce(last_month_views, 0)) AS mean_last_month_views
+FROM d GROUP BY observation_date
+"""
 SUBSCRIBER_CATEGORY_INDEX_SQL = category_index_sql("subscriber_views", CATEGORIES)
 SUBSCRIBER_TARGET_CORRELATION_SQL = (
     "SELECT col_b AS \"column\", corr FROM ("
@@ -70,6 +77,23 @@ SUBSCRIBER_TARGET_CORRELATION_SQL = (
 )
 
 
+def monthly_activity(views: DataFrame) -> DataFrame:
+    """Per month-end: subscribers, cancellations, next-month inactivity and mean views.
+
+    Files delivered twice repeat whole snapshots, so snapshots are first made
+    unique on (subscriber_id, observation_date); the counts are then one
+    aggregation per month.
+    """
+    unique = views.dropDuplicates(["subscriber_id", "observation_date"])
+    active = F.col("is_cancelled") == F.lit(False)
+    return unique.groupBy("observation_date").agg(
+        F.count(F.lit(1)).alias("subscribers"),
+        F.count_if(F.col("is_cancelled")).alias("cancelled"),
+        F.count_if(active & (F.coalesce(F.col("next_month_views"), F.lit(0)) <= 0)).alias("inactive_next"),
+        F.avg(F.coalesce(F.col("last_month_views"), F.lit(0))).alias("mean_last_month_views"),
+    )
+
+
 def active_rows(views: DataFrame) -> DataFrame:
     """Active snapshots with zero fills and both labels.
 
@@ -211,6 +235,11 @@ def subscriber_target_correlation(spark: SparkSession, folder: str) -> DataFrame
     return target_correlation(_views(spark, folder))
 
 
+def subscriber_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscribers, cancellations, inactivity and mean views per month."""
+    return monthly_activity(_views(spark, folder))
+
+
 def engagement_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Fit of the tuned views forecast on training and holdout rows."""
     return fit_report(engagement_model(_views(spark, folder)))

@@ -16,6 +16,9 @@ CASES = [
     (houses.house_correlation_pairwise_nulls, houses.HOUSE_CORRELATION_PAIRWISE_NULLS_SQL),
     (houses.house_sales_describe, houses.HOUSE_SALES_DESCRIBE_SQL),
     (houses.house_feature_screening, houses.HOUSE_FEATURE_SCREENING_SQL),
+    (houses.house_latest_sales, houses.HOUSE_LATEST_SALES_SQL),
+    (subscribers.subscriber_monthly_activity, subscribers.SUBSCRIBER_MONTHLY_ACTIVITY_SQL),
+    (courses.course_pair_ratings, courses.COURSE_PAIR_RATINGS_SQL),
     (subscribers.subscriber_fill_nulls, subscribers.SUBSCRIBER_FILL_NULLS_SQL),
     (subscribers.subscriber_null_counts, subscribers.SUBSCRIBER_NULL_COUNTS_SQL),
     (subscribers.subscriber_training_rows, subscribers.SUBSCRIBER_TRAINING_ROWS_SQL),
