@@ -46,6 +46,9 @@ def run(spark: SparkSession, args) -> dict[str, DataFrame]:
     from fitspark.plans import courses, gym, houses, subscribers, trials, tuned
 
     w = args.workflow
+    share = 0.1 if w in ("engagement", "inactivity") else 0.2
+    args.holdout = share if args.holdout is None else args.holdout
+    args.validation = share if args.validation is None else args.validation
     if w == "gym-reps":
         measures = args.measures.split(",") if args.measures else list(gym.MEASURES)
         fitted = gym.fit_reps_model(_read(spark, args, "gym_competitors"), args.label, measures)
@@ -114,8 +117,8 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--infer", action="store_true", help="infer CSV column types instead of the declared schema")
     p.add_argument("--output", required=True, help="folder for the output tables")
     p.add_argument("--seed", type=int, default=42)
-    p.add_argument("--holdout", type=float, default=0.2)
-    p.add_argument("--validation", type=float, default=0.2)
+    p.add_argument("--holdout", type=float, default=None, help="held-out share (0.1 subscribers, else 0.2)")
+    p.add_argument("--validation", type=float, default=None, help="inner validation share, as --holdout")
     p.add_argument("--reg-params", default=None, help="comma-separated regParam grid")
     p.add_argument("--elastic-nets", default="0,0.5,1", help="comma-separated mixing grid")
     p.add_argument("--label", default="NoOfReps")
