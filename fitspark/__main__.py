@@ -4,7 +4,7 @@
 
 Inputs are a Parquet path, or a CSV file, glob or folder whose files each start
 with a header line. Every output table is written as Parquet to
-``<output>/<name>``. The session is taken from the environment
+``<output>/<name>``, which must not exist yet. The session is taken from the environment
 (``spark-submit`` settings); nothing here changes its configuration.
 """
 
@@ -37,7 +37,7 @@ def _read(spark: SparkSession, args, table: str) -> DataFrame:
 
 def _write(outputs: dict[str, DataFrame], folder: str) -> None:
     for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(os.path.join(folder, name))
+        df.write.mode("errorifexists").parquet(os.path.join(folder, name))
         print(f"wrote {name}")
 
 

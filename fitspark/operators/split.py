@@ -34,20 +34,20 @@ def add_row_key(df: DataFrame, columns: list[str] | None = None, name: str = ROW
     cols = columns or df.columns
     content = F.xxhash64(*[F.col(c) for c in cols])
     base = df.withColumn("_h", content).withColumn("_p", F.spark_partition_id())
-    local = Window.partitionBy("_h", "_p").orderBy("_h")
-    numbered = base.withColumn("_j", F.row_number().over(local) - 1).withColumn(
-        "_m", F.count(F.lit(1)).over(Window.partitionBy("_h", "_p"))
+    # Copy number within (content, input partition): the one full-row shuffle.
+    numbered = base.withColumn(
+        "_j", F.row_number().over(Window.partitionBy("_h", "_p").orderBy("_h")) - 1
     )
+    # Copies in earlier input partitions: partial counts, then a running sum per
+    # content over at most as many rows as there are input partitions.
     offsets = (
-        numbered.where(F.col("_j") == 0)
-        .select("_h", "_p", "_m")
+        base.groupBy("_h", "_p")
+        .agg(F.count(F.lit(1)).alias("_m"))
         .withColumn(
             "_o",
             F.coalesce(
                 F.sum("_m").over(
-                    Window.partitionBy("_h")
-                    .orderBy("_p")
-                    .rowsBetween(Window.unboundedPreceding, -1)
+                    Window.partitionBy("_h").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
                 ),
                 F.lit(0),
             ),
@@ -57,7 +57,7 @@ def add_row_key(df: DataFrame, columns: list[str] | None = None, name: str = ROW
     return (
         numbered.join(offsets, ["_h", "_p"])
         .withColumn(name, F.xxhash64("_h", F.col("_o") + F.col("_j")))
-        .drop("_h", "_p", "_j", "_m", "_o")
+        .drop("_h", "_p", "_j", "_o")
     )
 
 

@@ -94,14 +94,15 @@ def monthly_activity(views: DataFrame) -> DataFrame:
     )
 
 
-def active_rows(views: DataFrame) -> DataFrame:
+def active_rows(views: DataFrame, exclude_cancelled: bool = True) -> DataFrame:
     """Active snapshots with zero fills and both labels.
 
     Keeps every source column (next_month_views filled) and adds ``label``
     (next month's views, NULL as 0) and ``inactive`` (1 when next month's views
-    are NULL or not above 0).
+    are NULL or not above 0). With ``exclude_cancelled=False`` cancelled
+    snapshots are kept too, so models also learn from subscribers who left.
     """
-    active = views.where(F.col("is_cancelled") == F.lit(False))
+    active = views.where(F.col("is_cancelled") == F.lit(False)) if exclude_cancelled else views
     return fill_zero(
         active.withColumn("inactive", inactive("next_month_views")), FILLED
     ).withColumn("label", F.col("next_month_views"))
@@ -145,9 +146,10 @@ def engagement_model(
     reg_params: Sequence[float] = REG_PARAMS,
     elastic_nets: Sequence[float] = ELASTIC_NETS,
     parallelism: int = 4,
+    exclude_cancelled: bool = True,
 ) -> TunedRun:
     """Tuned penalised least squares of next month's views on active snapshots."""
-    rows = active_rows(views).withColumn("label", F.col("label").cast("double"))
+    rows = active_rows(views, exclude_cancelled).withColumn("label", F.col("label").cast("double"))
     return run_tuned(
         rows, FEATURES, "linear", reg_params, elastic_nets, holdout, validation, seed, parallelism,
         key_columns=views.columns,
@@ -162,12 +164,19 @@ def inactivity_model(
     reg_params: Sequence[float] = REG_PARAMS,
     elastic_nets: Sequence[float] = ELASTIC_NETS,
     parallelism: int = 4,
+    exclude_cancelled: bool = True,
+    selection: str = "accuracy",
 ) -> TunedRun:
-    """Tuned penalised logistic model of inactivity next month, selected by accuracy."""
-    rows = active_rows(views).withColumn("label", F.col("inactive").cast("double"))
+    """Tuned penalised logistic model of inactivity next month.
+
+    Grid points are compared by validation ``selection``: ``'accuracy'`` or
+    ``'r2'`` of the 0/1 predictions, which ranks like accuracy when both
+    classes occur.
+    """
+    rows = active_rows(views, exclude_cancelled).withColumn("label", F.col("inactive").cast("double"))
     return run_tuned(
         rows, FEATURES, "logistic", reg_params, elastic_nets, holdout, validation, seed, parallelism,
-        key_columns=views.columns,
+        key_columns=views.columns, selection=selection,
     )
 
 

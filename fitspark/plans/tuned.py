@@ -110,8 +110,13 @@ def run_tuned(
     seed: int,
     parallelism: int = 4,
     key_columns: Sequence[str] | None = None,
+    selection: str | None = None,
 ) -> TunedRun:
-    """Split, encode, tune and refit; ``kind`` is ``'linear'`` (R2) or ``'logistic'`` (accuracy).
+    """Split, encode, tune and refit; ``kind`` is ``'linear'`` or ``'logistic'``.
+
+    Grid points are compared by ``selection`` on the validation part: R2 for
+    linear models; accuracy (default) or R2 of the 0/1 predictions for logistic
+    ones.
 
     ``rows`` carries ``label`` and the spec's columns plus any pass-through
     columns. Scored frames keep every input column and add ``prediction``
@@ -136,7 +141,7 @@ def run_tuned(
         def make(r: float, a: float):
             return models.logistic_regression(r, a)
 
-        score_fn = _accuracy
+        score_fn = _r2 if selection == "r2" else _accuracy
         scorer = _score_logistic
     else:
         raise ValueError("kind must be 'linear' or 'logistic'")

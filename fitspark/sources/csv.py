@@ -84,7 +84,7 @@ def read_csv_checked(
         F.col("_file").alias("file"), F.col(CORRUPT_COLUMN).alias("line")
     )
     if quarantine_path is not None:
-        quarantine.write.mode("overwrite").parquet(quarantine_path)
+        quarantine.write.mode("errorifexists").parquet(quarantine_path)
     return valid, quarantine
 
 
@@ -92,10 +92,12 @@ def write_csv(
     df: DataFrame,
     folder: str,
     line_sep: str = "\n",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """Write ``df`` as CSV files, each starting with the header line.
 
+    By default ``folder`` must not exist yet; ``mode='append'`` adds files to it.
+
     NULL is written as an empty field and text exactly as it is (spaces kept).
     Each task writes one ``part-*.csv`` file.
     """
