@@ -3,7 +3,9 @@
     python -m fitspark <workflow> --input PATH [--format parquet|csv] --output FOLDER [options]
 
 Inputs are a Parquet path, or a CSV file, glob or folder whose files each start
-with a header line. Every output table is written as Parquet to
+with a header line. ``ingest-csv`` appends the not yet seen CSV files of
+``--input`` to the Parquet table at ``--output``, keeping its progress in
+``--checkpoint`` so reruns add each file exactly once. Every output table is written as Parquet to
 ``<output>/<name>``, which must not exist yet. The session is taken from the environment
 (``spark-submit`` settings); nothing here changes its configuration.
 """
@@ -88,6 +90,14 @@ def run(spark: SparkSession, args) -> dict[str, DataFrame]:
             "rules": trials.tree_rule_table(spark, run_.fits),
             "country_groups": trials.group_dictionary(_read(spark, args, "free_trials")),
         }
+    if w == "ingest-csv":
+        from fitspark.sources.tables import SCHEMAS
+        from fitspark.streaming import ingest_available
+
+        if not args.checkpoint:
+            raise SystemExit("ingest-csv needs --checkpoint")
+        ingest_available(spark, args.input, SCHEMAS[args.table], args.output, args.checkpoint)
+        return {}
     if w == "course-recs":
         return {"recommendations": courses.recommendations(_read(spark, args, "course_views"), args.seed, args.k)}
     raise SystemExit(f"unknown workflow {w}")
@@ -109,7 +119,7 @@ def parser() -> argparse.ArgumentParser:
         "workflow",
         choices=[
             "gym-reps", "gym-segments", "house-screening", "house-price", "engagement",
-            "inactivity", "trial-trees", "course-recs",
+            "inactivity", "trial-trees", "course-recs", "ingest-csv",
         ],
     )
     p.add_argument("--input", required=True, help="Parquet path, or CSV file, glob or folder")
@@ -126,6 +136,8 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--ks", default="2,3,4,5,6,7,8")
     p.add_argument("--target", default="price")
     p.add_argument("--k", type=int, default=5)
+    p.add_argument("--table", default="subscriber_views", help="declared schema used by ingest-csv")
+    p.add_argument("--checkpoint", default=None, help="durable progress folder for ingest-csv")
     return p
 
 

@@ -66,6 +66,12 @@ class TunedRun:
     features: Features
     train: DataFrame  # scored training rows
     holdout: DataFrame  # scored holdout rows
+    cached: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        """Unpersist the keyed rows and training features once the outputs are written."""
+        for df in self.cached:
+            df.unpersist()
 
     @property
     def model(self):
@@ -161,6 +167,7 @@ def run_tuned(
         features,
         scorer(search.model, train_f).drop(ROW_KEY, models.VECTOR),
         scorer(search.model, hold_f).drop(ROW_KEY, models.VECTOR),
+        (keyed, train_f),
     )
 
 
