@@ -14,7 +14,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,3 +128,35 @@ def sparse_features(
     assembled = VectorAssembler(inputCols=inputs, outputCol=output, handleInvalid="error").transform(indexed)
     drop = [f"_{c}_idx" for c in blocks] + [f"_{c}_vec" for c in blocks]
     return assembled.drop(*drop)
+
+
+def fit_apply_indicators(
+    fit_rows: DataFrame, apply_rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
+) -> tuple[PipelineModel, DataFrame]:
+    """Fit a ``StringIndexer`` + ``OneHotEncoder`` pipeline on ``fit_rows``, apply it to ``apply_rows``.
+
+    Each column becomes ``<column>_vec``: one 0/1 double per category of the
+    fitting rows in dictionary order (frequency, ties by text; numbers as text).
+    Values never seen at fit, and NULL, fall into the indexer's spare slot, which
+    the encoder drops, so they give all zeros instead of failing. Returns the
+    fitted pipeline (its stages hold the dictionaries) and ``keep`` columns plus
+    the vectors as arrays.
+    """
+    text = [f"_{c}_text" for c in columns]
+    index = [f"_{c}_idx" for c in columns]
+    vec = [f"_{c}_ohe" for c in columns]
+    pipeline = Pipeline(
+        stages=[
+            StringIndexer(inputCols=text, outputCols=index, stringOrderType="frequencyDesc", handleInvalid="keep"),
+            OneHotEncoder(inputCols=index, outputCols=vec, dropLast=True),
+        ]
+    )
+
+    def as_text(df: DataFrame) -> DataFrame:
+        return df.withColumns({t: F.col(c).cast("string") for t, c in zip(text, columns)})
+
+    model = pipeline.fit(as_text(fit_rows))
+    applied = model.transform(as_text(apply_rows))
+    return model, applied.select(
+        *keep, *[vector_to_array(F.col(v)).alias(f"{c}_vec") for v, c in zip(vec, columns)]
+    )

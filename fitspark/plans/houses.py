@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fitspark.functions.columns import as_text, safe_ratio
 from fitspark.operators import models, stats
-from fitspark.operators.encode import category_counts, fit_dictionaries, indicators
+from fitspark.operators.encode import category_counts, fit_apply_indicators
 from fitspark.operators.split import hash_split
 from fitspark.operators.tuning import grid_table
 from fitspark.plans.oracle_sql import category_index_sql, correlation_sql
@@ -78,6 +78,25 @@ _SALE_COLUMNS = (
     "condition", "grade", "sqft_above", "sqft_basement", "yr_built", "yr_renovated", "zipcode", "lat",
     "long", "sqft_living15", "sqft_lot15",
 )
+HOUSE_ENCODER_FIT_APPLY_SQL = """
+WITH fit AS (SELECT * FROM house_sales WHERE date < '20220701'),
+d AS (
+  SELECT 'condition' AS col, condition::VARCHAR AS v, count(*) AS n FROM fit WHERE condition IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'grade', grade::VARCHAR, count(*) FROM fit WHERE grade IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'zipcode', zipcode::VARCHAR, count(*) FROM fit WHERE zipcode IS NOT NULL GROUP BY 2
+),
+i AS (SELECT col, v, row_number() OVER (PARTITION BY col ORDER BY n DESC, v) AS idx FROM d),
+l AS (SELECT col, list(v ORDER BY idx) AS vals FROM i GROUP BY col)
+SELECT h.id, h.date,
+  [CASE WHEN x = h.condition::VARCHAR THEN 1.0 ELSE 0.0 END FOR x IN c.vals]::DOUBLE[] AS condition_vec,
+  [CASE WHEN x = h.grade::VARCHAR THEN 1.0 ELSE 0.0 END FOR x IN g.vals]::DOUBLE[] AS grade_vec,
+  [CASE WHEN x = h.zipcode::VARCHAR THEN 1.0 ELSE 0.0 END FOR x IN z.vals]::DOUBLE[] AS zipcode_vec
+FROM house_sales h,
+  (SELECT vals FROM l WHERE col = 'condition') c,
+  (SELECT vals FROM l WHERE col = 'grade') g,
+  (SELECT vals FROM l WHERE col = 'zipcode') z
+WHERE h.date >= '20220701'
+"""
 HOUSE_LATEST_SALES_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, count(*) OVER (PARTITION BY id) AS sales,
@@ -122,15 +141,13 @@ def encoder_fit_apply(sales: DataFrame, cutoff: str = "20220701") -> DataFrame:
     """Encodings learned from sales dated before ``cutoff`` applied to later sales.
 
     Each vector has one 0/1 entry per category of the fitting rows, in
-    dictionary order; a value never seen there gives all zeros.
+    dictionary order; a value never seen there gives all zeros. The encoders
+    are one fitted MLlib pipeline.
     """
     before = sales.where(F.col("date") < F.lit(cutoff))
     after = sales.where(F.col("date") >= F.lit(cutoff))
-    dictionaries = fit_dictionaries(before, CATEGORY_COLUMNS)
-    return after.select(
-        "id", "date",
-        *[indicators(c, dictionaries[c], drop_last=False).alias(f"{c}_vec") for c in CATEGORY_COLUMNS],
-    )
+    _, applied = fit_apply_indicators(before, after, CATEGORY_COLUMNS, keep=("id", "date"))
+    return applied
 
 
 def correlation_matrix(sales: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS, nulls: str = "zero") -> DataFrame:

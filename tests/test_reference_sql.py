@@ -17,6 +17,7 @@ CASES = [
     (houses.house_sales_describe, houses.HOUSE_SALES_DESCRIBE_SQL),
     (houses.house_feature_screening, houses.HOUSE_FEATURE_SCREENING_SQL),
     (houses.house_latest_sales, houses.HOUSE_LATEST_SALES_SQL),
+    (houses.house_encoder_fit_apply, houses.HOUSE_ENCODER_FIT_APPLY_SQL),
     (subscribers.subscriber_monthly_activity, subscribers.SUBSCRIBER_MONTHLY_ACTIVITY_SQL),
     (courses.course_pair_ratings, courses.COURSE_PAIR_RATINGS_SQL),
     (subscribers.subscriber_fill_nulls, subscribers.SUBSCRIBER_FILL_NULLS_SQL),
