@@ -62,3 +62,27 @@ def test_stream_ingest_is_exactly_once_across_restarts(spark):
     ingest_available(spark, os.path.join(landing, "*"), SCHEMA, table, checkpoint)
     rows = sorted(tuple(r) for r in read_ingested(spark, table, SCHEMA).collect())
     assert rows == [(0, "old", 5.0), (1, "a", 1.0), (1, "a", 1.0)]
+
+
+def test_stream_ingest_stopped_midway_resumes_without_loss(spark):
+    import time
+
+    from fitspark.streaming import start_ingest
+
+    base = _folder()
+    landing = os.path.join(base, "landing")
+    table, checkpoint = os.path.join(base, "table"), os.path.join(base, "cp")
+    for i in range(4):
+        os.makedirs(os.path.join(landing, f"b{i}"))
+        _write(os.path.join(landing, f"b{i}", "p.csv"), f"id,name,score\n{i},n{i},{i}\n{i},n{i},{i}\n")
+    query = start_ingest(
+        spark, os.path.join(landing, "*"), SCHEMA, table, checkpoint,
+        available_now=False, processing_time="200 milliseconds", max_files_per_trigger=1,
+    )
+    deadline = time.time() + 60
+    while (query.lastProgress is None or query.lastProgress["batchId"] < 1) and time.time() < deadline:
+        time.sleep(0.1)
+    query.stop()
+    ingest_available(spark, os.path.join(landing, "*"), SCHEMA, table, checkpoint)
+    rows = sorted(tuple(r) for r in read_ingested(spark, table, SCHEMA).collect())
+    assert rows == sorted((i, f"n{i}", float(i)) for i in range(4) for _ in range(2))
