@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,13 +122,15 @@ def feature_vectors(views: DataFrame) -> DataFrame:
     """``(subscriber_id, observation_date, label, features)`` per active snapshot.
 
     Dictionaries are learned from the active rows; each category block drops
-    its last value.
+    its last value. The vector is built by the sparse encoder the models use
+    and only then expanded to an array, so the plan does not grow with the
+    number of categories.
     """
     rows = active_rows(views)
     features = FEATURES.fit(rows)
-    return rows.select(
+    return features.vectors(rows).select(
         "subscriber_id", "observation_date", F.col("label").cast("double").alias("label"),
-        features.column().alias("features"),
+        vector_to_array(F.col(models.VECTOR)).alias("features"),
     )
 
 
