@@ -26,11 +26,17 @@ from fitspark.operators.tuning import SearchResult, grid_search, penalty_grid
 
 @dataclass
 class FeatureSpec:
-    """Numeric columns followed by one indicator block per category column."""
+    """Numeric columns followed by one indicator block per category column.
+
+    ``handle_invalid`` says what a category value unseen in training does when
+    the model is applied: ``'keep'`` gives it no indicator (an all-zero block),
+    ``'error'`` refuses to score and names the column.
+    """
 
     numeric: Sequence[str]
     categorical: Sequence[str]
     drop_last: bool = True
+    handle_invalid: str = "keep"
 
     def fit(self, rows: DataFrame) -> "Features":
         dictionaries = fit_dictionaries(rows, self.categorical) if self.categorical else {}
@@ -53,6 +59,19 @@ class Features:
             df, self.spec.numeric, self.dictionaries, self.spec.categorical, models.VECTOR, self.spec.drop_last
         )
 
+    def check_seen(self, df: DataFrame) -> None:
+        """Raise if ``df`` holds a non-NULL category value missing from the dictionaries."""
+        if not self.spec.categorical:
+            return
+        unseen = [
+            F.count_if(F.col(c).isNotNull() & ~F.col(c).cast("string").isin(*self.dictionaries[c])).alias(c)
+            for c in self.spec.categorical
+        ]
+        counts = df.agg(*unseen).head()
+        bad = [c for c in self.spec.categorical if counts[c]]
+        if bad:
+            raise ValueError(f"values unseen in training in column(s) {', '.join(bad)}")
+
     def names(self) -> list[str]:
         out = list(self.spec.numeric)
         for c in self.spec.categorical:
@@ -134,6 +153,8 @@ def run_tuned(
     keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     train, hold = split_parts(keyed, holdout, seed, salt="holdout")
     features = spec.fit(train)
+    if spec.handle_invalid == "error":
+        features.check_seen(hold)
     train_f = features.vectors(train).persist(StorageLevel.MEMORY_AND_DISK)
     hold_f = features.vectors(hold)
 

@@ -38,3 +38,16 @@ def test_sparse_vectors_equal_the_dense_arrays(spark):
         sparse = sparse_features(df, ["n"], dicts, ["g", "h"], "v", drop_last)
         got = sparse.select(vector_to_array("v").alias("d")).collect()
         assert [r.d for r in got] == [r.d for r in dense]
+
+
+def test_unseen_holdout_categories_can_be_refused(spark):
+    import pytest
+
+    from fitspark.plans.tuned import FeatureSpec
+
+    train = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("a", 3.0)], "g string, x double")
+    hold = spark.createDataFrame([("a", 1.0), ("new", 2.0), (None, 0.0)], "g string, x double")
+    keep = FeatureSpec(["x"], ["g"], handle_invalid="keep").fit(train)
+    keep.check_seen(train)
+    with pytest.raises(ValueError, match="g"):
+        keep.check_seen(hold)
