@@ -120,15 +120,15 @@ def als_factors(views: DataFrame, seed: int = 42) -> DataFrame:
     return recommend.factor_table(model)
 
 
-def als_holdout(views: DataFrame, seed: int = 42, holdout: float = 0.1) -> DataFrame:
+def als_holdout(views: DataFrame, seed: int = 42, holdout: float = 0.1, cold_start: str = "nan") -> DataFrame:
     """Held-out ratings (about 10%) with the prediction of a model fitted on the rest.
 
     ``cold`` marks rows whose user or course has no rating in the fitting part;
-    their prediction is NaN.
+    their prediction is NaN, or with ``cold_start='drop'`` they are left out.
     """
     keyed = add_row_key(ratings(views, keep_nulls=False)).persist(StorageLevel.MEMORY_AND_DISK)
     train, hold = split_parts(keyed, holdout, seed)
-    model = fit_als(train.drop("_row_key"), seed)
+    model = fit_als(train.drop("_row_key"), seed, cold_start=cold_start)
     scored = model.transform(hold.drop("_row_key"))
     return scored.select(
         "userId", "courseId", "rating",

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -22,13 +19,3 @@ def shared_folder(spark: SparkSession) -> str | None:
     except Exception:
         current = None
     return current or None
-
-
-def new_shared_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unused path under the shared folder for one run's output."""
-    base = shared_folder(spark)
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; pass explicit output paths instead"
-        )
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
