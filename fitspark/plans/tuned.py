@@ -22,6 +22,7 @@ from fitspark.operators import metrics, models
 from fitspark.operators.encode import assemble, fit_dictionaries, indicator_names, indicators, sparse_features
 from fitspark.operators.split import ROW_KEY, add_row_key, split_parts
 from fitspark.operators.tuning import SearchResult, grid_search, penalty_grid
+from fitspark.session import durable
 
 
 @dataclass
@@ -149,8 +150,7 @@ def run_tuned(
     features as sparse vectors; the fitting part is persisted once for all
     grid points.
     """
-    keyed = add_row_key(rows, list(key_columns) if key_columns else None)
-    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = durable(add_row_key(rows, list(key_columns) if key_columns else None))
     train, hold = split_parts(keyed, holdout, seed, salt="holdout")
     features = spec.fit(train)
     if spec.handle_invalid == "error":

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str | None:
@@ -19,3 +20,19 @@ def shared_folder(spark: SparkSession) -> str | None:
     except Exception:
         current = None
     return current or None
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` so later jobs survive lost executors without replaying its lineage.
+
+    With a checkpoint folder configured on the cluster the rows are written
+    there (``DataFrame.checkpoint``), which cuts the lineage including any
+    shuffle before it; otherwise they are persisted in memory and on disk.
+    """
+    try:
+        folder = df.sparkSession.sparkContext.getCheckpointDir()
+    except Exception:
+        folder = None
+    if folder:
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
