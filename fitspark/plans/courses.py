@@ -13,13 +13,13 @@ beside each user's history, and a five-user preview.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitspark.functions.columns import scaled
 from fitspark.operators import recommend
 from fitspark.operators.split import add_row_key, split_parts
+from fitspark.session import durable
 from fitspark.sources.tables import read_table
 
 RATING_FACTOR = 100.0
@@ -126,7 +126,7 @@ def als_holdout(views: DataFrame, seed: int = 42, holdout: float = 0.1, cold_sta
     ``cold`` marks rows whose user or course has no rating in the fitting part;
     their prediction is NaN, or with ``cold_start='drop'`` they are left out.
     """
-    keyed = add_row_key(ratings(views, keep_nulls=False)).persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = durable(add_row_key(ratings(views, keep_nulls=False)))
     train, hold = split_parts(keyed, holdout, seed)
     model = fit_als(train.drop("_row_key"), seed, cold_start=cold_start)
     scored = model.transform(hold.drop("_row_key"))

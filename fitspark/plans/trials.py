@@ -30,6 +30,7 @@ from fitspark.functions.country import (
 )
 from fitspark.operators import metrics, stats, trees
 from fitspark.operators.split import add_row_key, split_parts
+from fitspark.session import durable
 from fitspark.sources.tables import read_table
 
 NUMERIC = ("rebill_period", "chapter_access_count", "seconds_watched")
@@ -176,7 +177,7 @@ class HoldoutRun:
 
 def conversion_holdout(trials: DataFrame, seed: int = 42, holdout: float = 0.2) -> HoldoutRun:
     """Tree and forest fitted on about 80% of trials and applied to the held-out rest."""
-    keyed = add_row_key(training_rows(trials))
+    keyed = durable(add_row_key(training_rows(trials)))
     train, hold = split_parts(keyed, holdout, seed)
     fits = fit_tree_and_forest(train.drop("_row_key"), seed)
     return HoldoutRun(fits, fits.inputs.transform(hold.drop("_row_key")))
