@@ -2,8 +2,6 @@
 
 import math
 
-from pyspark.sql import functions as F
-
 from fitspark.functions import (
     at_least,
     country_group,
