@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitspark.functions.columns import fill_zero, inactive
@@ -70,6 +70,17 @@ SELECT observation_date, count(*) AS subscribers, count_if(is_cancelled) AS canc
        avg(coalesce(last_month_views, 0)) AS mean_last_month_views
 FROM d GROUP BY observation_date
 """
+SUBSCRIBER_COHORT_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT subscriber_id, observation_date FROM subscriber_views),
+c AS (SELECT subscriber_id, min(observation_date) AS cohort FROM d GROUP BY subscriber_id),
+m AS (
+  SELECT c.cohort, d.observation_date, count(*) AS subscribers
+  FROM d JOIN c ON d.subscriber_id = c.subscriber_id GROUP BY c.cohort, d.observation_date
+)
+SELECT cohort, date_diff('month', cohort, observation_date)::INTEGER AS months_since, subscribers,
+       subscribers / first_value(subscribers) OVER (PARTITION BY cohort ORDER BY observation_date) AS retention
+FROM m
+"""
 SUBSCRIBER_CATEGORY_INDEX_SQL = category_index_sql("subscriber_views", CATEGORIES)
 SUBSCRIBER_TARGET_CORRELATION_SQL = (
     "SELECT col_b AS \"column\", corr FROM ("
@@ -95,6 +106,37 @@ def monthly_activity(views: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(views: DataFrame) -> DataFrame:
+    """``(cohort, months_since, subscribers, retention)``: who is still present N months on.
+
+    A subscriber's cohort is the month-end of their first snapshot. Snapshots
+    are made unique first (double deliveries), then each month counts the
+    cohort's subscribers holding a snapshot; retention divides by the cohort's
+    size. The per-subscriber first month is a partial aggregate joined back on
+    the subscriber key; the result has one row per (cohort, month).
+    """
+    unique = views.select("subscriber_id", "observation_date").dropDuplicates()
+    first = unique.groupBy("subscriber_id").agg(F.min("observation_date").alias("cohort"))
+    counts = (
+        unique.join(first, "subscriber_id")
+        .groupBy("cohort", "observation_date")
+        .agg(F.count(F.lit(1)).alias("subscribers"))
+    )
+
+    def month(c):
+        # Months since year 0, so differences count calendar months.
+        return F.year(c) * 12 + F.month(c)
+
+    # One row per (cohort, month): the window runs over the cohort grid, not the rows.
+    size = F.first("subscribers").over(Window.partitionBy("cohort").orderBy("observation_date"))
+    return counts.select(
+        "cohort",
+        (month(F.col("observation_date")) - month(F.col("cohort"))).cast("int").alias("months_since"),
+        "subscribers",
+        (F.col("subscribers") / size).alias("retention"),
+    )
+
+
 def active_rows(views: DataFrame, exclude_cancelled: bool = True) -> DataFrame:
     """Active snapshots with zero fills and both labels.
 
@@ -252,6 +294,11 @@ def subscriber_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_activity(_views(spark, folder))
 
 
+def subscriber_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each sign-up cohort still subscribed N months later."""
+    return cohort_retention(_views(spark, folder))
+
+
 def engagement_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Fit of the tuned views forecast on training and holdout rows."""
     return fit_report(engagement_model(_views(spark, folder)))
