@@ -99,7 +99,12 @@ def run(spark: SparkSession, args) -> dict[str, DataFrame]:
         ingest_available(spark, args.input, SCHEMAS[args.table], args.output, args.checkpoint)
         return {}
     if w == "course-recs":
-        return {"recommendations": courses.recommendations(_read(spark, args, "course_views"), args.seed, args.k)}
+        recs = courses.recommendations(
+            _read(spark, args, "course_views"), args.seed, args.k,
+            user=args.user_col, item=args.item_col, share=args.share_col, factor=args.factor,
+            rank=args.rank, max_iter=args.iterations, reg_param=args.als_reg,
+        )
+        return {"recommendations": recs}
     raise SystemExit(f"unknown workflow {w}")
 
 
@@ -136,6 +141,13 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--ks", default="2,3,4,5,6,7,8")
     p.add_argument("--target", default="price")
     p.add_argument("--k", type=int, default=5)
+    p.add_argument("--user-col", default="userId")
+    p.add_argument("--item-col", default="courseId")
+    p.add_argument("--share-col", default="proportionWatched")
+    p.add_argument("--factor", type=float, default=100.0, help="rating = share x factor")
+    p.add_argument("--rank", type=int, default=10)
+    p.add_argument("--iterations", type=int, default=10)
+    p.add_argument("--als-reg", type=float, default=0.1)
     p.add_argument("--table", default="subscriber_views", help="declared schema used by ingest-csv")
     p.add_argument("--checkpoint", default=None, help="durable progress folder for ingest-csv")
     return p

@@ -48,9 +48,16 @@ FROM course_views GROUP BY userId
 """
 
 
-def ratings(views: DataFrame, factor: float = RATING_FACTOR, keep_nulls: bool = True) -> DataFrame:
-    """``(userId, courseId, rating)`` with ``rating = proportionWatched * factor``."""
-    out = views.select("userId", "courseId", scaled("proportionWatched", factor).alias("rating"))
+def ratings(
+    views: DataFrame,
+    factor: float = RATING_FACTOR,
+    keep_nulls: bool = True,
+    user: str = "userId",
+    item: str = "courseId",
+    share: str = "proportionWatched",
+) -> DataFrame:
+    """``(user, item, rating)`` with ``rating = share * factor``; NULL shares dropped on request."""
+    out = views.select(user, item, scaled(share, factor).alias("rating"))
     return out if keep_nulls else out.where(F.col("rating").isNotNull())
 
 
@@ -136,13 +143,28 @@ def als_holdout(views: DataFrame, seed: int = 42, holdout: float = 0.1, cold_sta
     )
 
 
-def recommendations(views: DataFrame, seed: int = 42, k: int = TOP_K) -> DataFrame:
-    """``(userId, rank, courseId, score, watched)`` for every user with a rating."""
-    rated = ratings(views, keep_nulls=False)
-    model = fit_als(rated, seed)
-    recs = recommend.top_k(model, k)
-    return recs.join(recommend.watched_items(rated), "userId").select(
-        "userId", "rank", "courseId", "score", "watched"
+def recommendations(
+    views: DataFrame,
+    seed: int = 42,
+    k: int = TOP_K,
+    user: str = "userId",
+    item: str = "courseId",
+    share: str = "proportionWatched",
+    factor: float = RATING_FACTOR,
+    rank: int = 10,
+    max_iter: int = 10,
+    reg_param: float = 0.1,
+) -> DataFrame:
+    """``(user, rank, item, score, watched)`` for every user with a rating.
+
+    Every non-NULL row is one rating (repeats included); the ``k`` best-scoring
+    items are listed whether watched or not, beside the user's distinct items.
+    """
+    rated = ratings(views, factor, keep_nulls=False, user=user, item=item, share=share)
+    model = fit_als(rated, seed, user=user, item=item, rank=rank, max_iter=max_iter, reg_param=reg_param)
+    recs = recommend.top_k(model, k, user=user, item=item)
+    return recs.join(recommend.watched_items(rated, user, item), user).select(
+        user, "rank", item, "score", "watched"
     )
 
 
