@@ -27,6 +27,10 @@ def _ints(text: str) -> list[int]:
     return [int(x) for x in text.split(",") if x.strip()]
 
 
+def _names(text: str | None, default) -> list[str]:
+    return [x.strip() for x in text.split(",") if x.strip()] if text else list(default)
+
+
 def _read(spark: SparkSession, args, table: str) -> DataFrame:
     from fitspark.sources.tables import SCHEMAS, read_input
 
@@ -53,7 +57,7 @@ def run(spark: SparkSession, args) -> dict[str, DataFrame]:
     args.validation = share if args.validation is None else args.validation
     if w == "gym-reps":
         measures = args.measures.split(",") if args.measures else list(gym.MEASURES)
-        fitted = gym.fit_reps_model(_read(spark, args, "gym_competitors"), args.label, measures)
+        fitted = gym.fit_reps_model(_read(spark, args, "gym_competitors"), args.label or "NoOfReps", measures)
         predictions = gym.reps_predictions(fitted)
         return {
             "predictions": predictions,
@@ -65,20 +69,35 @@ def run(spark: SparkSession, args) -> dict[str, DataFrame]:
         inp = gym.cluster_input(_read(spark, args, "gym_competitors"), measures)
         return {"sweep": gym.segment_sweep(spark, inp, _ints(args.ks), args.seed)}
     if w == "house-screening":
-        return {"screening": houses.feature_screening(_read(spark, args, "house_sales"), args.target)}
+        screening = houses.feature_screening(
+            _read(spark, args, "house_sales"), args.target,
+            _names(args.numeric, houses.SCREEN_TARGET_COLUMNS), _names(args.kept, houses.SCREEN_KEPT_COLUMNS),
+        )
+        return {"screening": screening}
     if w == "house-price":
         run_ = houses.price_model(
             _read(spark, args, "house_sales"), args.seed, args.holdout, args.validation,
             _floats(args.reg_params or "0.01,0.1,0.5"), _floats(args.elastic_nets),
+            label=args.label or "price",
+            numeric=_names(args.numeric, houses.PRICE_FEATURES),
+            categorical=_names(args.categorical, houses.CATEGORY_COLUMNS),
         )
         return _tuned_outputs(spark, run_, "validation_r2", tuned, tuning, linear=True)
     if w in ("engagement", "inactivity"):
         views = _read(spark, args, "subscriber_views")
         grid = _floats(args.reg_params or "0.01,0.1,0.3,0.5,0.7,1")
+        columns = dict(
+            numeric=_names(args.numeric, subscribers.NUMERIC_FEATURES),
+            categorical=_names(args.categorical, subscribers.CATEGORIES),
+        )
         if w == "engagement":
-            run_ = subscribers.engagement_model(views, args.seed, args.holdout, args.validation, grid, _floats(args.elastic_nets))
+            run_ = subscribers.engagement_model(
+                views, args.seed, args.holdout, args.validation, grid, _floats(args.elastic_nets), **columns
+            )
             return _tuned_outputs(spark, run_, "validation_r2", tuned, tuning, linear=True)
-        run_ = subscribers.inactivity_model(views, args.seed, args.holdout, args.validation, grid, _floats(args.elastic_nets))
+        run_ = subscribers.inactivity_model(
+            views, args.seed, args.holdout, args.validation, grid, _floats(args.elastic_nets), **columns
+        )
         out = _tuned_outputs(spark, run_, "validation_accuracy", tuned, tuning, linear=False)
         out["report"] = subscribers.classifier_report(run_)
         return out
@@ -136,8 +155,11 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--validation", type=float, default=None, help="inner validation share, as --holdout")
     p.add_argument("--reg-params", default=None, help="comma-separated regParam grid")
     p.add_argument("--elastic-nets", default="0,0.5,1", help="comma-separated mixing grid")
-    p.add_argument("--label", default="NoOfReps")
-    p.add_argument("--measures", default=None, help="comma-separated numeric features")
+    p.add_argument("--label", default=None, help="label column (NoOfReps, price)")
+    p.add_argument("--measures", default=None, help="comma-separated numeric features of the gym workflows")
+    p.add_argument("--numeric", default=None, help="comma-separated numeric feature (or screened) columns")
+    p.add_argument("--categorical", default=None, help="comma-separated category columns")
+    p.add_argument("--kept", default=None, help="comma-separated columns kept for all-pairs screening")
     p.add_argument("--ks", default="2,3,4,5,6,7,8")
     p.add_argument("--target", default="price")
     p.add_argument("--k", type=int, default=5)

@@ -210,18 +210,22 @@ def price_model(
     reg_params: Sequence[float] = PRICE_REG_PARAMS,
     elastic_nets: Sequence[float] = ELASTIC_NETS,
     parallelism: int = 4,
+    label: str = "price",
+    numeric: Sequence[str] = PRICE_FEATURES,
+    categorical: Sequence[str] = CATEGORY_COLUMNS,
 ) -> TunedRun:
     """The tuned price model: holdout, training-only encodings, grid search and refit.
 
-    Rows with a NULL feature are left out. Indicators cover every category seen
-    in training (the penalty keeps the fit well posed); unseen holdout values
-    get none.
+    ``numeric`` may name ``above_ratio``, which is derived here; ``categorical``
+    columns are compared as text. Rows with a NULL label or numeric feature are
+    left out. Indicators cover every category seen in training (the penalty
+    keeps the fit well posed); unseen holdout values get none.
     """
-    rows = complete_price_rows(sales).select(
-        *sales.columns, "above_ratio", F.col("price").alias("label"),
-        *[as_text(c).alias(f"{c}_text") for c in CATEGORY_COLUMNS],
+    rows = sales.withColumn("above_ratio", above_ratio()).dropna(subset=[label, *numeric]).select(
+        *[as_text(c).alias(c) if c in categorical else F.col(c) for c in sales.columns],
+        "above_ratio", F.col(label).cast("double").alias("label"),
     )
-    spec = FeatureSpec(PRICE_FEATURES, [f"{c}_text" for c in CATEGORY_COLUMNS], drop_last=False)
+    spec = FeatureSpec(list(numeric), list(categorical), drop_last=False)
     return run_tuned(
         rows, spec, "linear", reg_params, elastic_nets, holdout, validation, seed, parallelism,
         key_columns=sales.columns,

@@ -192,11 +192,13 @@ def engagement_model(
     elastic_nets: Sequence[float] = ELASTIC_NETS,
     parallelism: int = 4,
     exclude_cancelled: bool = True,
+    numeric: Sequence[str] = NUMERIC_FEATURES,
+    categorical: Sequence[str] = CATEGORIES,
 ) -> TunedRun:
     """Tuned penalised least squares of next month's views on active snapshots."""
     rows = active_rows(views, exclude_cancelled).withColumn("label", F.col("label").cast("double"))
     return run_tuned(
-        rows, FEATURES, "linear", reg_params, elastic_nets, holdout, validation, seed, parallelism,
+        rows, FeatureSpec(list(numeric), list(categorical)), "linear", reg_params, elastic_nets, holdout, validation, seed, parallelism,
         key_columns=views.columns,
     )
 
@@ -211,6 +213,8 @@ def inactivity_model(
     parallelism: int = 4,
     exclude_cancelled: bool = True,
     selection: str = "accuracy",
+    numeric: Sequence[str] = NUMERIC_FEATURES,
+    categorical: Sequence[str] = CATEGORIES,
 ) -> TunedRun:
     """Tuned penalised logistic model of inactivity next month.
 
@@ -220,7 +224,7 @@ def inactivity_model(
     """
     rows = active_rows(views, exclude_cancelled).withColumn("label", F.col("inactive").cast("double"))
     return run_tuned(
-        rows, FEATURES, "logistic", reg_params, elastic_nets, holdout, validation, seed, parallelism,
+        rows, FeatureSpec(list(numeric), list(categorical)), "logistic", reg_params, elastic_nets, holdout, validation, seed, parallelism,
         key_columns=views.columns, selection=selection,
     )
 
