@@ -59,11 +59,14 @@ def assign(model: KMeansModel, df: DataFrame, features: str = "features") -> Dat
     ).withColumn("sq_distance", sq_distance(F.col(features), F.col("center")))
 
 
-def cluster_stats(df: DataFrame, cluster: str, dim: int, features: str = "features") -> DataFrame:
+def cluster_stats(
+    df: DataFrame, cluster: str, dim: int, features: str = "features", extra: tuple[Column, ...] = ()
+) -> DataFrame:
     """Per cluster: ``n``, vector sum ``s``, sum of squared norms ``q`` and ``sse`` to its mean.
 
     ``dim`` is the length of the features array. Sums are taken coordinate by
     coordinate; ``sse`` uses population variances, which is exact and stable.
+    ``extra`` aggregates are computed in the same pass.
     """
     x = F.col(features)
     empty = F.array().cast("array<double>")
@@ -72,6 +75,7 @@ def cluster_stats(df: DataFrame, cluster: str, dim: int, features: str = "featur
         (F.array(*[F.sum(x[i]) for i in range(dim)]) if dim else empty).alias("s"),
         F.sum(_dot(x, x)).alias("q"),
         (_sum(F.array(*[F.var_pop(x[i]) for i in range(dim)])) if dim else F.lit(0.0)).alias("_var_sum"),
+        *extra,
     )
     return agg.withColumn("sse", F.col("_var_sum") * F.col("n")).drop("_var_sum")
 

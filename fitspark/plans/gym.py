@@ -142,8 +142,9 @@ def segment_sweep(
     """``(k, cluster, center, size, sse, silhouette)`` for every k and cluster holding rows.
 
     The feature table is persisted once and the fits run concurrently. Each k
-    costs its fit plus two aggregations (per-cluster statistics with SSE, then
-    the mean silhouette); no pairwise distances are formed.
+    costs its fit plus two passes (per-cluster statistics with the squared
+    distances to the centres, then the mean silhouette); no pairwise distances
+    are formed.
     """
     data = inp.data.persist(StorageLevel.MEMORY_AND_DISK)
     dim = len(inp.names)
@@ -151,11 +152,9 @@ def segment_sweep(
     def one(k: int) -> list[tuple]:
         model = clustering.fit_kmeans(data, k, seed)
         assigned = clustering.assign(model, data)
-        stats = (
-            clustering.cluster_stats(assigned, "cluster", dim)
-            .join(assigned.groupBy("cluster").agg(F.sum("sq_distance").alias("_d")), "cluster")
-            .collect()
-        )
+        stats = clustering.cluster_stats(
+            assigned, "cluster", dim, extra=(F.sum("sq_distance").alias("_d"),)
+        ).collect()
         sse = float(sum(r["_d"] for r in stats))
         sil = assigned.agg(F.avg(clustering.silhouette_from_stats(assigned, "cluster", stats))).head()[0]
         centers = model.clusterCenters()
