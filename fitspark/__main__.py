@@ -6,8 +6,9 @@ Inputs are a Parquet path, or a CSV file, glob or folder whose files each start
 with a header line. ``ingest-csv`` appends the not yet seen CSV files of
 ``--input`` to the Parquet table at ``--output``, keeping its progress in
 ``--checkpoint`` so reruns add each file exactly once. Every output table is written as Parquet to
-``<output>/<name>``, which must not exist yet. The session is taken from the environment
-(``spark-submit`` settings); nothing here changes its configuration.
+``<output>/<name>``, which must not exist yet. An existing session (for example
+from ``spark-submit``) is used as it is; a new one is created without the web UI
+unless ``--spark-ui`` is given.
 """
 
 from __future__ import annotations
@@ -172,12 +173,17 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--als-reg", type=float, default=0.1)
     p.add_argument("--table", default="subscriber_views", help="declared schema used by ingest-csv")
     p.add_argument("--checkpoint", default=None, help="durable progress folder for ingest-csv")
+    p.add_argument("--spark-ui", action="store_true", help="start Spark's web UI when creating the session")
     return p
 
 
 def main(argv: list[str] | None = None) -> None:
     args = parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"fitspark-{args.workflow}").getOrCreate()
+    builder = SparkSession.builder.appName(f"fitspark-{args.workflow}")
+    if not args.spark_ui:
+        # A batch run needs no web UI; it only applies when this creates the session.
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     _write(run(spark, args), args.output)
 
 
