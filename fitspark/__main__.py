@@ -3,12 +3,12 @@
     python -m fitspark <workflow> --input PATH [--format parquet|csv] --output FOLDER [options]
 
 Inputs are a Parquet path, or a CSV file, glob or folder whose files each start
-with a header line. ``ingest-csv`` appends the not yet seen CSV files of
-``--input`` to the Parquet table at ``--output``, keeping its progress in
-``--checkpoint`` so reruns add each file exactly once. Every output table is written as Parquet to
-``<output>/<name>``, which must not exist yet. An existing session (for example
-from ``spark-submit``) is used as it is; a new one is created without the web UI
-unless ``--spark-ui`` is given.
+with a header line. Every output table is written as Parquet to
+``<output>/<name>``, which must not exist yet. ``ingest-csv`` instead appends
+the not yet seen CSV files of ``--input`` to the Parquet table at ``--output``,
+keeping its progress in ``--checkpoint`` so reruns add each file exactly once.
+An existing session (for example from ``spark-submit``) is used as it is; a new
+one is created without the web UI unless ``--spark-ui`` is given.
 """
 
 from __future__ import annotations
