@@ -187,6 +187,22 @@ def latest_sales(sales: DataFrame) -> DataFrame:
     return latest.select("id", *[F.col(f"_s.{c}").alias(c) for c in sales.columns if c != "id"], "sales")
 
 
+def price_slips(sales: DataFrame, ratio: float = 5.0, reg_param: float = 0.1) -> DataFrame:
+    """Sales priced at least ``ratio`` times the ridge model's estimate: likely keying slips.
+
+    The ridge model on the five numeric features is fitted on all complete
+    sales (one pass for the normal equations) and scored in the same plan as
+    the filter; only flagged sales are returned, with the estimate and the
+    ratio, for review before refitting.
+    """
+    rows, model = fit_numeric_price_model(sales, reg_param, 0.0)
+    scored = models.score_linear(model, rows)
+    return scored.where((F.col("prediction") > 0) & (F.col("label") >= F.lit(float(ratio)) * F.col("prediction"))).select(
+        "id", "date", F.col("label").alias("price"), "prediction",
+        (F.col("label") / F.col("prediction")).alias("ratio"),
+    )
+
+
 def complete_price_rows(sales: DataFrame) -> DataFrame:
     """Sales with price and all five numeric price features present."""
     rows = sales.withColumn("above_ratio", above_ratio())
@@ -307,6 +323,11 @@ def house_latest_sales(spark: SparkSession, folder: str) -> DataFrame:
     return latest_sales(_sales(spark, folder))
 
 
+def house_price_slips(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales priced five or more times the ridge estimate."""
+    return price_slips(_sales(spark, folder))
+
+
 def house_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit of the tuned price model on training and holdout rows."""
     return fit_report(price_model(_sales(spark, folder)))

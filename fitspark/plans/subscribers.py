@@ -70,6 +70,11 @@ SELECT observation_date, count(*) AS subscribers, count_if(is_cancelled) AS canc
        avg(coalesce(last_month_views, 0)) AS mean_last_month_views
 FROM d GROUP BY observation_date
 """
+SUBSCRIBER_SNAPSHOT_COPIES_SQL = """
+SELECT observation_date, count(*) AS snapshots, sum(n - 1)::BIGINT AS extra_copies
+FROM (SELECT subscriber_id, observation_date, count(*) AS n FROM subscriber_views GROUP BY 1, 2)
+GROUP BY observation_date
+"""
 SUBSCRIBER_COHORT_RETENTION_SQL = """
 WITH d AS (SELECT DISTINCT subscriber_id, observation_date FROM subscriber_views),
 c AS (SELECT subscriber_id, min(observation_date) AS cohort FROM d GROUP BY subscriber_id),
@@ -106,6 +111,21 @@ def monthly_activity(views: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_copies(views: DataFrame) -> DataFrame:
+    """``(observation_date, snapshots, extra_copies)``: repeated deliveries per month.
+
+    ``snapshots`` counts distinct (subscriber, month) snapshots and
+    ``extra_copies`` the rows beyond the first of each; copies are merged by a
+    partial aggregation, so a snapshot delivered very many times costs nothing
+    extra.
+    """
+    per_snapshot = views.groupBy("subscriber_id", "observation_date").agg(F.count(F.lit(1)).alias("_n"))
+    return per_snapshot.groupBy("observation_date").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.sum(F.col("_n") - 1).alias("extra_copies"),
+    )
+
+
 def cohort_retention(views: DataFrame) -> DataFrame:
     """``(cohort, months_since, subscribers, retention)``: who is still present N months on.
 
@@ -298,6 +318,11 @@ def subscriber_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_activity(_views(spark, folder))
 
 
+def subscriber_snapshot_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct snapshots and repeated deliveries per month."""
+    return snapshot_copies(_views(spark, folder))
+
+
 def subscriber_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each sign-up cohort still subscribed N months later."""
     return cohort_retention(_views(spark, folder))

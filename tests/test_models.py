@@ -73,3 +73,19 @@ def test_logistic_fit_zeroes_the_penalised_gradient(spark, small):
     assert abs(np.mean(p - y)) < 1e-6
     grad = (p - y) @ x / len(y) + 0.01 * v * b
     assert np.all(np.abs(grad) < 1e-5 * (1 + np.abs(x).mean(axis=0)))
+
+
+def test_price_slips_flag_inflated_prices(spark):
+    # Sales made up for the test: price follows the features, two rows keyed ten times too large.
+    rows = []
+    for i in range(200):
+        bed, bath, living, floors = 1 + i % 5, 1.0 + (i % 4) * 0.5, 800 + 13 * i, 1.0 + (i % 3) * 0.5
+        price = 20000 * bed + 15000 * bath + 150 * living + 5000 * floors + (i % 7) * 1000
+        rows.append((i, "20210101T000000", float(price), bed, bath, living, living - 100 * (i % 3), floors))
+    rows[10] = rows[10][:2] + (rows[10][2] * 10,) + rows[10][3:]
+    rows[77] = rows[77][:2] + (rows[77][2] * 10,) + rows[77][3:]
+    sales = spark.createDataFrame(
+        rows, "id long, date string, price double, bedrooms int, bathrooms double, sqft_living int, sqft_above int, floors double"
+    )
+    flagged = sorted(r.id for r in houses.price_slips(sales).collect())
+    assert flagged == [10, 77]

@@ -20,6 +20,7 @@ CASES = [
     (houses.house_encoder_fit_apply, houses.HOUSE_ENCODER_FIT_APPLY_SQL),
     (subscribers.subscriber_monthly_activity, subscribers.SUBSCRIBER_MONTHLY_ACTIVITY_SQL),
     (subscribers.subscriber_cohort_retention, subscribers.SUBSCRIBER_COHORT_RETENTION_SQL),
+    (subscribers.subscriber_snapshot_copies, subscribers.SUBSCRIBER_SNAPSHOT_COPIES_SQL),
     (courses.course_pair_ratings, courses.COURSE_PAIR_RATINGS_SQL),
     (subscribers.subscriber_fill_nulls, subscribers.SUBSCRIBER_FILL_NULLS_SQL),
     (subscribers.subscriber_null_counts, subscribers.SUBSCRIBER_NULL_COUNTS_SQL),
