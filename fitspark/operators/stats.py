@@ -34,7 +34,7 @@ def _moment_matrix(df: DataFrame, parts: list[Column]) -> tuple[np.ndarray, np.n
     summary = vec.select(Summarizer.metrics("mean", "std", "count").summary(F.col("v")).alias("s")).head()["s"]
     n = int(summary["count"])
     means = summary["mean"].toArray()
-    stds = summary["std"].toArray()
+    stds = np.nan_to_num(summary["std"].toArray())  # one row has no sample deviation
     if n < 2:
         return means, stds, np.full((len(parts), len(parts)), np.nan), n
     corr = Correlation.corr(vec, "v", "pearson").head()[0].toArray()
@@ -85,7 +85,16 @@ def correlations(
     pos = {c: i for i, c in enumerate(columns)}
     p = len(columns)
     results: dict[tuple[str, str], tuple[int, float | None]] = {}
-    if nulls == "zero":
+    # Row count and column means: a small first pass that also spares the
+    # moment pass on an empty input.
+    first = df.agg(
+        F.count(F.lit(1)).alias("_n"), *[F.avg(F.col(c).cast("double")).alias(c) for c in columns]
+    ).head()
+    total = int(first["_n"])
+    if total == 0:
+        for a, b in pairs:
+            results[(a, b)] = (0, None)
+    elif nulls == "zero":
         parts = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in columns]
         means, stds, corr, n = _moment_matrix(df, parts)
         for a, b in pairs:
@@ -94,14 +103,13 @@ def correlations(
             value = (1.0 if i == j else float(min(1.0, max(-1.0, corr[i, j])))) if ok else None
             results[(a, b)] = (n, value)
     else:
-        centre = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in columns]).head()
         shifted = [
-            F.coalesce(F.col(c).cast("double") - F.lit(float(centre[c] or 0.0)), F.lit(0.0)) for c in columns
+            F.coalesce(F.col(c).cast("double") - F.lit(float(first[c] or 0.0)), F.lit(0.0)) for c in columns
         ]
         squares = [x * x for x in shifted]
         present = [F.col(c).isNotNull().cast("double") for c in columns]
         means, stds, corr, n = _moment_matrix(df, shifted + squares + present)
-        m = _raw_second_moments(means, stds, corr, n) if n >= 1 else np.zeros((3 * p, 3 * p))
+        m = _raw_second_moments(means, stds, corr, n)
         for a, b in pairs:
             i, j = pos[a], pos[b]
             u_i, u_j, w_i, w_j, m_i, m_j = i, j, p + i, p + j, 2 * p + i, 2 * p + j
