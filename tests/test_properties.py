@@ -58,3 +58,34 @@ def test_correlations_match_numpy(spark, rows):
                     assert out[(a, b)] == pytest.approx(want, abs=1e-9), (nulls, a, b)
                     assert -1.0 <= out[(a, b)] <= 1.0
                     assert not math.isnan(out[(a, b)])
+
+
+points = st.lists(
+    st.tuples(st.sampled_from(["x", "y", "z"]), st.integers(-5, 5), st.integers(-5, 5)), min_size=1, max_size=30
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=points)
+def test_cluster_quality_matches_brute_force(spark, rows):
+    from fitspark.operators.clustering import cluster_quality
+
+    df = spark.createDataFrame([(c, [float(a), float(b)]) for c, a, b in rows], "cluster string, features array<double>")
+    got = cluster_quality(df, "cluster", 2).head()
+    x = np.array([[a, b] for _, a, b in rows], float)
+    lab = [c for c, _, _ in rows]
+    d = ((x[:, None, :] - x[None, :, :]) ** 2).sum(-1)
+    labels = sorted(set(lab))
+    scores = []
+    for i, li in enumerate(lab):
+        own = [j for j, lj in enumerate(lab) if lj == li and j != i]
+        others = [np.mean([d[i, j] for j, lj in enumerate(lab) if lj == o]) for o in labels if o != li]
+        if not own or not others:
+            scores.append(0.0)
+            continue
+        a, b = float(np.mean(d[i, own])), float(min(others))
+        scores.append(0.0 if a == b else (b - a) / max(a, b))
+    sse = sum(float(((x[[k for k, l in enumerate(lab) if l == c]] - x[[k for k, l in enumerate(lab) if l == c]].mean(0)) ** 2).sum()) for c in labels)
+    assert got.rows == len(rows) and got.clusters == len(labels)
+    assert got.sse == pytest.approx(sse, abs=1e-7)
+    assert got.silhouette == pytest.approx(float(np.mean(scores)), abs=1e-7)
