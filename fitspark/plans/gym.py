@@ -137,11 +137,12 @@ def segment_sweep(
     inp: ClusterInput,
     ks: Sequence[int] = range(2, 9),
     seed: int = 42,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """``(k, cluster, center, size, sse, silhouette)`` for every k and cluster holding rows.
 
-    The feature table is persisted once and the fits run concurrently. Each k
+    The feature table is persisted once and the fits run concurrently, by
+    default all k at once (``parallelism`` jobs in flight). Each k
     costs its fit plus two passes (per-cluster statistics with the squared
     distances to the centres, then the mean silhouette); no pairwise distances
     are formed.
@@ -164,8 +165,9 @@ def segment_sweep(
         ]
 
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            rows = [row for part in pool.map(one, list(ks)) for row in part]
+        ks = list(ks)
+        with ThreadPoolExecutor(max_workers=max(1, parallelism or len(ks))) as pool:
+            rows = [row for part in pool.map(one, ks) for row in part]
     finally:
         data.unpersist()
     return spark.createDataFrame(
