@@ -117,3 +117,21 @@ def test_als_holdout_cold_rows_are_nan(spark, small):
     out = courses.course_als_holdout_predict(spark, small)
     bad = out.where(F.isnan("prediction") != F.col("cold")).count()
     assert bad == 0
+
+
+def test_models_beat_a_constant_on_held_out_rows(spark, medium):
+    views = spark.read.parquet(os.path.join(medium, "subscriber_views.parquet"))
+    clf = subscribers.inactivity_model(views, reg_params=(0.01,), elastic_nets=(0.0,))
+    held = clf.holdout.agg(
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"),
+        F.avg("label").alias("rate"),
+    ).head()
+    assert held.acc > max(held.rate, 1 - held.rate)
+
+    reg = subscribers.engagement_model(views, reg_params=(0.01,), elastic_nets=(0.0,))
+    assert {r.split: r for r in fit_report(reg).collect()}["holdout"].r2 > 0
+
+    run = trials.conversion_holdout(spark.read.parquet(os.path.join(medium, "free_trials.parquet")))
+    base = run.holdout.agg(F.avg("label")).head()[0]
+    for r in trials.holdout_accuracy(run).collect():
+        assert r.accuracy > max(base, 1 - base)
