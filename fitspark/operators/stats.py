@@ -1,15 +1,14 @@
-"""Column statistics computed in a single aggregation pass each.
+"""Column statistics: correlations, typed descriptions and NULL / zero counts.
 
 Every function here aggregates the input without shuffling its rows (partial
-aggregation on the executors, then a single small merge) and reshapes the
-model-sized result into a long table.
+aggregation on the executors, then a small merge) in a fixed number of passes,
+and reshapes the model-sized result into a long table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -71,8 +70,9 @@ def correlations(
     the number of rows used; ``tags``, one per pair, fill a leading
     ``tag_column``.
 
-    The work is a fixed number of passes whatever the number of columns: MLlib's
-    ``Summarizer`` and ``Correlation`` over one vector per row. For
+    The work is a fixed number of passes whatever the number of columns: row
+    count and means, then MLlib's ``Summarizer`` and ``Correlation`` over one
+    vector per row. For
     ``'pairwise'`` the vector holds each column centred by its mean (0 when
     NULL), its square, and a presence flag, so every masked count, sum, sum of
     squares and cross product is an entry of the one moment matrix. The p x p
