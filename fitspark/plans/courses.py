@@ -117,7 +117,11 @@ def fit_als(rating_rows: DataFrame, seed: int = 42, **params):
     More blocks spread the per-iteration normal equations over more tasks as
     the ratings grow.
     """
-    params.setdefault("num_blocks", max(10, rating_rows.rdd.getNumPartitions()))
+    if "num_blocks" not in params:
+        try:
+            params["num_blocks"] = max(10, rating_rows.rdd.getNumPartitions())
+        except Exception:  # sessions without RDD access keep MLlib's default blocks
+            params["num_blocks"] = None
     return recommend.als(seed=seed, **params).fit(rating_rows)
 
 
