@@ -78,6 +78,27 @@ def reps_predictions(fitted: RepsModel) -> DataFrame:
     return models.score_linear(fitted.model, fitted.data).select("CompetitorID", "label", "prediction")
 
 
+def gender_cleaning_effect(entrants: DataFrame) -> DataFrame:
+    """``(variant, rows, categories, r2, rmse)`` of the repetitions model on raw and cleaned Gender.
+
+    ``raw`` keeps Gender as typed ('M', 'm', ' F' are distinct categories);
+    ``cleaned`` trims and upper-cases it first. Both fits use the same rows
+    (Gender and the measures present), so the difference is the encoding alone.
+    """
+    cleaned = entrants.withColumn("Gender", F.upper(F.trim(F.col("Gender"))))
+    parts = []
+    for variant, rows in (("raw", entrants), ("cleaned", cleaned)):
+        fitted = fit_reps_model(rows)
+        categories = len([n for n in fitted.names if n.startswith("Gender=")]) + 1
+        parts.append(
+            metrics.regression_metrics(reps_predictions(fitted)).select(
+                F.lit(variant).alias("variant"), "rows", F.lit(categories).cast("int").alias("categories"),
+                "r2", "rmse",
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
 def gender_one_hot(entrants: DataFrame) -> DataFrame:
     """``(CompetitorID, Gender, gender_index, gender_vector)`` for entrants with a Gender.
 
@@ -196,6 +217,11 @@ def gym_reps_fit_metrics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def gym_gender_cleaning_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit of the repetitions model with Gender as typed and with Gender cleaned."""
+    return gender_cleaning_effect(read_table(spark, folder, "gym_competitors"))
+
+
 def gym_gender_one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """Gender index and indicator vector per entrant."""
     return gender_one_hot(read_table(spark, folder, "gym_competitors"))

@@ -135,3 +135,10 @@ def test_models_beat_a_constant_on_held_out_rows(spark, medium):
     base = run.holdout.agg(F.avg("label")).head()[0]
     for r in trials.holdout_accuracy(run).collect():
         assert r.accuracy > max(base, 1 - base)
+
+
+def test_gender_cleaning_merges_categories(spark, small):
+    out = {r.variant: r for r in gym.gym_gender_cleaning_effect(spark, small).collect()}
+    assert out["raw"].rows == out["cleaned"].rows
+    assert out["cleaned"].categories <= out["raw"].categories
+    assert 0 <= out["cleaned"].r2 <= 1 and 0 <= out["raw"].r2 <= 1
