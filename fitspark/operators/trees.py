@@ -39,6 +39,10 @@ class TreeInputs:
     categorical: list[str]
     numeric: list[str]
 
+    def bins(self, at_least: int = 32) -> int:
+        """``maxBins`` that fits every categorical feature (trees need one bin per category)."""
+        return max([at_least, *[len(v) for v in self.categories.values()]])
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Index and assemble new rows; a category unseen at fit gets a spare index."""
         data = df

@@ -150,8 +150,9 @@ def fit_tree_and_forest(rows: DataFrame, seed: int = 42, max_depth: int = 3, num
     """A Gini tree and a forest on training rows; country_group is an unordered category."""
     inputs = trees.prepare_tree_inputs(rows, ["country_group"], list(NUMERIC))
     data = inputs.data.persist()
-    tree = trees.decision_tree(max_depth=max_depth, seed=seed).fit(data)
-    forest = trees.random_forest(num_trees=num_trees, max_depth=max_depth, seed=seed).fit(data)
+    bins = inputs.bins()
+    tree = trees.decision_tree(max_depth=max_depth, max_bins=bins, seed=seed).fit(data)
+    forest = trees.random_forest(num_trees=num_trees, max_depth=max_depth, max_bins=bins, seed=seed).fit(data)
     inputs.data = data
     return TreeFits(inputs, tree, forest)
 
@@ -243,21 +244,21 @@ def country_group_sql_function(spark: SparkSession, folder: str) -> DataFrame:
 def trial_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Depth-3 Gini tree fitted on all trials, scoring every trial."""
     inputs = trees.prepare_tree_inputs(training_rows(_trials(spark, folder)), ["country_group"], list(NUMERIC))
-    tree = trees.decision_tree().fit(inputs.data)
+    tree = trees.decision_tree(max_bins=inputs.bins()).fit(inputs.data)
     return scored(tree, inputs.data)
 
 
 def trial_random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Forest of 20 depth-3 trees fitted on all trials, scoring every trial."""
     inputs = trees.prepare_tree_inputs(training_rows(_trials(spark, folder)), ["country_group"], list(NUMERIC))
-    forest = trees.random_forest().fit(inputs.data)
+    forest = trees.random_forest(max_bins=inputs.bins()).fit(inputs.data)
     return scored(forest, inputs.data)
 
 
 def trial_regression_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Depth-3 regression tree of the conversion flag, scoring every trial."""
     inputs = trees.prepare_tree_inputs(training_rows(_trials(spark, folder)), ["country_group"], list(NUMERIC))
-    model = trees.regression_tree().fit(inputs.data.withColumn("label", F.col("label").cast("double")))
+    model = trees.regression_tree(max_bins=inputs.bins()).fit(inputs.data.withColumn("label", F.col("label").cast("double")))
     return model.transform(inputs.data).select(*OUTPUT, "prediction")
 
 
