@@ -89,3 +89,28 @@ def test_cluster_quality_matches_brute_force(spark, rows):
     assert got.rows == len(rows) and got.clusters == len(labels)
     assert got.sse == pytest.approx(sse, abs=1e-7)
     assert got.silhouette == pytest.approx(float(np.mean(scores)), abs=1e-7)
+
+
+labels = st.lists(st.tuples(st.integers(0, 2), st.integers(0, 2)), min_size=1, max_size=40)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(pairs=labels)
+def test_class_rates_match_brute_force(spark, pairs):
+    from fitspark.operators import metrics
+
+    df = spark.createDataFrame(pairs, "label int, prediction int")
+    rates = {r.label: r for r in metrics.class_rates(metrics.confusion(df)).collect()}
+    assert set(rates) == {y for y, _ in pairs}
+    for c, r in rates.items():
+        pos = [p for y, p in pairs if y == c]
+        neg = [p for y, p in pairs if y != c]
+        predicted = [y for y, p in pairs if p == c]
+        tpr = sum(p == c for p in pos) / len(pos)
+        fpr = sum(p == c for p in neg) / len(neg) if neg else None
+        prec = sum(y == c for y in predicted) / len(predicted) if predicted else None
+        assert r.tpr == pytest.approx(tpr)
+        assert (r.fpr is None and fpr is None) or r.fpr == pytest.approx(fpr)
+        assert (r.precision is None and prec is None) or r.precision == pytest.approx(prec)
+    acc = metrics.accuracy(df).head()
+    assert acc.correct == sum(y == p for y, p in pairs)
