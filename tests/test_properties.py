@@ -114,3 +114,42 @@ def test_class_rates_match_brute_force(spark, pairs):
         assert (r.precision is None and prec is None) or r.precision == pytest.approx(prec)
     acc = metrics.accuracy(df).head()
     assert acc.correct == sum(y == p for y, p in pairs)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(st.none(), st.sampled_from(["9", "10", "2", "b", "B", " b"])), max_size=40))
+def test_dictionary_matches_counting(spark, values):
+    from collections import Counter
+
+    from fitspark.operators.encode import category_counts
+
+    df = spark.createDataFrame([(v,) for v in values], "c string")
+    got = sorted((r["value"], r["rows"], r["index"]) for r in category_counts(df, ["c"]).collect())
+    counts = Counter(v for v in values if v is not None)
+    order = sorted(counts, key=lambda v: (-counts[v], v))
+    want = sorted((v, counts[v], i) for i, v in enumerate(order))
+    assert got == want
+
+
+trial_rows = st.lists(
+    st.tuples(st.sampled_from(["GB", "US", "OTHER", "EUROPE"]), st.sampled_from([1, 6, 12]), st.integers(0, 9), st.integers(0, 1)),
+    min_size=2,
+    max_size=40,
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=trial_rows)
+def test_tree_rules_partition_any_input(spark, rows):
+    from fitspark.operators import trees
+
+    df = spark.createDataFrame(rows, "country_group string, rebill_period int, chapter_access_count int, label int")
+    inputs = trees.prepare_tree_inputs(df, ["country_group"], ["rebill_period", "chapter_access_count"])
+    model = trees.decision_tree().fit(inputs.data)
+    rules = trees.tree_rules(spark, model, inputs.data, inputs.feature_names, inputs.categories, "tree").collect()
+    assert sum(r.rows for r in rules) == len(rows)
+    scored = trees.classify(model, inputs.data)
+    for r in rules:
+        covered = scored.where(r.rule)
+        assert covered.count() == r.rows
+        assert covered.where(F.col("prediction") != r.prediction).count() == 0
