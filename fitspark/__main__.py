@@ -108,7 +108,7 @@ def run(spark: SparkSession, args) -> dict[str, DataFrame]:
             "accuracy": trials.holdout_accuracy(run_),
             "predictions": trials.holdout_predictions(run_),
             "rules": trials.tree_rule_table(spark, run_.fits),
-            "country_groups": trials.group_dictionary(_read(spark, args, "free_trials")),
+            "country_groups": trials.fitted_dictionary(spark, run_.fits),
         }
     if w == "ingest-csv":
         from fitspark.sources.tables import SCHEMAS

@@ -170,6 +170,21 @@ def tree_rule_table(spark: SparkSession, fits: TreeFits) -> DataFrame:
     )
 
 
+def fitted_dictionary(spark: SparkSession, fits: TreeFits) -> DataFrame:
+    """``(country_index, value, rows)``: the group dictionary the fitted models use.
+
+    ``rows`` counts the fitting rows of each group.
+    """
+    labels = fits.inputs.categories.get(0, [])
+    names = spark.createDataFrame([(float(i), v) for i, v in enumerate(labels)], "country_index double, value string")
+    counts = fits.inputs.data.groupBy(F.col("country_group_index").alias("country_index")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    return names.join(counts, "country_index", "left").select(
+        "country_index", "value", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
+    )
+
+
 @dataclass
 class HoldoutRun:
     fits: TreeFits
