@@ -142,3 +142,17 @@ def test_gender_cleaning_merges_categories(spark, small):
     assert out["raw"].rows == out["cleaned"].rows
     assert out["cleaned"].categories <= out["raw"].categories
     assert 0 <= out["cleaned"].r2 <= 1 and 0 <= out["raw"].r2 <= 1
+
+
+def test_preview_laws(spark, small):
+    views = spark.read.parquet(os.path.join(small, "course_views.parquet"))
+    rows = courses.course_recs_preview(spark, small).collect()
+    assert len(rows) <= 25
+    users = sorted({r.userId for r in rows})
+    rated = sorted(r[0] for r in views.where(F.col("proportionWatched").isNotNull()).select("userId").distinct().collect())
+    assert users == rated[:5]
+    for u in users:
+        history = {tuple(h) for r in rows if r.userId == u for h in [tuple(x) for x in r.history]}
+        mine = views.where(F.col("userId") == u).count()
+        lengths = {len(r.history) for r in rows if r.userId == u}
+        assert lengths == {mine} and len(history) <= mine
