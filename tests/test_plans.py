@@ -156,3 +156,14 @@ def test_preview_laws(spark, small):
         mine = views.where(F.col("userId") == u).count()
         lengths = {len(r.history) for r in rows if r.userId == u}
         assert lengths == {mine} and len(history) <= mine
+
+
+def test_house_split_is_the_same_under_repartitioning(spark, small):
+    from fitspark.operators.split import hash_split
+
+    sales = spark.read.parquet(os.path.join(small, "house_sales.parquet"))
+    a = houses.house_holdout_split(spark, small)
+    b = hash_split(sales.repartition(7).sortWithinPartitions(F.rand(5)), holdout=0.2, seed=42)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    c = hash_split(sales, holdout=0.2, seed=43)
+    assert a.exceptAll(c).count() > 0
