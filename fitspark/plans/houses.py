@@ -203,6 +203,20 @@ def price_slips(sales: DataFrame, ratio: float = 5.0, reg_param: float = 0.1) ->
     )
 
 
+def zipcode_prices(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """``(zipcode, sales, mean_price, median_price)`` per postal code.
+
+    The median is ``percentile_approx`` (a mergeable sketch, so a postal code
+    holding a large share of sales is summarised on every executor before the
+    shuffle); its rank error is at most 1 / ``accuracy`` of the code's sales.
+    """
+    return sales.groupBy("zipcode").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.avg("price").alias("mean_price"),
+        F.percentile_approx("price", 0.5, accuracy).cast("double").alias("median_price"),
+    )
+
+
 def complete_price_rows(sales: DataFrame) -> DataFrame:
     """Sales with price and all five numeric price features present."""
     rows = sales.withColumn("above_ratio", above_ratio())
@@ -328,6 +342,11 @@ def house_price_slips(spark: SparkSession, folder: str) -> DataFrame:
     return price_slips(_sales(spark, folder))
 
 
+def house_zipcode_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, mean and median price per postal code."""
+    return zipcode_prices(_sales(spark, folder))
+
+
 def house_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit of the tuned price model on training and holdout rows."""
     return fit_report(price_model(_sales(spark, folder)))

@@ -167,3 +167,19 @@ def test_house_split_is_the_same_under_repartitioning(spark, small):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     c = hash_split(sales, holdout=0.2, seed=43)
     assert a.exceptAll(c).count() > 0
+
+
+def test_zipcode_prices(spark, small):
+    sales = spark.read.parquet(os.path.join(small, "house_sales.parquet"))
+    out = {r.zipcode: r for r in houses.house_zipcode_prices(spark, small).collect()}
+    prices = {}
+    for r in sales.select("zipcode", "price").collect():
+        prices.setdefault(r.zipcode, []).append(r.price)
+    assert set(out) == set(prices)
+    for z, ps in prices.items():
+        ps.sort()
+        assert out[z].sales == len(ps)
+        assert out[z].mean_price == pytest.approx(sum(ps) / len(ps))
+        # The sketch returns an observed value whose rank is within the error bound of the middle.
+        rank = ps.index(out[z].median_price)
+        assert abs(rank - (len(ps) - 1) / 2) <= 1 + len(ps) / 10000
