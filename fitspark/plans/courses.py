@@ -6,8 +6,8 @@ A rating is ``proportionWatched * factor`` (default 100, applied once); rows
 with a NULL share are not ratings, and every other row is one rating, repeats
 included.
 
-Jobs: rating scale, course popularity, per-user watch history, the user x
-course matrix, ALS factors, an ALS holdout evaluation, top-5 recommendations
+Jobs: rating scale, one rating per (user, course) pair, course popularity,
+per-user watch history, the user x course matrix, ALS factors, an ALS holdout evaluation, top-5 recommendations
 beside each user's history, and a five-user preview.
 """
 

@@ -9,6 +9,7 @@ Jobs:
 * :func:`gym_reps_regression` -- least squares of NoOfReps on Age, Height, Weight
   and Gender indicators over all entrants; fitted values per entrant.
 * :func:`gym_least_squares_terms`, :func:`gym_reps_fit_metrics` -- its terms and fit.
+* :func:`gym_gender_cleaning_effect` -- the same fit with Gender as typed and cleaned.
 * :func:`gym_gender_one_hot` -- the Gender dictionary and indicator vectors.
 * :func:`gym_kmeans_assign`, :func:`gym_kmeans_centers` -- one k-means fit (k = 4).
 * :func:`gym_segment_sweep` -- k-means for k = 2..8 with sizes, SSE and silhouette.

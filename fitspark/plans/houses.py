@@ -6,9 +6,11 @@ treated as text. ``above_ratio = sqft_above / sqft_living`` is a fraction and is
 NULL on a zero or NULL divisor instead of failing.
 
 Jobs: derived columns and training rows, category dictionaries and encodings,
-correlations (NULL as 0, or pairwise-complete), a typed describe, ridge and
-elastic-net fits with their scores, a reproducible holdout split, and the tuned
-price model with its grid scores and holdout predictions.
+correlations (NULL as 0, or pairwise-complete), a typed describe, the latest
+sale per house, price summaries per postal code, ridge and elastic-net fits
+with their scores and a review list of likely price slips, a reproducible
+holdout split, and the tuned price model with its grid scores and holdout
+predictions.
 """
 
 from __future__ import annotations

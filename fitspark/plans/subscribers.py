@@ -7,7 +7,8 @@ dropped) are modelled. Categories (payment method, country, rebill period)
 are exact text; a NULL category gets no indicator.
 
 Jobs: data profiling (NULL and zero counts, dictionaries, target
-correlations), training rows and feature vectors, the tuned penalised linear
+correlations, repeated deliveries), monthly activity and cohort retention,
+training rows and feature vectors, the tuned penalised linear
 forecast and the tuned penalised logistic classifier with their grids, terms
 and scores, and a plain ridge-logistic fit on the numeric features.
 """
