@@ -49,6 +49,7 @@ def _write(outputs: dict[str, DataFrame], folder: str) -> None:
 
 
 def run(spark: SparkSession, args) -> dict[str, DataFrame]:
+    """Run the chosen workflow and return its output tables by name."""
     from fitspark.operators import metrics, models, tuning
     from fitspark.plans import courses, gym, houses, subscribers, trials, tuned
 
@@ -139,6 +140,7 @@ def _tuned_outputs(spark, run_, score_name, tuned, tuning, linear: bool) -> dict
 
 
 def parser() -> argparse.ArgumentParser:
+    """The command-line options."""
     p = argparse.ArgumentParser(prog="fitspark", description=__doc__.splitlines()[0])
     p.add_argument(
         "workflow",
@@ -178,6 +180,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse ``argv``, run the workflow and write its tables."""
     args = parser().parse_args(argv)
     builder = SparkSession.builder.appName(f"fitspark-{args.workflow}")
     if not args.spark_ui:

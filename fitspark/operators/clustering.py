@@ -40,6 +40,7 @@ def kmeans(k: int, seed: int = 42, max_iter: int = 20) -> KMeans:
 
 
 def fit_kmeans(df: DataFrame, k: int, seed: int = 42, features: str = "features") -> KMeansModel:
+    """Fit seeded k-means on an ``array<double>`` features column."""
     return kmeans(k, seed).fit(df.withColumn(VECTOR, array_to_vector(F.col(features))))
 
 

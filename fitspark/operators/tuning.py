@@ -21,6 +21,8 @@ from fitspark.operators.split import split_parts
 
 @dataclass
 class GridResult:
+    """One grid point and its validation score (higher is better)."""
+
     reg_param: float
     elastic_net: float
     score: float | None
@@ -28,6 +30,8 @@ class GridResult:
 
 @dataclass
 class SearchResult:
+    """Every grid point's score, the winner, and the winner refitted on all rows."""
+
     grid: list[GridResult]
     best: GridResult
     model: object

@@ -50,6 +50,8 @@ def complete_entrants(df: DataFrame, columns: Sequence[str] = MODEL_COLUMNS) ->
 
 @dataclass
 class RepsModel:
+    """The fitted repetitions model, its rows and its feature names."""
+
     data: DataFrame  # CompetitorID, label, features
     model: object
     names: list[str]
@@ -118,6 +120,8 @@ def gender_one_hot(entrants: DataFrame) -> DataFrame:
 
 @dataclass
 class ClusterInput:
+    """Entrants' unscaled feature vectors and the name of each coordinate."""
+
     data: DataFrame  # CompetitorID, features
     names: list[str]
 

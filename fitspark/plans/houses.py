@@ -117,6 +117,7 @@ HOUSE_FEATURE_SCREENING_SQL = correlation_sql(
 
 
 def above_ratio() -> F.Column:
+    """``sqft_above / sqft_living`` as a fraction; NULL on a zero or NULL divisor."""
     return safe_ratio("sqft_above", "sqft_living")
 
 

@@ -141,6 +141,8 @@ def sql_function_groups(spark: SparkSession, trials: DataFrame, name: str = "cou
 
 @dataclass
 class TreeFits:
+    """A fitted tree and forest with the inputs they were fitted on."""
+
     inputs: trees.TreeInputs
     tree: object
     forest: object
@@ -158,6 +160,7 @@ def fit_tree_and_forest(rows: DataFrame, seed: int = 42, max_depth: int = 3, num
 
 
 def scored(model, data: DataFrame) -> DataFrame:
+    """Features, label, prediction and probability of label 1 for assembled rows."""
     return trees.classify(model, data).select(*OUTPUT, "prediction", "probability")
 
 
@@ -187,6 +190,8 @@ def fitted_dictionary(spark: SparkSession, fits: TreeFits) -> DataFrame:
 
 @dataclass
 class HoldoutRun:
+    """Models fitted on the training part and the assembled held-out rows."""
+
     fits: TreeFits
     holdout: DataFrame  # assembled holdout rows
 

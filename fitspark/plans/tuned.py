@@ -46,6 +46,8 @@ class FeatureSpec:
 
 @dataclass
 class Features:
+    """A feature spec with the dictionaries learned from training rows."""
+
     spec: FeatureSpec
     dictionaries: dict[str, list[str]]
 
@@ -82,6 +84,8 @@ class Features:
 
 @dataclass
 class TunedRun:
+    """The search, the encodings, and the refit model's scored training and holdout rows."""
+
     search: SearchResult
     features: Features
     train: DataFrame  # scored training rows
