@@ -177,16 +177,16 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
 def _scan(docs: DataFrame, block: list[tuple[str, str]], window: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(block)
 
-    def rows(row: dict) -> list[tuple]:
-        words = WORD.findall(to_bytes(row["text"]).lower())
-        spans, hit = [list(x) for x in row["spans"]], set(row["item_ids"])
+    def rows(doc_id: int, text: str, _: int, spans: list, item_ids: list) -> list[tuple]:
+        words = WORD.findall(to_bytes(text).lower())
+        spans, hit = [list(span) for span in spans], set(item_ids)
         for start, end, items in _passages(shared, window).matches(words):
             if spans and spans[-1][0] <= start <= spans[-1][1]:
                 spans[-1][1] = max(spans[-1][1], end)
             else:
                 spans.append([start, end])
             hit |= items
-        return [(row["doc_id"], row["text"], len(words), _merged(spans), sorted(hit))]
+        return [(doc_id, text, len(words), _merged(spans), sorted(hit))]
 
     return map_rows(docs, rows, docs.schema)
 

@@ -131,7 +131,7 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     """
     marked = map_rows(
         labelled.select("text", F.col("toxic").cast("int")).where("toxic in (0, 1)"),
-        lambda row: [(row["text"], row["toxic"], _signature(fold(row["text"])))],
+        lambda text, toxic: [(text, toxic, _signature(fold(text)))],
         "text string, toxic int, signature long",
     )
     labelled = durable(marked.dropDuplicates(["signature", "toxic"]).drop("signature"))
@@ -147,7 +147,7 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
 
     terms = map_rows(
         labelled,
-        lambda row: [(term, row["toxic"]) for term in _terms(fold(row["text"]))],
+        lambda text, toxic: [(term, toxic) for term in _terms(fold(text))],
         "term string, toxic int",
     )
     weighed = durable(counted(terms))
@@ -168,7 +168,7 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     phrases = counted(
         map_rows(
             labelled,
-            lambda row: [(p, row["toxic"]) for p in set(_phrases(fold(row["text"]), shared))],
+            lambda text, toxic: [(phrase, toxic) for phrase in set(_phrases(fold(text), shared))],
             "term string, toxic int",
         )
     ).where("clean >= 3 and weight < 0")
@@ -179,7 +179,7 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     shared = labelled.sparkSession.sparkContext.broadcast(lexicon)
     densities = map_rows(
         labelled,
-        lambda row: [(density(fold(row["text"]), shared), row["toxic"])],
+        lambda text, toxic: [(density(fold(text), shared), toxic)],
         "density double, toxic int",
     )
     lexicon.pivot = _even_odds([tuple(r) for r in densities.collect()])
@@ -219,9 +219,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
-    def rows(row: dict) -> list[tuple]:
-        found = density(fold(row["text"]), shared)
-        return [(row["doc_id"], found / (found + lexicon.pivot))]
+    def rows(doc_id: int, text: str) -> list[tuple]:
+        found = density(fold(text), shared)
+        return [(doc_id, found / (found + lexicon.pivot))]
 
     return map_rows(
         docs.select(F.col("doc_id").cast("long"), "text"), rows, "doc_id long, score double"
