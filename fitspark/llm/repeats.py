@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fitspark.llm.arrow import map_batches, map_rows, record_batch, to_bytes
+from fitspark.session import durable
 from fitspark.sources.tables import read_table
 
 #: Words in an anchor, the part of a passage that is compared first.
@@ -141,9 +142,11 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         return [anchor.view(np.int64), np.array(doc_ids, np.int64)[text], first - firsts[text]]
 
     anchors = map_batches(docs, seeds, "anchor long, doc_id long, start int")
-    common = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    counts = anchors.groupBy("anchor").agg(F.count("*").alias("n"))
+    # Kept as a table, so that the join starts from two plain shuffles and can split a hot anchor.
+    common = durable(counts.where("n > 1").select("anchor"))
     places = (
-        anchors.join(common.select("anchor"), "anchor")
+        anchors.join(common, "anchor")
         .groupBy(F.col("doc_id").alias("seeded"))
         .agg(F.collect_set("start").alias("starts"))
     )
@@ -205,7 +208,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     taken for the same document. Rows without one lose nothing and are compared
     with nothing. Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select("doc_id", "text")
     named = docs.where("doc_id is not null")
     runs = (
         repeated_windows(named, window)
@@ -225,7 +228,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         return [(doc_id, joined, len(words), len(words) - len(left))]
 
     every = named.join(runs, named["doc_id"] == runs["repeating"], "left")
-    without = docs.where("doc_id is null").withColumn("runs", F.lit(None).cast(runs.schema["runs"].dataType))
+    no_runs = F.lit(None).cast(runs.schema["runs"].dataType)
+    without = docs.where("doc_id is null").withColumn("runs", no_runs)
     return map_rows(
         every.select("doc_id", "text", "runs").union(without),
         kept,
