@@ -14,8 +14,8 @@ from fitspark.sources.tables import read_table
 
 #: Seed of the shingle hash (XXH64).
 HASH_SEED = 42
-#: One bit in each four-bit segment of a fingerprint.
-SEGMENT_ONES = 0x1111111111111111
+#: Bits in a segment of a fingerprint.
+SEGMENT = 3
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -54,7 +54,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id`` and ``fingerprint`` (BIGINT) of every document."""
     return map_rows(
         docs.select(F.col("doc_id").cast("long"), "text"),
-        lambda row: [(row["doc_id"], fingerprint(row["text"], shingle_words))],
+        lambda doc_id, text: [(doc_id, fingerprint(text, shingle_words))],
         "doc_id long, fingerprint long",
     )
 
@@ -65,27 +65,31 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
     ``prints`` has one column, ``fingerprint``, without repeats. Returns ``node``
     and ``root`` for fingerprints with a partner.
 
-    A fingerprint is embedded as the bit counts of its 16 four-bit segments. One
-    flipped bit moves one count by one, so the Manhattan distance of the counts
-    never exceeds the bit distance. Each point enters its own grid cell and the 32
-    next to it: points at distance two or less always meet in a cell, and one
-    that is alone in all its cells has no partner. The others are verified
-    exactly: two fingerprints differ in at most two bits if and only if one flip
-    or none turns both into the same value, so all that share such a value are
-    linked to the smallest. No pairs within a cell or a group are formed.
+    A fingerprint is embedded as the bit counts of its 22 segments. One flipped bit
+    moves one count by one, so the Manhattan distance of the counts never exceeds
+    the bit distance. Each point enters its own grid cell and those next to it:
+    points at distance two or less always meet in a cell, and one that is alone in
+    all its cells has no partner. The others are verified exactly: two
+    fingerprints differ in at most two bits if and only if one flip or none turns
+    both into the same value, so all that share such a value are linked to the
+    smallest. No pairs within a cell or a group are formed.
     """
     f = F.col("fingerprint")
-    ones = F.lit(SEGMENT_ONES)
-    counts = ones
-    for shift in range(4):
-        counts = counts + F.shiftrightunsigned(f, shift).bitwiseAND(ones)
-    steps = [0] + [sign << 4 * k for k in range(16) for sign in (1, -1)]
-    cells = prints.select(f, F.explode(F.array(*[counts + F.lit(s) for s in steps])).alias("cell"))
+    firsts = range(0, 64, SEGMENT)
+    ones = _long(sum(1 << bit for bit in firsts))
+    counts = sum(
+        (F.shiftrightunsigned(f, shift).bitwiseAND(ones) for shift in range(1, SEGMENT)),
+        f.bitwiseAND(ones),
+    )
+    # Counts are kept modulo four in two bits each: there, one more and one less are
+    # the count with its last or both bits flipped.
+    steps = {0} | {(flip << bit) % (1 << 64) for bit in firsts for flip in (1, 3)}
+    near = F.array(*[counts.bitwiseXOR(_long(step)) for step in sorted(steps)])
+    cells = prints.select(f, F.explode(near).alias("cell"))
     crowded = cells.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell")
     close = cells.join(crowded, "cell").select("fingerprint").distinct()
 
-    flips = [0] + [1 << k for k in range(63)] + [-(1 << 63)]
-    values = F.array(*[f.bitwiseXOR(F.lit(x).cast("long")) for x in flips])
+    values = F.array(f, *[f.bitwiseXOR(_long(1 << bit)) for bit in range(64)])
     shared = close.select(f, F.explode(values).alias("value"))
     least = shared.groupBy("value").agg(
         F.min("fingerprint").alias("least"), F.count("*").alias("n")
@@ -98,6 +102,11 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
     return components(edges)
 
 
+def _long(bits: int) -> Column:
+    """64 bits as a signed number."""
+    return F.lit(bits - (1 << 64) if bits >> 63 else bits).cast("long")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of two bits or less.
 
