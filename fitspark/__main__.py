@@ -35,11 +35,7 @@ def _names(text: str | None, default) -> list[str]:
 def _read(spark: SparkSession, args, table: str) -> DataFrame:
     from fitspark.sources.tables import SCHEMAS, read_input
 
-    path = args.input
-    if args.format == "csv" and os.path.isdir(path):
-        path = os.path.join(path, "*.csv")
-    schema = None if args.infer else SCHEMAS[table]
-    return read_input(spark, path, args.format, schema)
+    return read_input(spark, args.input, args.format, None if args.infer else SCHEMAS[table])
 
 
 def _write(outputs: dict[str, DataFrame], folder: str) -> None:
@@ -94,17 +90,22 @@ def run(spark: SparkSession, args) -> dict[str, DataFrame]:
         )
         if w == "engagement":
             run_ = subscribers.engagement_model(
-                views, args.seed, args.holdout, args.validation, grid, _floats(args.elastic_nets), **columns
+                views, args.seed, args.holdout, args.validation, grid, _floats(args.elastic_nets),
+                exclude_cancelled=not args.keep_cancelled, **columns
             )
             return _tuned_outputs(spark, run_, "validation_r2", tuned, tuning, linear=True)
         run_ = subscribers.inactivity_model(
-            views, args.seed, args.holdout, args.validation, grid, _floats(args.elastic_nets), **columns
+            views, args.seed, args.holdout, args.validation, grid, _floats(args.elastic_nets),
+            exclude_cancelled=not args.keep_cancelled, selection=args.selection, **columns
         )
         out = _tuned_outputs(spark, run_, "validation_accuracy", tuned, tuning, linear=False)
         out["report"] = subscribers.classifier_report(run_)
         return out
     if w == "trial-trees":
-        run_ = trials.conversion_holdout(_read(spark, args, "free_trials"), args.seed, args.holdout)
+        run_ = trials.conversion_holdout(
+            _read(spark, args, "free_trials"), args.seed, args.holdout,
+            _names(args.numeric, trials.NUMERIC), args.max_depth, args.trees,
+        )
         return {
             "accuracy": trials.holdout_accuracy(run_),
             "predictions": trials.holdout_predictions(run_),
@@ -173,6 +174,12 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--rank", type=int, default=10)
     p.add_argument("--iterations", type=int, default=10)
     p.add_argument("--als-reg", type=float, default=0.1)
+    p.add_argument("--max-depth", type=int, default=3, help="depth of the trial trees")
+    p.add_argument("--trees", type=int, default=20, help="trees in the trial forest")
+    p.add_argument("--keep-cancelled", action="store_true", help="train on cancelled subscribers too")
+    p.add_argument(
+        "--selection", default="accuracy", choices=["accuracy", "r2"], help="score that picks the inactivity penalty"
+    )
     p.add_argument("--table", default="subscriber_views", help="declared schema used by ingest-csv")
     p.add_argument("--checkpoint", default=None, help="durable progress folder for ingest-csv")
     p.add_argument("--spark-ui", action="store_true", help="start Spark's web UI when creating the session")

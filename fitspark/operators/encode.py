@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,21 +101,22 @@ def sparse_features(
     its sizes from the metadata without reading the data. NULL and unseen values
     are sent to the slot that the encoder drops, which yields an all-zero block.
     """
-    blocks = []
+    spare = {c: len(dictionaries[c]) - (1 if drop_last else 0) for c in categorical}
+    blocks = [c for c in categorical if spare[c] > 0]
     indexed = df
-    for c in categorical:
-        values = dictionaries[c]
-        width = len(values) - 1 if drop_last else len(values)
-        if width <= 0:
-            continue
-        spare = float(len(values) - 1 if drop_last else len(values))
-        size = len(values) if drop_last else len(values) + 1
-        meta = {"ml_attr": {"type": "nominal", "num_vals": size, "name": f"_{c}_idx"}}
-        indexed = indexed.withColumn(
-            f"_{c}_idx",
-            F.coalesce(category_index(c, values), F.lit(spare)).alias(f"_{c}_idx", metadata=meta),
+    if blocks:
+        # The indexer looks values up in a hash map and gives others the index after the last.
+        indexer = StringIndexerModel.from_arrays_of_labels(
+            [dictionaries[c] for c in blocks],
+            inputCols=[f"_{c}_text" for c in blocks],
+            outputCols=[f"_{c}_idx" for c in blocks],
+            handleInvalid="keep",
         )
-        blocks.append(c)
+        indexed = indexer.transform(df.withColumns({f"_{c}_text": F.col(c).cast("string") for c in blocks}))
+    for c in blocks:
+        meta = {"ml_attr": {"type": "nominal", "num_vals": spare[c] + 1, "name": f"_{c}_idx"}}
+        slot = F.least(f"_{c}_idx", F.lit(float(spare[c])))
+        indexed = indexed.withColumn(f"_{c}_idx", slot.alias(f"_{c}_idx", metadata=meta))
     inputs = list(numeric)
     if blocks:
         encoder = OneHotEncoder(
@@ -126,7 +127,7 @@ def sparse_features(
         indexed = encoder.transform(indexed)
         inputs += [f"_{c}_vec" for c in blocks]
     assembled = VectorAssembler(inputCols=inputs, outputCol=output, handleInvalid="error").transform(indexed)
-    drop = [f"_{c}_idx" for c in blocks] + [f"_{c}_vec" for c in blocks]
+    drop = [f"_{c}_{x}" for c in blocks for x in ("text", "idx", "vec")]
     return assembled.drop(*drop)
 
 

@@ -5,8 +5,9 @@ MLlib's ALS treats its input: each user's factors solve
 ``(sum y_i y_i^T + reg * n_u * I) x_u = sum r_ui y_i`` over the user's rows.
 
 Scale notes: ALS shuffles rating blocks twice per iteration; a hot item (one
-course can hold a tenth of all rows) lands in one item block, so the number of
-blocks should grow with the data (``num_blocks``). Top-k lists come from
+course can hold a tenth of all rows) lands in one item block. Raise ``user_blocks``
+as users grow; every task keeps one buffer per pair of blocks, so both numbers
+are set by the caller and never follow the input's partitions. Top-k lists come from
 ``recommendForAllUsers``, a blocked score-and-select that never materialises
 all user-item pairs. Watch histories are one aggregation per user, bounded by
 the size of the course catalogue.
@@ -28,17 +29,15 @@ def als(
     reg_param: float = 0.1,
     seed: int = 42,
     cold_start: str = "nan",
-    num_blocks: int | None = None,
+    user_blocks: int = 10,
+    item_blocks: int = 10,
 ) -> ALS:
     """An explicit-feedback ALS estimator; unknown users or items score NaN by default."""
-    est = ALS(
+    return ALS(
         userCol=user, itemCol=item, ratingCol=rating, rank=rank, maxIter=max_iter,
         regParam=reg_param, seed=seed, implicitPrefs=False, nonnegative=False,
-        coldStartStrategy=cold_start,
+        coldStartStrategy=cold_start, numUserBlocks=user_blocks, numItemBlocks=item_blocks,
     )
-    if num_blocks:
-        est = est.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
-    return est
 
 
 def factor_table(model: ALSModel, user_side: str = "user", item_side: str = "course") -> DataFrame:

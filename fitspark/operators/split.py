@@ -8,56 +8,54 @@ the key. Identical rows (double loads) are numbered 0..m-1, so a heavily
 repeated row is spread over both sides like any other rows instead of landing
 on one side as a block.
 
-Numbering the copies is skew-safe: rows are grouped by (content hash, input
-partition), so one hot row repeated a billion times is numbered in as many
-tasks as there are input partitions holding it. Per-partition copy counts are
-then turned into offsets with a window over (content hash), whose size is
-bounded by the number of input partitions.
+Copies are counted per distinct row, which partial aggregation does before the
+shuffle, and the counts are expanded again, so a row repeated a billion times
+costs one row in the shuffle. Rows with a key of their own need none of this:
+:func:`add_content_key` hashes the key while the rows are scanned.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROW_KEY = "_row_key"
 
 _UNIT = float(1 << 53)
+_CHUNK = 10_000
 
 
-def add_row_key(df: DataFrame, columns: list[str] | None = None, name: str = ROW_KEY) -> DataFrame:
-    """Add ``name``: a 64-bit key unique per row, fixed by row content and copy number.
+def add_content_key(df: DataFrame, columns: list[str] | None = None, name: str = ROW_KEY) -> DataFrame:
+    """Add ``name``: a 64-bit hash of ``columns``, by default of all; equal rows share it.
 
-    ``columns`` defaults to every column. When the given columns already form a
-    unique key, no copies exist and every row gets copy number 0.
+    A split by this key needs no shuffle and keeps copies of a row on one side.
     """
-    cols = columns or df.columns
-    content = F.xxhash64(*[F.col(c) for c in cols])
-    base = df.withColumn("_h", content).withColumn("_p", F.spark_partition_id())
-    # Copy number within (content, input partition): the one full-row shuffle.
-    numbered = base.withColumn(
-        "_j", F.row_number().over(Window.partitionBy("_h", "_p").orderBy("_h")) - 1
+    return df.withColumn(name, F.xxhash64(*[F.col(c) for c in columns or df.columns]))
+
+
+def add_row_key(df: DataFrame, name: str = ROW_KEY) -> DataFrame:
+    """Add ``name``: a 64-bit key unique per row, fixed by row content and copy number."""
+    cols = df.columns
+    # Grouping and hashing take -0.0 for 0.0, so the sign is a group column too and
+    # the first row of each group gives the values.
+    signs = [
+        F.when(F.col(c).cast("string") == "-0.0", "-").alias(f"_sign_{c}")
+        for c, kind in df.dtypes
+        if kind in ("double", "float")
+    ]
+    counted = df.groupBy(*cols, *signs).agg(
+        F.first(F.struct(*cols)).alias("_row"), F.count(F.lit(1)).alias("_copies")
     )
-    # Copies in earlier input partitions: partial counts, then a running sum per
-    # content over at most as many rows as there are input partitions.
-    offsets = (
-        base.groupBy("_h", "_p")
-        .agg(F.count(F.lit(1)).alias("_m"))
-        .withColumn(
-            "_o",
-            F.coalesce(
-                F.sum("_m").over(
-                    Window.partitionBy("_h").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .select("_h", "_p", "_o")
+    content = F.xxhash64(*cols, *[f"_sign_{c}" for c, k in df.dtypes if k in ("double", "float")])
+    # Two steps, so that no array of copy numbers grows beyond the chunk.
+    chunk = F.explode(F.expr(f"sequence(0, (_copies - 1) div {_CHUNK})"))
+    number = F.explode(
+        F.expr(f"sequence(_chunk * {_CHUNK}, least(_copies, (_chunk + 1) * {_CHUNK}) - 1)")
     )
     return (
-        numbered.join(offsets, ["_h", "_p"])
-        .withColumn(name, F.xxhash64("_h", F.col("_o") + F.col("_j")))
-        .drop("_h", "_p", "_j", "_o")
+        counted.select("_row", "_copies", content.alias("_content"), chunk.alias("_chunk"))
+        .select("_row", "_content", number.alias("_copy"))
+        .select("_row.*", F.xxhash64("_content", "_copy").alias(name))
     )
 
 
@@ -93,9 +91,13 @@ def hash_split(
 
     About ``holdout`` of the rows are held out; the same seed and input give the
     same assignment however the input is partitioned or ordered, and another
-    seed gives another assignment.
+    seed gives another assignment. ``columns`` may name a key: rows equal in it stay
+    on one side, and nothing is shuffled. Otherwise copies of a row are spread.
     """
-    keyed = df if ROW_KEY in df.columns else add_row_key(df, columns)
+    if ROW_KEY in df.columns:
+        keyed = df
+    else:
+        keyed = add_content_key(df, columns) if columns else add_row_key(df)
     out = keyed.withColumn(name, split_label(ROW_KEY, holdout, seed))
     return out if keep_key else out.drop(ROW_KEY)
 

@@ -2,8 +2,8 @@
 
 This is ``TrainValidationSplit`` with a reproducible split: the validation part
 is chosen by the hash of each row's key (see :mod:`fitspark.operators.split`),
-so it does not change with partitioning. Both parts are persisted once and grid
-points are fitted concurrently, ``parallelism`` jobs at a time.
+so it does not change with partitioning. Callers persist the training rows; grid
+points read both parts from there, ``parallelism`` fits at a time.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from fitspark.operators.split import split_parts
@@ -58,18 +57,13 @@ def grid_search(
     higher is better (R2, accuracy). Ties go to the first grid point.
     """
     fit_part, valid_part = split_parts(train, validation, seed, salt="validation")
-    fit_part = fit_part.persist(StorageLevel.MEMORY_AND_DISK)
-    valid_part = valid_part.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        def run(point: tuple[float, float]) -> GridResult:
-            model = fit_fn(make_estimator(*point), fit_part)
-            return GridResult(point[0], point[1], score_fn(model, valid_part))
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(run, grid))
-    finally:
-        fit_part.unpersist()
-        valid_part.unpersist()
+
+    def run(point: tuple[float, float]) -> GridResult:
+        model = fit_fn(make_estimator(*point), fit_part)
+        return GridResult(point[0], point[1], score_fn(model, valid_part))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(run, grid))
     best = results[0]
     for r in results[1:]:
         if r.score is not None and (best.score is None or r.score > best.score):

@@ -112,16 +112,7 @@ def user_course_matrix(views: DataFrame) -> DataFrame:
 
 
 def fit_als(rating_rows: DataFrame, seed: int = 42, **params):
-    """Fit ALS with as many user and item blocks as the input has partitions (at least 10).
-
-    More blocks spread the per-iteration normal equations over more tasks as
-    the ratings grow.
-    """
-    if "num_blocks" not in params:
-        try:
-            params["num_blocks"] = max(10, rating_rows.rdd.getNumPartitions())
-        except Exception:  # sessions without RDD access keep MLlib's default blocks
-            params["num_blocks"] = None
+    """Fit ALS on rating rows; ``params`` go to :func:`fitspark.operators.recommend.als`."""
     return recommend.als(seed=seed, **params).fit(rating_rows)
 
 
@@ -158,6 +149,7 @@ def recommendations(
     rank: int = 10,
     max_iter: int = 10,
     reg_param: float = 0.1,
+    user_blocks: int = 10,
 ) -> DataFrame:
     """``(user, rank, item, score, watched)`` for every user with a rating.
 
@@ -165,13 +157,26 @@ def recommendations(
     items are listed whether watched or not, beside the user's distinct items.
     """
     rated = ratings(views, factor, keep_nulls=False, user=user, item=item, share=share)
-    model = fit_als(rated, seed, user=user, item=item, rank=rank, max_iter=max_iter, reg_param=reg_param)
+    return _recommended(
+        rated, seed, k, user=user, item=item, rank=rank, max_iter=max_iter, reg_param=reg_param,
+        user_blocks=user_blocks,
+    )
+
+
+def _recommended(rated: DataFrame, seed: int, k: int, user: str = "userId", item: str = "courseId", **params) -> DataFrame:
+    model = fit_als(rated, seed, user=user, item=item, **params)
     recs = recommend.top_k(model, k, user=user, item=item)
     return recs.join(recommend.watched_items(rated, user, item), user).select(
         user, "rank", item, "score", "watched"
     )
 
 
+def pair_recommendations(views: DataFrame, seed: int = 42, k: int = TOP_K, user_blocks: int = 10) -> DataFrame:
+    """As :func:`recommendations`, but each (user, course) pair is one rating, the mean of its rows."""
+    rated = pair_ratings(views).where("rating IS NOT NULL").select("userId", "courseId", "rating")
+    return _recommended(rated, seed, k, user_blocks=user_blocks)
+
+
 def recommendations_preview(views: DataFrame, seed: int = 42, users: int = 5, k: int = TOP_K) -> DataFrame:
     """Top-``k`` lists of the ``users`` smallest user ids, beside each one's raw rows.
 
@@ -239,6 +244,11 @@ def course_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return recommendations(_views(spark, folder))
 
 
+def course_recommendations_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Five courses per user from one rating per user and course."""
+    return pair_recommendations(_views(spark, folder))
+
+
 def course_recs_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Top-five lists of five users beside their raw rows."""
     return recommendations_preview(_views(spark, folder))

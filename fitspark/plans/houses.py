@@ -196,13 +196,14 @@ def price_slips(sales: DataFrame, ratio: float = 5.0, reg_param: float = 0.1) ->
     The ridge model on the five numeric features is fitted on all complete
     sales (one pass for the normal equations) and scored in the same plan as
     the filter; only flagged sales are returned, with the estimate and the
-    ratio, for review before refitting.
+    ratio, for review before refitting. An estimate of zero or less fits no price:
+    such sales are returned too, with a NULL ratio.
     """
     rows, model = fit_numeric_price_model(sales, reg_param, 0.0)
     scored = models.score_linear(model, rows)
-    return scored.where((F.col("prediction") > 0) & (F.col("label") >= F.lit(float(ratio)) * F.col("prediction"))).select(
+    return scored.where(F.col("label") >= F.lit(float(ratio)) * F.col("prediction")).select(
         "id", "date", F.col("label").alias("price"), "prediction",
-        (F.col("label") / F.col("prediction")).alias("ratio"),
+        F.when(F.col("prediction") > 0, F.col("label") / F.col("prediction")).alias("ratio"),
     )
 
 

@@ -34,6 +34,8 @@ NUMERIC = ("rebill_period_in_months", "firstSub", "age", "all_time_views", "last
 CATEGORIES = ("payment_method_type", "country", "rebill_period_in_months")
 NUMERIC_FEATURES = ("firstSub", "age", "all_time_views", "last_month_views")
 
+# Rows equal in these columns are copies of one snapshot.
+SNAPSHOT_KEY = ("subscriber_id", "observation_date")
 REG_PARAMS = (0.01, 0.1, 0.3, 0.5, 0.7, 1.0)
 ELASTIC_NETS = (0.0, 0.5, 1.0)
 
@@ -220,7 +222,7 @@ def engagement_model(
     rows = active_rows(views, exclude_cancelled).withColumn("label", F.col("label").cast("double"))
     return run_tuned(
         rows, FeatureSpec(list(numeric), list(categorical)), "linear", reg_params, elastic_nets, holdout, validation, seed, parallelism,
-        key_columns=views.columns,
+        key_columns=SNAPSHOT_KEY,
     )
 
 
@@ -246,7 +248,7 @@ def inactivity_model(
     rows = active_rows(views, exclude_cancelled).withColumn("label", F.col("inactive").cast("double"))
     return run_tuned(
         rows, FeatureSpec(list(numeric), list(categorical)), "logistic", reg_params, elastic_nets, holdout, validation, seed, parallelism,
-        key_columns=views.columns, selection=selection,
+        key_columns=SNAPSHOT_KEY, selection=selection,
     )
 
 

@@ -12,6 +12,7 @@ and the tree-versus-forest comparison on one holdout.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -148,9 +149,11 @@ class TreeFits:
     forest: object
 
 
-def fit_tree_and_forest(rows: DataFrame, seed: int = 42, max_depth: int = 3, num_trees: int = 20) -> TreeFits:
+def fit_tree_and_forest(
+    rows: DataFrame, seed: int = 42, max_depth: int = 3, num_trees: int = 20, numeric: Sequence[str] = NUMERIC
+) -> TreeFits:
     """A Gini tree and a forest on training rows; country_group is an unordered category."""
-    inputs = trees.prepare_tree_inputs(rows, ["country_group"], list(NUMERIC))
+    inputs = trees.prepare_tree_inputs(rows, ["country_group"], list(numeric))
     data = inputs.data.persist()
     bins = inputs.bins()
     tree = trees.decision_tree(max_depth=max_depth, max_bins=bins, seed=seed).fit(data)
@@ -196,11 +199,21 @@ class HoldoutRun:
     holdout: DataFrame  # assembled holdout rows
 
 
-def conversion_holdout(trials: DataFrame, seed: int = 42, holdout: float = 0.2) -> HoldoutRun:
-    """Tree and forest fitted on about 80% of trials and applied to the held-out rest."""
+def conversion_holdout(
+    trials: DataFrame,
+    seed: int = 42,
+    holdout: float = 0.2,
+    numeric: Sequence[str] = NUMERIC,
+    max_depth: int = 3,
+    num_trees: int = 20,
+) -> HoldoutRun:
+    """Tree and forest fitted on about 80% of trials and applied to the held-out rest.
+
+    ``numeric`` names the features beside the country group.
+    """
     keyed = durable(add_row_key(training_rows(trials)))
     train, hold = split_parts(keyed, holdout, seed)
-    fits = fit_tree_and_forest(train.drop("_row_key"), seed)
+    fits = fit_tree_and_forest(train.drop("_row_key"), seed, max_depth, num_trees, numeric)
     return HoldoutRun(fits, fits.inputs.transform(hold.drop("_row_key")))
 
 

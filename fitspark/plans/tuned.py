@@ -1,6 +1,6 @@
 """The tuned-model workflow shared by the price, engagement and inactivity jobs.
 
-1. Give every row a reproducible key and hold out a seeded share of rows.
+1. Hash every row's key while it is scanned and hold out a seeded share of keys.
 2. Learn category dictionaries from the training rows only, so the holdout
    never influences encoding; a holdout value unseen in training gets no
    indicator.
@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from fitspark.operators import metrics, models
 from fitspark.operators.encode import assemble, fit_dictionaries, indicator_names, indicators, sparse_features
-from fitspark.operators.split import ROW_KEY, add_row_key, split_parts
+from fitspark.operators.split import ROW_KEY, add_content_key, split_parts
 from fitspark.operators.tuning import SearchResult, grid_search, penalty_grid
-from fitspark.session import durable
 
 
 @dataclass
@@ -90,12 +89,6 @@ class TunedRun:
     features: Features
     train: DataFrame  # scored training rows
     holdout: DataFrame  # scored holdout rows
-    cached: tuple[DataFrame, ...] = ()
-
-    def release(self) -> None:
-        """Unpersist the keyed rows and training features once the outputs are written."""
-        for df in self.cached:
-            df.unpersist()
 
     @property
     def model(self):
@@ -151,16 +144,19 @@ def run_tuned(
     ``rows`` carries ``label`` and the spec's columns plus any pass-through
     columns. Scored frames keep every input column and add ``prediction``
     (and ``margin``, ``probability`` for logistic models). Models read the
-    features as sparse vectors; the fitting part is persisted once for all
-    grid points.
+    features as sparse vectors; only key, label and vector of the training rows are
+    persisted, once for all fits, and released at the end.
+
+    Rows equal in ``key_columns`` (by default in all columns) are copies and stay
+    on one side of both splits.
     """
-    keyed = durable(add_row_key(rows, list(key_columns) if key_columns else None))
+    keyed = add_content_key(rows, list(key_columns) if key_columns else None)
     train, hold = split_parts(keyed, holdout, seed, salt="holdout")
     features = spec.fit(train)
     if spec.handle_invalid == "error":
         features.check_seen(hold)
-    train_f = features.vectors(train).persist(StorageLevel.MEMORY_AND_DISK)
-    hold_f = features.vectors(hold)
+    train_f, hold_f = features.vectors(train), features.vectors(hold)
+    inputs = train_f.select(ROW_KEY, "label", models.VECTOR).persist(StorageLevel.MEMORY_AND_DISK)
 
     if kind == "linear":
         def make(r: float, a: float):
@@ -177,22 +173,24 @@ def run_tuned(
     else:
         raise ValueError("kind must be 'linear' or 'logistic'")
 
-    search = grid_search(
-        train_f,
-        make,
-        lambda est, df: est.fit(df),
-        score_fn,
-        penalty_grid(reg_params, elastic_nets),
-        validation,
-        seed,
-        parallelism,
-    )
+    try:
+        search = grid_search(
+            inputs,
+            make,
+            lambda est, df: est.fit(df),
+            score_fn,
+            penalty_grid(reg_params, elastic_nets),
+            validation,
+            seed,
+            parallelism,
+        )
+    finally:
+        inputs.unpersist()
     return TunedRun(
         search,
         features,
         scorer(search.model, train_f).drop(ROW_KEY, models.VECTOR),
         scorer(search.model, hold_f).drop(ROW_KEY, models.VECTOR),
-        (keyed, train_f),
     )
 
 

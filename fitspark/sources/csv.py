@@ -5,7 +5,9 @@
 * :func:`read_csv_checked`  -- declared schema; malformed lines go to a quarantine.
 * :func:`write_csv`         -- write a DataFrame as header-first CSV files.
 
-Every file keeps its own header line, which the reader skips. An empty field reads
+Every file keeps its own header line. With a declared schema it must name the
+schema's columns in their order; a file that doesn't fails the read instead of
+filling the wrong columns. An empty field reads
 as NULL and text is kept exactly as written (case, leading and trailing spaces).
 """
 
@@ -24,6 +26,7 @@ def _reader(spark: SparkSession):
     # Reading never trims text; an empty field is NULL.
     return (
         spark.read.option("header", True)
+        .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
@@ -64,9 +67,9 @@ def read_csv_checked(
     non-empty field parses as its declared type. Returns ``(valid, quarantine)``:
     ``valid`` has the declared columns; ``quarantine`` has ``file`` and ``line``
     (the raw text) of every malformed line. When ``quarantine_path`` is given the
-    quarantine is also written there as Parquet (overwriting it).
+    quarantine is also written there as Parquet; the folder must not exist yet.
 
-    The parsed rows are persisted once so that both outputs come from one scan.
+    Nothing is cached: each output reads the input when it is used.
     """
     st = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     with_corrupt = StructType(list(st.fields)).add(CORRUPT_COLUMN, "string")
@@ -77,8 +80,10 @@ def read_csv_checked(
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .csv(path)
         .select("*", F.col("_metadata.file_path").alias("_file"))
-        .persist()
     )
+    # The reader only checks columns that are used. A hash of all, which is never
+    # below the smallest integer, keeps them in use whatever is selected later.
+    parsed = parsed.where(F.hash(*st.fieldNames()) >= F.lit(-(1 << 31)))
     valid = parsed.where(F.col(CORRUPT_COLUMN).isNull()).select(*st.fieldNames())
     quarantine = parsed.where(F.col(CORRUPT_COLUMN).isNotNull()).select(
         F.col("_file").alias("file"), F.col(CORRUPT_COLUMN).alias("line")

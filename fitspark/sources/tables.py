@@ -61,14 +61,17 @@ def read_input(
     """Read a job input given as a Parquet path or a CSV path or glob with a header line.
 
     For CSV, a declared ``schema`` avoids the extra inference pass; without one
-    the types are inferred from the data.
+    the types are inferred from the data. A CSV path whose last part has no dot
+    is a folder and stands for its ``*.csv`` files, in any store. A malformed line or a header that differs from the schema fails the read.
     """
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+        reader = spark.read.option("header", True).option("mode", "FAILFAST")
+        if "." not in os.path.basename(path.rstrip("/")):
+            path = os.path.join(path, "*.csv")
         if schema:
-            reader = reader.schema(schema)
+            reader = reader.option("enforceSchema", False).schema(schema)
         else:
             reader = reader.option("inferSchema", True)
         return reader.csv(path)

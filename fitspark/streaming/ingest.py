@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+#: Files older than the newest one by more than this would be skipped: a century.
+MAX_FILE_AGE = "36500d"
+
 
 def csv_stream(
     spark: SparkSession,
@@ -25,12 +28,16 @@ def csv_stream(
 ) -> DataFrame:
     """A streaming DataFrame over every ``*.csv`` file that lands in ``source``.
 
-    Each file starts with a header line, which is skipped; an empty field is
-    NULL and text is kept exactly as written.
+    Each file starts with a header line that must name the schema's columns in their
+    order, or the query fails; an empty field is NULL and text is kept exactly as
+    written. Files count whatever their modification time, so a backfill of old
+    files is ingested too.
     """
     reader = (
         spark.readStream.schema(schema)
         .option("header", True)
+        .option("enforceSchema", False)
+        .option("maxFileAge", MAX_FILE_AGE)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("pathGlobFilter", "*.csv")

@@ -26,3 +26,14 @@ def test_price_workflow_takes_columns_and_grid(spark, small):
     names = {r.term for r in spark.read.parquet(os.path.join(out, "terms")).collect()}
     assert {"intercept", "bedrooms", "sqft_living"} <= names
     assert all(n.startswith("grade=") for n in names - {"intercept", "bedrooms", "sqft_living"})
+
+
+def test_trial_workflow_takes_columns_and_tree_settings(spark, small):
+    out = os.path.join(tempfile.mkdtemp(prefix="fitspark-cli-"), "trials")
+    main([
+        "trial-trees", "--input", os.path.join(small, "free_trials.parquet"), "--output", out,
+        "--numeric", "seconds_watched", "--max-depth", "1", "--trees", "2",
+    ])
+    rules = spark.read.parquet(os.path.join(out, "rules"))
+    assert rules.where("model = 'tree'").count() <= 2
+    assert rules.where("rule like '%chapter_access_count%'").count() == 0

@@ -183,3 +183,27 @@ def test_zipcode_prices(spark, small):
         # The sketch returns an observed value whose rank is within the error bound of the middle.
         rank = ps.index(out[z].median_price)
         assert abs(rank - (len(ps) - 1) / 2) <= 1 + len(ps) / 10000
+
+
+def test_copies_of_a_snapshot_stay_on_one_side(spark, small):
+    views = spark.read.parquet(os.path.join(small, "subscriber_views.parquet"))
+    run = subscribers.engagement_model(views.union(views), reg_params=[0.1], elastic_nets=[0.0])
+    key = ["subscriber_id", "observation_date"]
+    assert run.holdout.count() > 0
+    assert run.holdout.join(run.train, key, "left_semi").count() == 0
+
+
+def test_als_blocks_do_not_follow_partitions(spark, small):
+    views = spark.read.parquet(os.path.join(small, "course_views.parquet")).repartition(300)
+    model = courses.fit_als(courses.ratings(views, keep_nulls=False), max_iter=1)
+    assert model.userFactors.rdd.getNumPartitions() <= 10
+
+
+def test_pairs_count_once_in_recommendations(spark, small):
+    views = spark.read.parquet(os.path.join(small, "course_views.parquet"))
+    once = courses.pair_ratings(views).where("rating is not null")
+    twice = courses.pair_ratings(views.union(views)).where("rating is not null")
+    assert once.count() == twice.count() == once.select("userId", "courseId").distinct().count()
+    recs = courses.course_recommendations_pairs(spark, small)
+    assert recs.groupBy("userId").agg(F.max("rank").alias("n")).where("n > 5").count() == 0
+    assert recs.select("userId").distinct().count() == once.select("userId").distinct().count()

@@ -3,7 +3,10 @@
 import os
 import tempfile
 
+import pytest
+
 from fitspark.sources.csv import read_csv_checked, read_csv_folder, read_csv_inferred
+from fitspark.sources.tables import read_input
 from fitspark.streaming import ingest_available, read_ingested
 
 SCHEMA = "id BIGINT, name STRING, score DOUBLE"
@@ -86,3 +89,41 @@ def test_stream_ingest_stopped_midway_resumes_without_loss(spark):
     ingest_available(spark, os.path.join(landing, "*"), SCHEMA, table, checkpoint)
     rows = sorted(tuple(r) for r in read_ingested(spark, table, SCHEMA).collect())
     assert rows == sorted((i, f"n{i}", float(i)) for i in range(4) for _ in range(2))
+
+
+def test_old_files_are_ingested_too(spark):
+    base = _folder()
+    landing = os.path.join(base, "landing")
+    os.makedirs(landing)
+    table, checkpoint = os.path.join(base, "table"), os.path.join(base, "cp")
+    month = 30 * 24 * 3600
+    for number, age in ((1, 0), (2, 0), (3, month)):
+        path = os.path.join(landing, f"{number}.csv")
+        _write(path, f"id,name,score\n{number},x,1\n")
+        os.utime(path, (os.path.getmtime(path) - age,) * 2)
+        ingest_available(spark, landing, SCHEMA, table, checkpoint)
+    assert sorted(r.id for r in read_ingested(spark, table, SCHEMA).collect()) == [1, 2, 3]
+
+
+def test_reordered_columns_are_refused(spark):
+    folder = _folder()
+    _write(os.path.join(folder, "a.csv"), "id,name,score\n1,2,3\n")
+    _write(os.path.join(folder, "b.csv"), "score,name,id\n1,2,3\n")
+    readers = (
+        lambda: read_csv_folder(spark, folder, SCHEMA),
+        lambda: read_csv_checked(spark, folder, SCHEMA)[0],
+        lambda: read_input(spark, folder, "csv", SCHEMA),
+    )
+    for reader in readers:
+        with pytest.raises(Exception, match="CSV header"):
+            reader().collect()
+    with pytest.raises(Exception, match="reading file .*b.csv"):
+        ingest_available(spark, folder, SCHEMA, folder + "_table", folder + "_cp")
+
+
+def test_malformed_numbers_fail_an_unchecked_load(spark):
+    folder = _folder()
+    # A malformed count made up for the test.
+    _write(os.path.join(folder, "a.csv"), "id,name,score\n1,a,x9\n")
+    with pytest.raises(Exception, match="[Mm]alformed"):
+        read_input(spark, folder, "csv", SCHEMA).collect()

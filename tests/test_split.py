@@ -49,3 +49,20 @@ def test_another_seed_changes_the_assignment(spark):
 def test_row_keys_are_unique(spark):
     keyed = add_row_key(_rows(spark))
     assert keyed.select("_row_key").distinct().count() == keyed.count()
+
+
+def test_split_by_a_key_keeps_every_row(spark, medium):
+    sales = spark.read.parquet(f"{medium}/house_sales.parquet").dropDuplicates(["id", "date"])
+    out = hash_split(sales, columns=["id", "date"])
+    assert len(out.collect()) == len(sales.collect())
+    copies = hash_split(sales.union(sales), columns=["id", "date"])
+    sides = copies.groupBy("id", "date").agg(F.count_distinct("split").alias("n"))
+    assert sides.where("n > 1").count() == 0
+
+
+def test_row_keys_keep_odd_numbers_and_every_copy(spark):
+    rows = [(0.0, None), (-0.0, None), (float("nan"), 1), (None, 1)] * 3 + [(1.5, 2)] * 25_000
+    keyed = add_row_key(spark.createDataFrame(rows, "x double, n int"))
+    texts = {r[0]: r[1] for r in keyed.groupBy(F.col("x").cast("string")).count().collect()}
+    assert texts == {"0.0": 3, "-0.0": 3, "NaN": 3, None: 3, "1.5": 25_000}
+    assert keyed.select("_row_key").distinct().count() == len(rows)
