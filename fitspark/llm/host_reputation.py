@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitspark.session import durable
 from fitspark.sources.tables import read_table
 
 
@@ -77,28 +78,29 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame, spread: float = 1.64)
     counts = outcomes.groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
     found = hosts.join(counts, "host", "left").fillna(0, ["n", "bad"])
     found = found.withColumns(_levels(F.col("host")))
-    total = found.agg(
-        ((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("mean"),
-    )
-    found = found.crossJoin(F.broadcast(total))  # one row
+    found = durable(found)
+    total = found.agg((F.sum("bad") + 1) / (F.sum("n") + 2)).first()[0]
+    found = found.withColumn("mean", F.lit(0.5 if total is None else total))
     for level in ("suffix", "domain", "host"):
-        groups = found.groupBy(level).agg(
-            F.sum("n").alias("level_n"),
-            F.sum("bad").alias("level_bad"),
-            F.first("mean").alias("prior"),
+        groups = durable(
+            found.groupBy(level).agg(
+                F.sum("n").alias("level_n"),
+                F.sum("bad").alias("level_bad"),
+                F.first("mean").alias("prior"),
+            )
         )
         n, bad, prior = F.col("level_n"), F.col("level_bad"), F.col("prior")
         # Squared distances from the prior mean exceed those of plain binomial counts
         # by the factor 1 + (n - 1) / (strength + 1).
         noise = prior * (1 - prior)
-        excess = F.sum(F.when(n > 1, (bad - n * prior) ** 2 / n - noise))
-        room = F.sum(F.when(n > 1, (n - 1) * noise))
-        within = F.least(F.greatest(F.coalesce(excess / room, F.lit(0.0)), F.lit(0.01)), F.lit(0.9))
-        strength = groups.agg((1 / within - 1).alias("strength"))
-        posterior = groups.crossJoin(F.broadcast(strength)).select(  # one row
+        excess, room = groups.where("level_n > 1").agg(
+            F.sum((bad - n * prior) ** 2 / n - noise), F.sum((n - 1) * noise)
+        ).first()
+        strength = 1 / min(max(excess / room if room else 0.0, 0.01), 0.9) - 1
+        posterior = groups.select(
             level,
-            ((bad + F.col("strength") * prior) / (n + F.col("strength"))).alias("mean"),
-            (n + F.col("strength")).alias("weight"),
+            ((bad + strength * prior) / (n + strength)).alias("mean"),
+            (n + strength).alias("weight"),
         )
         found = found.drop("mean", "weight").join(posterior, level)
     deviation = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))
