@@ -120,7 +120,8 @@ def judge_urls(
     """
     ruled = with_rule(with_host(pages.select("page_id", "url")), rules)
     reputation = host_reputation(outcomes, ruled.select("host").distinct())
-    bad = reputation.where(F.col("bound") > limit).select("host", F.lit(True).alias("bad"))
+    # Kept as a table, so that the join starts from two plain shuffles and can split a hot host.
+    bad = durable(reputation.where(F.col("bound") > limit).select("host", F.lit(True).alias("bad")))
     verdict = F.coalesce("ruled", F.when(F.col("bad"), "block").otherwise("allow"))
     return ruled.join(bad, "host", "left").select(
         "page_id", "host", "path", "rule", verdict.alias("verdict")
@@ -128,7 +129,7 @@ def judge_urls(
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict for every page, with the pages that rules decide as labelled outcomes."""
+    """Verdict for every page; a page counts as bad for its host where a rule blocks it."""
     pages = read_table(spark, folder, "pages")
-    ruled = with_rule(with_host(pages.select("url"))).where("ruled is not null")
-    return judge_urls(pages, ruled.select("host", (F.col("ruled") == "block").cast("int").alias("bad")))
+    bad = F.coalesce(F.col("ruled") == "block", F.lit(False)).cast("int").alias("bad")
+    return judge_urls(pages, with_rule(with_host(pages.select("url"))).select("host", bad))
