@@ -64,17 +64,20 @@ def read_csv_checked(
     """Read CSV with a declared schema and set malformed lines aside.
 
     A line is valid when it has exactly the schema's number of fields and every
-    non-empty field parses as its declared type. Returns ``(valid, quarantine)``:
+    non-empty field parses as its declared type. A file whose header doesn't name
+    the schema's columns in their order has no valid lines. Returns ``(valid, quarantine)``:
     ``valid`` has the declared columns; ``quarantine`` has ``file`` and ``line``
     (the raw text) of every malformed line. When ``quarantine_path`` is given the
     quarantine is also written there as Parquet; the folder must not exist yet.
 
-    Nothing is cached: each output reads the input when it is used.
+    Nothing is cached: each output reads the input when it is used, after a pass
+    that finds the files with the right header.
     """
     st = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     with_corrupt = StructType(list(st.fields)).add(CORRUPT_COLUMN, "string")
     parsed = (
         _reader(spark)
+        .option("enforceSchema", True)
         .schema(with_corrupt)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
@@ -84,10 +87,20 @@ def read_csv_checked(
     # The reader only checks columns that are used. A hash of all, which is never
     # below the smallest integer, keeps them in use whatever is selected later.
     parsed = parsed.where(F.hash(*st.fieldNames()) >= F.lit(-(1 << 31)))
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("value").alias("line")
+    )
+    named = F.split(F.translate("line", '"\r\ufeff', ""), ",")
+    fitting = lines.where(named == F.lit(st.fieldNames())).select("_file").distinct()
+    others = lines.join(fitting, "_file", "left_anti").where(
+        F.size(F.array_except(named, F.lit(st.fieldNames()))) > 0
+    )
+    parsed = parsed.join(fitting, "_file", "left_semi")
     valid = parsed.where(F.col(CORRUPT_COLUMN).isNull()).select(*st.fieldNames())
     quarantine = parsed.where(F.col(CORRUPT_COLUMN).isNotNull()).select(
         F.col("_file").alias("file"), F.col(CORRUPT_COLUMN).alias("line")
     )
+    quarantine = quarantine.union(others)
     if quarantine_path is not None:
         quarantine.write.mode("errorifexists").parquet(quarantine_path)
     return valid, quarantine

@@ -111,12 +111,14 @@ def test_reordered_columns_are_refused(spark):
     _write(os.path.join(folder, "b.csv"), "score,name,id\n1,2,3\n")
     readers = (
         lambda: read_csv_folder(spark, folder, SCHEMA),
-        lambda: read_csv_checked(spark, folder, SCHEMA)[0],
         lambda: read_input(spark, folder, "csv", SCHEMA),
     )
     for reader in readers:
         with pytest.raises(Exception, match="CSV header"):
             reader().collect()
+    valid, bad = read_csv_checked(spark, folder, SCHEMA)
+    assert [tuple(r) for r in valid.collect()] == [(1, "2", 3.0)]
+    assert [(r.file[-5:], r.line) for r in bad.collect()] == [("b.csv", "1,2,3")]
     with pytest.raises(Exception, match="reading file .*b.csv"):
         ingest_available(spark, folder, SCHEMA, folder + "_table", folder + "_cp")
 
