@@ -207,3 +207,49 @@ def test_pairs_count_once_in_recommendations(spark, small):
     recs = courses.course_recommendations_pairs(spark, small)
     assert recs.groupBy("userId").agg(F.max("rank").alias("n")).where("n > 5").count() == 0
     assert recs.select("userId").distinct().count() == once.select("userId").distinct().count()
+
+
+def test_entrants_go_to_the_nearest_center(spark, small):
+    entrants = gym.gym_kmeans_assign(spark, small).collect()
+    centers = np.array(sorted({tuple(r.center) for r in entrants}))
+    assert 1 < len(centers) <= 4
+    rows = spark.read.parquet(os.path.join(small, "gym_competitors.parquet")).collect()
+    measures = {r.CompetitorID: [r.Age, r.Height, r.Weight, r.NoOfReps] for r in rows}
+    for r in entrants:
+        # The gender indicators add at most 2 to a squared distance.
+        others = ((centers[:, -4:] - measures[r.CompetitorID]) ** 2).sum(axis=1)
+        own = ((np.array(r.center[-4:]) - measures[r.CompetitorID]) ** 2).sum()
+        assert own <= r.sq_distance + 1e-6 <= own + 2 + 1e-5
+        assert r.sq_distance <= others.min() + 2 + 1e-6
+
+
+def test_course_matrix_holds_every_share(spark, small):
+    matrix = courses.course_user_pivot(spark, small).collect()
+    views = spark.read.parquet(os.path.join(small, "course_views.parquet"))
+    sums = views.groupBy("userId", "courseId").agg(F.sum("proportionWatched").alias("total")).collect()
+    want = {(r.userId, r.courseId): r.total for r in sums if r.total is not None}
+    got = {
+        (row.userId, int(name)): value
+        for row in matrix
+        for name, value in row.asDict().items()
+        if name != "userId" and value is not None
+    }
+    assert got == pytest.approx(want)
+
+
+def test_feature_vectors_have_one_layout(spark, small):
+    vectors = subscribers.subscriber_feature_vectors(spark, small).collect()
+    views = spark.read.parquet(os.path.join(small, "subscriber_views.parquet"))
+    assert len(vectors) == subscribers.active_rows(views).count()
+    assert len({len(r.features) for r in vectors}) == 1
+    ages = {(r.subscriber_id, r.observation_date): r.age for r in views.collect()}
+    assert all(ages[r.subscriber_id, r.observation_date] in r.features for r in vectors)
+
+
+def test_grid_lists_every_penalty_once_with_one_winner(spark, small):
+    grid = subscribers.inactivity_grid_scores(spark, small).collect()
+    points = {(r.reg_param, r.elastic_net) for r in grid}
+    assert len(grid) == len(points) == len(subscribers.REG_PARAMS) * len(subscribers.ELASTIC_NETS)
+    best = [r for r in grid if r.is_best]
+    assert len(best) == 1
+    assert best[0].validation_accuracy == max(r.validation_accuracy for r in grid)
