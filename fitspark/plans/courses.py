@@ -7,18 +7,21 @@ with a NULL share are not ratings, and every other row is one rating, repeats
 included.
 
 Jobs: rating scale, one rating per (user, course) pair, course popularity,
-per-user watch history, the user x course matrix, ALS factors, an ALS holdout evaluation, top-5 recommendations
-beside each user's history, and a five-user preview.
+per-user watch history, the user x course matrix, courses with the same viewers,
+ALS factors, an ALS holdout evaluation, top-5 recommendations beside each
+user's history, their test against popular courses, and a five-user preview.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitspark.functions.columns import scaled
 from fitspark.operators import recommend
-from fitspark.operators.split import add_row_key, split_parts
+from fitspark.operators.split import add_content_key, add_row_key, split_parts
 from fitspark.session import durable
 from fitspark.sources.tables import read_table
 
@@ -46,6 +49,25 @@ SELECT userId, list_sort(list_distinct(list(courseId))) AS courses,
        sum(proportionWatched) AS watched_sum
 FROM course_views GROUP BY userId
 """
+COURSE_ALSO_WATCHED_SQL = """
+WITH v AS (SELECT DISTINCT userId, courseId FROM course_views),
+n AS (SELECT courseId, count(*) AS viewers FROM v GROUP BY courseId),
+p AS (
+  SELECT a.courseId, b.courseId AS also_watched, count(*) AS common
+  FROM v a JOIN v b ON a.userId = b.userId AND a.courseId <> b.courseId GROUP BY ALL
+),
+s AS (
+  SELECT p.*, common / (x.viewers + y.viewers - common)::DOUBLE AS similarity
+  FROM p JOIN n x ON x.courseId = p.courseId JOIN n y ON y.courseId = p.also_watched
+),
+r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY courseId ORDER BY similarity DESC, also_watched
+  )::INTEGER AS rank
+  FROM s
+)
+SELECT courseId, rank, also_watched, common, similarity FROM r WHERE rank <= 5
+"""
 
 
 def ratings(
@@ -111,6 +133,41 @@ def user_course_matrix(views: DataFrame) -> DataFrame:
     return views.groupBy("userId").pivot("courseId", courses).agg(F.sum("proportionWatched"))
 
 
+def also_watched(views: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``(courseId, rank, also_watched, common, similarity)``: courses with the most similar viewers.
+
+    ``similarity`` is the share of both courses' viewers who watched both; ties go
+    to the smaller course. Courses without a common viewer are not listed. Each
+    user's courses meet in pairs, whose number the catalogue bounds, and the pairs
+    are counted before they are shuffled.
+    """
+    per_user = views.where("userId is not null and courseId is not null").groupBy("userId").agg(
+        F.array_sort(F.collect_set("courseId")).alias("courses")
+    )
+    pairs = per_user.select("courses", F.posexplode("courses").alias("at", "low")).select(
+        "low", F.explode(F.expr("slice(courses, at + 1, size(courses))")).alias("high")
+    )
+    # A course paired with itself counts its viewers.
+    counts = durable(pairs.groupBy("low", "high").agg(F.count(F.lit(1)).alias("common")))
+    viewers = counts.where("low = high").select(F.col("low").alias("course"), F.col("common").alias("viewers"))
+    other = counts.where("low <> high")
+    both = other.select(F.col("low").alias("courseId"), F.col("high").alias("also_watched"), "common").unionByName(
+        other.select(F.col("high").alias("courseId"), F.col("low").alias("also_watched"), "common")
+    )
+    either = F.col("a.viewers") + F.col("b.viewers") - F.col("common")
+    similar = (
+        both.join(viewers.alias("a"), F.col("courseId") == F.col("a.course"))
+        .join(viewers.alias("b"), F.col("also_watched") == F.col("b.course"))
+        .select("courseId", "also_watched", "common", (F.col("common") / either).alias("similarity"))
+    )
+    best = Window.partitionBy("courseId").orderBy(F.desc("similarity"), "also_watched")
+    return (
+        similar.withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= k)
+        .select("courseId", "rank", "also_watched", "common", "similarity")
+    )
+
+
 def fit_als(rating_rows: DataFrame, seed: int = 42, **params):
     """Fit ALS on rating rows; ``params`` go to :func:`fitspark.operators.recommend.als`."""
     return recommend.als(seed=seed, **params).fit(rating_rows)
@@ -177,6 +234,62 @@ def pair_recommendations(views: DataFrame, seed: int = 42, k: int = TOP_K, user_
     return _recommended(rated, seed, k, user_blocks=user_blocks)
 
 
+def recommender_test(
+    views: DataFrame, seed: int = 42, holdout: float = 0.1, k: int = TOP_K, user_blocks: int = 10
+) -> DataFrame:
+    """How often lists of ``k`` courses hold courses that the user watched but no fit saw.
+
+    About ``holdout`` of the rated (user, course) pairs are held out. Users with
+    pairs on both sides get two lists of courses new to them: ``'model'`` by ALS
+    score and ``'popular'`` by the number of fitted pairs. Returns ``ranking``,
+    ``users``, ``held_out`` (their held-out pairs), ``hits``, ``precision`` and ``recall``.
+    """
+    rated = pair_ratings(views).where("rating IS NOT NULL").select("userId", "courseId", "rating")
+    keyed = durable(add_content_key(rated, ["userId", "courseId"]))
+    fitted, held = (part.drop("_row_key") for part in split_parts(keyed, holdout, seed))
+    tested = durable(
+        recommend.watched_items(fitted)
+        .withColumnRenamed("watched", "fitted")
+        .join(recommend.watched_items(held).withColumnRenamed("watched", "held"), "userId")
+    )
+    by_count = fitted.groupBy("courseId").count().orderBy(F.desc("count"), "courseId")
+    # The catalogue sets the length of this list, not the data.
+    popular = F.array(*[F.lit(r.courseId) for r in by_count.collect()]).cast("array<int>")
+    lists = tested.select("*", F.lit("popular").alias("ranking"), popular.alias("courses"))
+    most = tested.agg(F.max(F.size("fitted"))).head()[0]
+    if most:
+        model = fit_als(fitted, seed, user_blocks=user_blocks)
+        scored = _best_courses(model, tested, k, most).withColumn("ranking", F.lit("model"))
+        lists = lists.unionByName(scored)
+    listed = F.slice(F.array_except("courses", "fitted"), 1, k)
+    counts = lists.groupBy("ranking").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.sum(F.size("held")).alias("held_out"),
+        F.sum(F.size(F.array_intersect(listed, "held"))).alias("hits"),
+    )
+    rankings = views.sparkSession.createDataFrame([("model",), ("popular",)], "ranking string")
+    return rankings.join(counts, "ranking", "left").fillna(0).select(
+        "*",
+        F.try_divide("hits", F.col("users") * k).alias("precision"),
+        F.try_divide("hits", "held_out").alias("recall"),
+    )
+
+
+def _best_courses(model, tested: DataFrame, k: int, most: int) -> DataFrame:
+    """``tested`` with ``courses``: enough of each user's best courses for ``k`` outside ``fitted``.
+
+    Users are scored in groups by the number of fitted courses (``most`` at most), so
+    that a few busy users don't lengthen everybody's list.
+    """
+    groups, above, up_to = [], 0, 16
+    while above < most:
+        users = tested.where((F.size("fitted") > above) & (F.size("fitted") <= up_to))
+        groups.append(model.recommendForUserSubset(users.select("userId"), up_to + k))
+        above, up_to = up_to, up_to * 4
+    best = reduce(DataFrame.unionByName, groups)
+    return tested.join(best.select("userId", F.col("recommendations.courseId").alias("courses")), "userId")
+
+
 def recommendations_preview(views: DataFrame, seed: int = 42, users: int = 5, k: int = TOP_K) -> DataFrame:
     """Top-``k`` lists of the ``users`` smallest user ids, beside each one's raw rows.
 
@@ -249,6 +362,16 @@ def course_recommendations_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return pair_recommendations(_views(spark, folder))
 
 
+def course_also_watched(spark: SparkSession, folder: str) -> DataFrame:
+    """The five courses whose viewers overlap most with each course's own."""
+    return also_watched(_views(spark, folder))
+
+
+def course_recommender_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits of the recommender's and of the most popular courses among held-out pairs."""
+    return recommender_test(_views(spark, folder))
+
+
 def course_recs_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Top-five lists of five users beside their raw rows."""
     return recommendations_preview(_views(spark, folder))

@@ -7,7 +7,7 @@ NULL on a zero or NULL divisor instead of failing.
 
 Jobs: derived columns and training rows, category dictionaries and encodings,
 correlations (NULL as 0, or pairwise-complete), a typed describe, the latest
-sale per house, price summaries per postal code, ridge and elastic-net fits
+sale per house, price summaries per postal code, a monthly price index, ridge and elastic-net fits
 with their scores and a review list of likely price slips, a reproducible
 holdout split, and the tuned price model with its grid scores and holdout
 predictions.
@@ -15,14 +15,16 @@ predictions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitspark.functions.columns import as_text, safe_ratio
 from fitspark.operators import models, stats
-from fitspark.operators.encode import category_counts, fit_apply_indicators
+from fitspark.operators.encode import category_counts, fit_apply_indicators, fit_dictionaries, sparse_features
 from fitspark.operators.split import hash_split
 from fitspark.operators.tuning import grid_table
 from fitspark.plans.oracle_sql import category_index_sql, correlation_sql
@@ -266,6 +268,38 @@ def price_model(
     )
 
 
+def price_index(sales: DataFrame) -> DataFrame:
+    """``(month, sales, mean_price, price_index)``: prices per month, 100 in the earliest.
+
+    Least squares of ln(price) on the price model's features and one indicator per
+    later month, so the index moves with prices and not with what is sold. Repeated
+    rows count once; sales without a positive price or with a NULL feature are left out.
+    """
+    rows = (
+        sales.distinct()
+        .withColumns({"above_ratio": above_ratio(), "month": F.substring("date", 1, 6)})
+        .where("price > 0")
+        .dropna(subset=["month", *PRICE_FEATURES, *CATEGORY_COLUMNS])
+        .select("month", "price", *PRICE_FEATURES, *CATEGORY_COLUMNS, F.log("price").alias("label"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    per_month = rows.groupBy("month").agg(F.count(F.lit(1)).alias("sales"), F.avg("price").alias("mean_price"))
+    found = sorted(per_month.collect(), reverse=True)
+    months = [r.month for r in found]
+    index = [100.0] * len(months)
+    if len(months) > 1:
+        # The last category has no indicator: here the earliest month.
+        blocks = fit_dictionaries(rows, CATEGORY_COLUMNS) | {"month": months}
+        inputs = sparse_features(rows, PRICE_FEATURES, blocks, [*CATEGORY_COLUMNS, "month"], models.VECTOR)
+        effects = models.linear_regression().fit(inputs).coefficients.toArray()[1 - len(months) :]
+        index = [100 * math.exp(e) for e in effects] + [100.0]
+    rows.unpersist()
+    return sales.sparkSession.createDataFrame(
+        [(*r, i) for r, i in zip(found, index)],
+        "month string, sales long, mean_price double, price_index double",
+    )
+
+
 # --- jobs over a folder of tables -------------------------------------------
 
 
@@ -364,3 +398,8 @@ def house_price_grid_scores(spark: SparkSession, folder: str) -> DataFrame:
 def house_price_holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted price of every held-out sale."""
     return price_model(_sales(spark, folder)).holdout.select("id", "date", "label", "prediction")
+
+
+def house_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly price index with size, grade, condition and location held constant."""
+    return price_index(_sales(spark, folder))

@@ -10,13 +10,20 @@ Jobs: data profiling (NULL and zero counts, dictionaries, target
 correlations, repeated deliveries), monthly activity and cohort retention,
 training rows and feature vectors, the tuned penalised linear
 forecast and the tuned penalised logistic classifier with their grids, terms
-and scores, and a plain ridge-logistic fit on the numeric features.
+and scores, a plain ridge-logistic fit on the numeric features, a saved inactivity
+model that ranks the newest month's subscribers by risk, and a month-by-month
+backtest of the forecast.
 """
 
 from __future__ import annotations
 
+import datetime
+import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,9 +31,11 @@ from pyspark.sql import functions as F
 from fitspark.functions.columns import fill_zero, inactive
 from fitspark.operators import metrics, models, stats
 from fitspark.operators.encode import category_counts
+from fitspark.operators.ranking import add_rank
 from fitspark.operators.tuning import grid_table
 from fitspark.plans.oracle_sql import category_index_sql, correlation_sql
-from fitspark.plans.tuned import FeatureSpec, TunedRun, fit_report, run_tuned, terms_report
+from fitspark.plans.tuned import Features, FeatureSpec, TunedRun, fit_report, run_tuned, terms_report
+from fitspark.session import shared_folder
 from fitspark.sources.tables import read_table
 
 FILLED = ("firstSub", "all_time_views", "last_month_views", "next_month_views")
@@ -279,6 +288,82 @@ def logistic_numeric(views: DataFrame, reg_param: float = 0.01, elastic_net: flo
     return rows, models.fit(est, rows.withColumn("label", F.col("label").cast("double")))
 
 
+def newest_month(views: DataFrame) -> datetime.date | None:
+    """The latest month with an active snapshot."""
+    return active_rows(views).agg(F.max("observation_date")).head()[0]
+
+
+def train_inactivity(views: DataFrame, path: str, seed: int = 42, **options) -> None:
+    """Fit the tuned inactivity model on all months before the newest and save it.
+
+    The new folder ``path`` gets the model and its category encodings; ``options`` go
+    to :func:`inactivity_model`.
+    """
+    past = views.where(F.col("observation_date") < F.lit(newest_month(views)))
+    run = inactivity_model(past, seed, holdout=0.0, **options)
+    run.model.save(f"{path}/model")
+    run.features.save(f"{path}/categories", views.sparkSession)
+
+
+def watchlist(views: DataFrame, path: str) -> DataFrame:
+    """``(subscriber_id, observation_date, probability, risk_rank)`` of the newest month.
+
+    Loads the model saved in ``path`` and ranks active subscribers by their
+    probability of watching nothing next month, ties by the smaller id. Views of the
+    next month are not read. A subscriber whose rows differ counts with the highest
+    probability.
+    """
+    spark = views.sparkSession
+    model = LogisticRegressionModel.load(f"{path}/model")
+    features = Features.load(f"{path}/categories", spark, FEATURES)
+    newest = active_rows(views).where(F.col("observation_date") == F.lit(newest_month(views)))
+    scored = model.transform(features.vectors(newest))
+    risks = scored.groupBy("subscriber_id", "observation_date").agg(
+        F.max(models.probability_of_one("_probability")).alias("probability")
+    )
+    return add_rank(risks, [F.desc("probability"), F.asc("subscriber_id")], "risk_rank").select(
+        "subscriber_id", "observation_date", "probability", F.col("risk_rank").cast("long")
+    )
+
+
+def backtest(views: DataFrame, first_months: int = 12, seed: int = 42, parallelism: int = 4) -> DataFrame:
+    """Forecast every month after the first ones with a model of all earlier months.
+
+    The penalty is searched once, over the first ``first_months`` months. Returns
+    ``observation_date``, ``train_rows``, ``rows``, ``rmse`` of the forecasts,
+    ``naive_rmse`` of repeating last month's views, ``reg_param`` and ``elastic_net``.
+    """
+    columns = {*SNAPSHOT_KEY, *NUMERIC_FEATURES, *CATEGORIES, "next_month_views", "is_cancelled"}
+    active = views.select(*columns).where("is_cancelled = false").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = active_rows(active).withColumn("label", F.col("label").cast("double"))
+    months = sorted(r[0] for r in active.select("observation_date").distinct().collect())
+    schema = (
+        "observation_date date, train_rows long, rows long, rmse double, naive_rmse double, "
+        "reg_param double, elastic_net double"
+    )
+    tested = months[first_months:]
+    if not tested:
+        return views.sparkSession.createDataFrame([], schema)
+    date = F.col("observation_date")
+    best = engagement_model(active.where(date < F.lit(tested[0])), seed, holdout=0.0).search.best
+
+    def rmse(forecast: str):
+        return F.sqrt(F.avg((F.col("label") - F.col(forecast)) ** 2))
+
+    def test(month: datetime.date) -> tuple:
+        past = rows.where(date < F.lit(month))
+        features = FEATURES.fit(past)
+        model = models.linear_regression(best.reg_param, best.elastic_net).fit(features.vectors(past))
+        scored = model.transform(features.vectors(rows.where(date == F.lit(month))))
+        errors = scored.agg(F.count(F.lit(1)), rmse("prediction"), rmse("last_month_views")).head()
+        return (month, past.count(), *errors, best.reg_param, best.elastic_net)
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        results = list(pool.map(test, tested))
+    active.unpersist()
+    return views.sparkSession.createDataFrame(results, schema)
+
+
 # --- jobs over a folder of tables -------------------------------------------
 
 
@@ -378,3 +463,21 @@ def inactivity_logistic_scores(spark: SparkSession, folder: str) -> DataFrame:
         "subscriber_id", F.col("label").cast("int").alias("label"), "margin", "probability",
         F.col("prediction").cast("int").alias("prediction"),
     )
+
+
+def inactivity_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest month's active subscribers by their risk of watching nothing next month.
+
+    The model is saved to a new folder under the cluster's shared checkpoint folder.
+    """
+    shared = shared_folder(spark)
+    if not shared:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    path = f"{shared}/inactivity-{uuid.uuid4().hex}"
+    train_inactivity(_views(spark, folder), path)
+    return watchlist(_views(spark, folder), path)
+
+
+def engagement_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The views forecast tested month by month against repeating last month's views."""
+    return backtest(_views(spark, folder))

@@ -50,6 +50,19 @@ class Features:
     spec: FeatureSpec
     dictionaries: dict[str, list[str]]
 
+    def save(self, path: str, spark: SparkSession) -> None:
+        """Write the dictionaries to the new folder ``path``."""
+        rows = [(c, i, v) for c, values in self.dictionaries.items() for i, v in enumerate(values)]
+        spark.createDataFrame(rows, "column string, index int, value string").write.parquet(path)
+
+    @classmethod
+    def load(cls, path: str, spark: SparkSession, spec: FeatureSpec) -> "Features":
+        """Read dictionaries that :meth:`save` wrote for ``spec``."""
+        dictionaries: dict[str, list[str]] = {c: [] for c in spec.categorical}
+        for row in spark.read.parquet(path).orderBy("column", "index").collect():
+            dictionaries[row["column"]].append(row["value"])
+        return cls(spec, dictionaries)
+
     def column(self):
         """The features as an ``array<double>`` column (dense)."""
         blocks = [indicators(c, self.dictionaries[c], self.spec.drop_last) for c in self.spec.categorical]

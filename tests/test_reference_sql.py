@@ -35,6 +35,7 @@ CASES = [
     (trials.country_group_sql_function, trials.COUNTRY_GROUP_SQL_FUNCTION_SQL),
     (courses.course_rating_scale, courses.COURSE_RATING_SCALE_SQL),
     (courses.course_popularity, courses.COURSE_POPULARITY_SQL),
+    (courses.course_also_watched, courses.COURSE_ALSO_WATCHED_SQL),
     (courses.course_watch_history, courses.COURSE_WATCH_HISTORY_SQL),
 ]
 
