@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import random
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,8 @@ from fitspark.sources.tables import read_table
 ROW_BYTES = 8
 #: Groups of documents that are combined in one task, about.
 GROUPS_IN_TASK = 5_000
-#: Partial partitions that are combined in one task at the next level.
-PARTS_IN_TASK = 200
+#: A group above this part of an even share is placed before all smaller ones.
+LARGE = 1 / 50
 #: Documents that are numbered together within a shard, about.
 NUMBERED_TOGETHER = 5_000
 
@@ -58,62 +59,71 @@ def differencing(loads: list[list[int]]) -> list[list[int]]:
     return final[: len(loads)]
 
 
-def _combine(parts: DataFrame, shards: int) -> DataFrame:
-    """Add ``to``, the slot in the combined partition, to (parent, part, slot, load) rows."""
+def _level(held: list[int], load: int) -> int:
+    """Height that ``load`` reaches when poured over slots that already hold ``held``."""
+    low, below = sorted(held), 0
+    for n, height in enumerate(low, 1):
+        below += height
+        if n == len(low) or load + below <= n * low[n]:
+            break
+    return (load + below) // n
 
-    def combined(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["part", "slot"])
-        names = group["part"].unique()
-        index = {name: i for i, name in enumerate(names)}
-        loads = [[0] * shards for _ in names]
-        rows = list(zip(group["part"].map(index), group["slot"], group["load"], strict=True))
-        for part, slot, load in rows:
-            loads[part][slot] += load
-        places = differencing(loads)
-        return group.assign(to=[places[part][slot] for part, slot, _ in rows])
 
-    return parts.groupBy("parent").applyInPandas(
-        combined, "parent long, part string, slot int, load long, to int"
-    )
+def _fill(held: list[int], loads: list[int]) -> list[int]:
+    """Slot for each of ``loads``, to level slots that already hold ``held``.
+
+    Slots above the level that can be reached get nothing.
+    """
+    level = _level(held, sum(loads))
+    free = [slot for slot, height in enumerate(held) if height <= level]
+    empty = [0] * (len(free) - 1)
+    first, *places = differencing([[held[s] for s in free], *([load, *empty] for load in loads)])
+    slot = dict(zip(first, free, strict=True))
+    return [slot[place[0]] for place in places]
 
 
 def balanced_shards(groups: DataFrame, shards: int) -> DataFrame:
     """Deal indivisible groups to ``shards`` shards with nearly equal loads.
 
     ``groups`` has ``part`` (STRING, unique) and ``load`` (BIGINT). Returns ``part``
-    and ``shard``. Bounded sets of groups are combined in tasks, then the partial
-    partitions that result, level by level, until one is left.
+    and ``shard``. The few large groups are placed first. Then bounded sets of the
+    others are dealt in tasks, each so that it fills its part of the room that the
+    large ones leave. One set is kept for the end and evens out what differences
+    remain; only this set and the large groups come to the driver.
     """
-    parents = groups.count() // GROUPS_IN_TASK + 1
-    first = groups.select(
-        F.pmod(F.xxhash64("part"), F.lit(parents)).alias("parent"),
-        "part",
-        F.lit(0).alias("slot"),
-        "load",
-    )
-    placed = durable(_combine(first, shards))
-    sums = placed.groupBy("parent", F.col("to").alias("slot")).agg(F.sum("load").alias("load"))
-    places = placed.select("part", "parent", F.col("to").alias("shard"))
-    while parents > 1:
-        parents = (parents - 1) // PARTS_IN_TASK + 1
-        parts = sums.select(
-            F.pmod("parent", F.lit(parents)).alias("parent"),
-            F.col("parent").cast("string").alias("part"),
-            "slot",
-            "load",
-        )
-        placed = durable(_combine(parts, shards))
-        sums = placed.groupBy("parent", F.col("to").alias("slot")).agg(F.sum("load").alias("load"))
-        moved = placed.select(
-            F.col("part").cast("long").alias("parent"),
-            F.col("slot").alias("shard"),
-            F.col("parent").alias("above"),
-            "to",
-        )
-        places = places.join(moved, ["parent", "shard"]).select(
-            "part", F.col("above").alias("parent"), F.col("to").alias("shard")
-        )
-    return places.select("part", "shard")
+    count, total = groups.agg(F.count("*"), F.coalesce(F.sum("load"), F.lit(0))).first()
+    sets = count // GROUPS_IN_TASK + 1
+    hashed = F.pmod(F.xxhash64("part"), F.lit(sets))
+    if sets > 1:
+        hashed = F.when(F.col("load") > int(total / shards * LARGE), -1).otherwise(hashed)
+    groups = durable(groups.select("part", "load", hashed.cast("long").alias("set")))
+    near = sorted(groups.where("set <= 0").select("set", "part", "load").collect())
+    rest = total - sum(load for _, _, load in near)
+    held, own = [0] * shards, []
+
+    def place(rows: list) -> None:
+        for (_, part, load), shard in zip(rows, _fill(held, [r[2] for r in rows]), strict=True):
+            held[shard] += load
+            own.append((part, shard))
+
+    place([r for r in near if r[0] < 0])
+    large = list(held)
+
+    def dealt(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("part")
+        # Another order of shards in every set, so that remainders don't add up in one shard.
+        order = random.Random(int(group["set"].iloc[0])).sample(range(shards), shards)
+        load = int(group["load"].sum())
+        slots = _fill([large[s] * load // max(rest, 1) for s in order], group["load"].tolist())
+        return group.assign(shard=[order[s] for s in slots])[["part", "load", "shard"]]
+
+    placed = groups.where("set > 0").groupBy("set")
+    placed = durable(placed.applyInPandas(dealt, "part string, load long, shard int"))
+    for shard, load in placed.groupBy("shard").agg(F.sum("load")).collect():
+        held[shard] += load
+    place([r for r in near if r[0] == 0])
+    near_shards = groups.sparkSession.createDataFrame(own, "part string, shard int")
+    return placed.select("part", "shard").union(near_shards)
 
 
 def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:

@@ -27,7 +27,6 @@ def test_partial_partitions_keep_their_slots_apart():
 
 def test_shards_of_documents(spark, monkeypatch):
     monkeypatch.setattr(sharding, "GROUPS_IN_TASK", 60)
-    monkeypatch.setattr(sharding, "PARTS_IN_TASK", 3)
     monkeypatch.setattr(sharding, "NUMBERED_TOGETHER", 50)
     rng = random.Random(7)
     texts = ["é" * int(9 * rng.paretovariate(1.2)) + str(i) for i in range(400)]
@@ -50,6 +49,25 @@ def test_shards_of_documents(spark, monkeypatch):
     assert max(sizes.values()) - min(sizes.values()) <= 10
 
 
+def test_large_groups_leave_room_in_every_set(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "GROUPS_IN_TASK", 200)
+    rng = random.Random(5)
+    loads = [rng.randint(50, 5000) for _ in range(4000)]
+    # One group has 2% of all bytes, about half a shard, and one has two even shares.
+    for large in ([sum(loads) // 49], [sum(loads) // 11]):
+        rows = [(str(i), load) for i, load in enumerate(loads + large)]
+        groups = spark.createDataFrame(rows, "part string, load long")
+        placed = {r.part: r.shard for r in sharding.balanced_shards(groups, 24).collect()}
+        assert len(placed) == len(rows)
+        sums = [0] * 24
+        for part, load in rows:
+            sums[placed[part]] += load
+        alone = large[0] * 24 > sum(sums)
+        others = sorted(sums)[: 24 - alone]
+        assert max(others) - min(others) <= 0.001 * max(others)
+        assert not alone or max(sums) == large[0]
+
+
 def test_few_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
     assert len({r.shard for r in sharding.shard_documents(docs).collect()}) == 2
