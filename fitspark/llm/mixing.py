@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable
 
 import pandas as pd
@@ -16,6 +17,8 @@ from fitspark.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents whose rates are rounded together, about.
 ROUNDING_GROUP = 2_000
+#: A document with more than this part of its source's words is rounded before the others.
+LARGE = 1 / 1000
 
 
 def weighted_targets(
@@ -100,11 +103,11 @@ def _round_rates(rows: Iterable[tuple[int, int, float]]) -> list[int]:
 
     Each document takes its rate rounded down or up, whichever brings the words
     taken so far closer to those wanted so far; small documents come last and
-    leave hardly any difference.
+    leave hardly any difference. Documents without words count as one word.
     """
     copies, behind = [], 0.0
     for size, repeats, rate in rows:
-        words = size * repeats
+        words = max(size, 1) * repeats
         low = math.floor(rate + 1e-9)
         behind += (rate - low) * words
         up = rate - low > 1e-9 and behind >= words / 2
@@ -113,6 +116,23 @@ def _round_rates(rows: Iterable[tuple[int, int, float]]) -> list[int]:
     return copies
 
 
+def _rounded(rated: DataFrame, *together: str) -> DataFrame:
+    """Replace ``rate`` by whole ``copies``, for rows with equal ``together`` at once."""
+
+    def rounded(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["size", "doc_id"], ascending=[False, True])
+        rows = zip(group["size"], group["repeats"], group["rate"], strict=True)
+        return group.assign(copies=_round_rates(rows))[
+            ["doc_id", "source", "size", "repeats", "source_size", "target", "copies"]
+        ]
+
+    return rated.groupBy(*together).applyInPandas(
+        rounded,
+        "doc_id long, source string, size long, repeats long, source_size long, "
+        "target double, copies long",
+    )
+
+
 def mix_copies(
     docs: DataFrame,
     weights: tuple[float, ...] = (5, 2, 1),
@@ -127,37 +147,51 @@ def mix_copies(
     ``copies`` times. NULL texts have no words; documents without words add
     nothing to a target and are taken at their source's rate. NULL sources form
     one source. An empty table gives no rows. Reruns give the same copies.
+
+    A source's large documents are rounded first. What they give too much or too
+    little changes the rate of all its other documents alike. These are rounded in
+    sets of similar sizes, so that none outweighs its set.
     """
     sized = docs.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).alias("size")
     )
     sized = durable(sized.groupBy("doc_id", "source", "size").agg(F.count("*").alias("repeats")))
-    words = (F.col("size") * F.col("repeats")).alias("size")
-    sources = sized.groupBy("source").agg(F.sum(words).alias("size"), F.count("*")).collect()
-    targets = weighted_targets([(s, n) for s, n, _ in sources], weights, share, cap)
+    words = F.col("size") * F.col("repeats")
+    sized = sized.withColumn("digits", F.length(F.bin(words)))
+    found = sized.groupBy("source", "digits").agg(F.sum(words), F.count("*")).collect()
+    sizes, rows = Counter(), Counter()
+    for source, _, size, count in found:
+        sizes[source] += size
+        rows[source] += count
+    targets = weighted_targets(list(sizes.items()), weights, share, cap)
+    rates = balanced_rates(sized.select("source", words.alias("size")), {"source": targets}, cap)
+    rates = dict(rates.groupBy("source").agg(F.first("rate")).collect())
     table = docs.sparkSession.createDataFrame(
-        [(s, n, float(targets[s]), rows // ROUNDING_GROUP + 1) for s, n, rows in sources],
-        "name string, source_size long, target double, groups long",
-    )
-    rates = balanced_rates(sized.select("source", words), {"source": targets}, cap)
-    rates = rates.groupBy(F.col("source").alias("named")).agg(F.first("rate").alias("rate"))
-    rated = (
-        sized.join(table, F.col("source").eqNullSafe(F.col("name")))
-        .join(rates, F.col("source").eqNullSafe(F.col("named")))
-        .withColumn("part", F.pmod(F.xxhash64("doc_id", "size"), "groups"))
-        .select("doc_id", "source", "size", "repeats", "source_size", "target", "rate", "part")
+        [
+            (s, n, float(targets[s]), rates[s], n * LARGE if rows[s] >= ROUNDING_GROUP else -1.0)
+            for s, n in sizes.items()
+        ],
+        "name string, source_size long, target double, rate double, limit double",
     )
-
-    def rounded(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["size", "doc_id"], ascending=[False, True])
-        rows = zip(group["size"], group["repeats"], group["rate"], strict=True)
-        return group.assign(copies=_round_rates(rows)).drop(columns=["rate", "part"])
-
-    return rated.groupBy("source", "part").applyInPandas(
-        rounded,
-        "doc_id long, source string, size long, repeats long, source_size long, "
-        "target double, copies long",
+    rated = sized.join(table, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    first = durable(_rounded(rated.where(words > F.col("limit")), "source"))
+    taken = first.groupBy("source").agg(F.sum(words), F.sum(words * F.col("copies"))).collect()
+    taken = {source: (size, given) for source, size, given in taken}
+
+    def rate_left(source: str | None) -> float:
+        size, given = taken.get(source, (0, 0))
+        if size in (0, sizes[source]):
+            return rates[source]
+        return min(max((targets[source] - given) / (sizes[source] - size), 0.0), float(cap))
+
+    sets = docs.sparkSession.createDataFrame(
+        [(s, d, rate_left(s), count // ROUNDING_GROUP + 1) for s, d, _, count in found],
+        "name string, length int, rate double, sets long",
     )
+    same = F.col("source").eqNullSafe(F.col("name")) & (F.col("digits") == F.col("length"))
+    others = rated.where(words <= F.col("limit")).drop("rate").join(sets, same)
+    others = others.withColumn("set", F.pmod(F.xxhash64("doc_id", "size"), "sets"))
+    return first.union(_rounded(others, "source", "digits", "set"))
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:

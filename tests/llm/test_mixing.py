@@ -62,3 +62,15 @@ def test_taken_words_come_near_the_targets(spark, monkeypatch):
     assert sorted(map(str, again)) == sorted(map(str, copies))
     assert mixing.mix_copies(docs.limit(0)).count() == 0
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_one_very_long_text_changes_all_others_alike(spark):
+    rows = [(i, "four words of text", "a") for i in range(7000)] + [(7000, "w " * 20_000, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    copies = {r.doc_id: r.copies for r in mixing.mix_copies(docs, share=0.6).collect()}
+    assert len(copies) == len(rows)
+    # 28,800 words are wanted: the long text and 2,200 of the others, from everywhere.
+    others = [copies[i] for i in range(7000)]
+    assert copies[7000] == 1
+    assert sum(others) == pytest.approx(2200, abs=5)
+    assert all(sum(others[i : i + 700]) == pytest.approx(220, abs=25) for i in range(0, 7000, 700))
