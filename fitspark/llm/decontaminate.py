@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
 
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -191,6 +191,15 @@ def _scan(docs: DataFrame, block: list[tuple[str, str]], window: int) -> DataFra
     return map_rows(docs, rows, docs.schema)
 
 
+def _without(text: str, spans: list[list[int]]) -> str:
+    """The text without some ranges of its words and what lies between these words."""
+    data = to_bytes(text)
+    places = [m.span() for m in WORD.finditer(data.lower())]
+    for a, b in reversed(spans):
+        data = data[: places[a][0]] + data[places[b - 1][1] :]
+    return data.decode("utf-8", "surrogatepass")
+
+
 def remove_passages(
     docs: DataFrame, items: DataFrame, window: int = 10, max_coverage: float = 0.5
 ) -> DataFrame:
@@ -201,52 +210,88 @@ def remove_passages(
     dropped whole. Texts that are not hit stay as they are, NULL included. All
     columns of ``docs`` are kept, and ``n_chars`` is set anew where it exists and
     the text changed. Texts are cut again until no window is left, because the
-    words around a cut can form one.
+    words around a cut can form one. The whole benchmark counts at every cut, also
+    where it is scanned in blocks.
     """
-    columns = docs.columns
-    packed = docs.select(
-        "doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row")
-    )
-    schema = docs.schema
-    for block in benchmark_blocks(items):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-
-        def cut(text: str | None, shared=shared) -> str | None:
-            if text is None:
-                return None
-            data = text.encode("utf-8", "surrogatepass")
-            first = None
-            while True:
-                lower = data.lower()
-                words = WORD.findall(lower)
-                first = len(words) if first is None else first
-                found = _passages(shared, window).matches(words)
-                spans = _merged([[a, b] for a, b, _ in found])
-                if not spans:
-                    return data.decode("utf-8", "surrogatepass")
-                places = [m.span() for m in WORD.finditer(lower)]
-                left = len(words) - sum(b - a for a, b in spans)
-                if first - left > max_coverage * first:
-                    return None
-                for a, b in reversed(spans):
-                    data = data[: places[a][0]] + data[places[b - 1][1] :]
-
-        # Declared nondeterministic so that the filter and the result share one call.
-        cleaned = F.udf(cut, "string", useArrow=True).asNondeterministic()
-        packed = packed.withColumn("clean", cleaned("text")).where(
-            "text is null or clean is not null"
-        )
-        packed = packed.select("doc_id", F.col("clean").alias("text"), "row")
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    packed = docs.select("text", others.alias("row"))
+    blocks = benchmark_blocks(items)
+
+    def cut(text: str, spans: list[list[int]], first: int | None) -> tuple[str, int] | None:
+        """The text without ``spans`` and its words before any cut; None if too many are hit."""
+        words = len(WORD.findall(to_bytes(text).lower()))
+        first = words if first is None else first
+        left = words - sum(b - a for a, b in spans)
+        return None if first - left > max_coverage * first else (_without(text, spans), first)
+
+    if len(blocks) == 1:
+        cleaned = _cut_by_block(packed, blocks[0], window, cut)
+    else:
+        cleaned = _cut_by_blocks(packed, blocks, window, cut)
     out = []
-    for field in schema.fields:
-        old = F.col("row").getField(field.name)
-        if field.name == "text":
-            old = F.col("text")
-        elif field.name == "n_chars":
-            same = F.col("text").eqNullSafe(F.col("row.text"))
-            old = F.when(same, old).otherwise(F.char_length("text").cast(field.dataType))
+    for field in docs.schema.fields:
+        old = F.col("text") if field.name == "text" else F.col("row").getField(field.name)
+        if field.name == "n_chars":
+            old = F.when(F.col("changed"), F.char_length("text").cast(field.dataType)).otherwise(old)
         out.append(old.alias(field.name))
-    return packed.select(*out)
+    return cleaned.select(*out)
+
+
+def _hits(shared: Broadcast, window: int, text: str | None) -> list[list[int]]:
+    found = _passages(shared, window).matches(WORD.findall(to_bytes(text).lower()))
+    return _merged([[a, b] for a, b, _ in found])
+
+
+def _cut_by_block(
+    packed: DataFrame, block: list[tuple[str, str]], window: int, cut: Callable
+) -> DataFrame:
+    """Cut each text to the end at once, as one block holds the whole benchmark."""
+    shared = packed.sparkSession.sparkContext.broadcast(block)
+
+    def clean(text: str | None) -> str | None:
+        first = None
+        while spans := _hits(shared, window, text):
+            result = cut(text, spans, first)
+            if result is None:
+                return None
+            text, first = result
+        return text
+
+    # Declared nondeterministic so that the filter and the result share one call.
+    cleaned = F.udf(clean, "string", useArrow=True).asNondeterministic()
+    packed = packed.withColumn("clean", cleaned("text")).where("text is null or clean is not null")
+    return packed.select(
+        F.col("clean").alias("text"), "row", (~F.col("clean").eqNullSafe(F.col("text"))).alias("changed")
+    )
+
+
+def _cut_by_blocks(
+    packed: DataFrame, blocks: list[list[tuple[str, str]]], window: int, cut: Callable
+) -> DataFrame:
+    """Collect the hits of all blocks before each cut; only texts that were cut are scanned again."""
+    none = F.array().cast("array<array<int>>").alias("spans")
+    cut_once = F.udf(cut, "text string, first long", useArrow=True).asNondeterministic()
+    left = packed.select("text", "row", F.lit(None).cast("long").alias("first"), none)
+    clean = []
+    while not clean or not left.isEmpty():
+        for block in blocks:
+            left = _add_hits(left, block, window)
+        clean.append(left.where("size(spans) = 0"))
+        result = left.where("size(spans) > 0").select("row", cut_once("text", "spans", "first").alias("cut"))
+        left = durable(result.where("cut is not null").select("cut.text", "row", "cut.first", none))
+    return reduce(DataFrame.union, clean).select(
+        "text", "row", F.col("first").isNotNull().alias("changed")
+    )
+
+
+def _add_hits(docs: DataFrame, block: list[tuple[str, str]], window: int) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(block)
+
+    def joined(text: str | None, spans: list) -> list[list[int]]:
+        return _merged([list(span) for span in spans] + _hits(shared, window, text))
+
+    add = F.udf(joined, "array<array<int>>", useArrow=True)
+    return durable(docs.withColumn("spans", add("text", "spans")))
 
 
 def document_benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,6 +73,26 @@ def test_passages_are_cut_and_clean_texts_kept(spark):
     assert got[4].text is None and got[5].text == ""
 
 
+def test_blocks_are_judged_together(spark, monkeypatch):
+    a, b = (" ".join(f"{c}{i}" for i in range(12)) for c in "ab")
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", len(a + b))
+    items = [(2, a), (1, b)]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    own = " ".join(f"own{i}" for i in range(16))
+    docs = [
+        (1, f"{a} {own} {b}", 7),  # 30% of the words are in each item, 60% in both
+        (2, f"{own} {own} {a[:20]} {b} {a[20:]} end", 7),  # the first cut joins the other item
+        (3, own, 7),
+        (4, None, None),
+    ]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, n_chars long")
+    assert sorted(map(len, decontaminate.benchmark_blocks(table))) == [1, 1]
+    kept = decontaminate.remove_passages(docs, table, max_coverage=0.55)
+    got = {r.doc_id: (r.text, r.n_chars) for r in kept.collect()}
+    cut = f"{own} {own}  end"
+    assert got == {2: (cut, len(cut)), 3: (own, 7), 4: (None, None)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
