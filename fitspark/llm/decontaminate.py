@@ -135,22 +135,32 @@ def _merged(spans: list[list[int]]) -> list[list[int]]:
     return merged
 
 
-def benchmark_blocks(items: DataFrame) -> list[list[tuple[str, str]]]:
+def block_count(items: DataFrame) -> int:
+    """Blocks that keep each near ``BLOCK_BYTES``."""
+    return (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+
+
+def benchmark_blocks(items: DataFrame) -> Iterator[list[tuple[str, str]]]:
     """The benchmark's items as lists of bounded size.
 
-    Items are dealt by their hash to as many blocks as keep each near
-    ``BLOCK_BYTES``; one block at a time comes to the driver. NULL texts are left out.
+    Items are dealt to blocks by their hash. A block comes to the driver only when
+    it is asked for. NULL texts are left out.
     """
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where(
         "text is not null"
     )
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = size // BLOCK_BYTES + 1
+    count = block_count(items)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-    return [
-        [(r[0] or "", r[1]) for r in items.where(block == k).collect()]
-        for k in range(count)
-    ]
+    for k in range(count):
+        yield [(r[0] or "", r[1]) for r in items.where(block == k).collect()]
+
+
+def _written(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """Materialise a scan and release its block, which a checkpoint no longer needs."""
+    docs = durable(docs)
+    if docs.sparkSession.sparkContext.getCheckpointDir():
+        shared.destroy()
+    return docs
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
@@ -169,14 +179,15 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
         F.array().cast("array<array<int>>").alias("spans"),
         F.array().cast("array<string>").alias("item_ids"),
     )
-    for k, block in enumerate(benchmark_blocks(items)):
-        found = _scan(durable(found) if k else found, block, window)
+    several = block_count(items) > 1
+    for block in benchmark_blocks(items):
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+        found = _scan(found, shared, window)
+        found = _written(found, shared) if several else found
     return found
 
 
-def _scan(docs: DataFrame, block: list[tuple[str, str]], window: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(block)
-
+def _scan(docs: DataFrame, shared: Broadcast, window: int) -> DataFrame:
     def rows(doc_id: int, text: str, _: int, spans: list, item_ids: list) -> list[tuple]:
         words = WORD.findall(to_bytes(text).lower())
         spans, hit = [list(span) for span in spans], set(item_ids)
@@ -215,7 +226,6 @@ def remove_passages(
     """
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     packed = docs.select("text", others.alias("row"))
-    blocks = benchmark_blocks(items)
 
     def cut(text: str, spans: list[list[int]], first: int | None) -> tuple[str, int] | None:
         """The text without ``spans`` and its words before any cut; None if too many are hit."""
@@ -224,10 +234,8 @@ def remove_passages(
         left = words - sum(b - a for a, b in spans)
         return None if first - left > max_coverage * first else (_without(text, spans), first)
 
-    if len(blocks) == 1:
-        cleaned = _cut_by_block(packed, blocks[0], window, cut)
-    else:
-        cleaned = _cut_by_blocks(packed, blocks, window, cut)
+    several = block_count(items) > 1
+    cleaned = (_cut_by_blocks if several else _cut_by_block)(packed, items, window, cut)
     out = []
     for field in docs.schema.fields:
         old = F.col("text") if field.name == "text" else F.col("row").getField(field.name)
@@ -242,11 +250,9 @@ def _hits(shared: Broadcast, window: int, text: str | None) -> list[list[int]]:
     return _merged([[a, b] for a, b, _ in found])
 
 
-def _cut_by_block(
-    packed: DataFrame, block: list[tuple[str, str]], window: int, cut: Callable
-) -> DataFrame:
+def _cut_by_block(packed: DataFrame, items: DataFrame, window: int, cut: Callable) -> DataFrame:
     """Cut each text to the end at once, as one block holds the whole benchmark."""
-    shared = packed.sparkSession.sparkContext.broadcast(block)
+    shared = packed.sparkSession.sparkContext.broadcast(next(benchmark_blocks(items)))
 
     def clean(text: str | None) -> str | None:
         first = None
@@ -265,16 +271,14 @@ def _cut_by_block(
     )
 
 
-def _cut_by_blocks(
-    packed: DataFrame, blocks: list[list[tuple[str, str]]], window: int, cut: Callable
-) -> DataFrame:
+def _cut_by_blocks(packed: DataFrame, items: DataFrame, window: int, cut: Callable) -> DataFrame:
     """Collect the hits of all blocks before each cut; only texts that were cut are scanned again."""
     none = F.array().cast("array<array<int>>").alias("spans")
     cut_once = F.udf(cut, "text string, first long", useArrow=True).asNondeterministic()
     left = packed.select("text", "row", F.lit(None).cast("long").alias("first"), none)
     clean = []
     while not clean or not left.isEmpty():
-        for block in blocks:
+        for block in benchmark_blocks(items):
             left = _add_hits(left, block, window)
         clean.append(left.where("size(spans) = 0"))
         result = left.where("size(spans) > 0").select("row", cut_once("text", "spans", "first").alias("cut"))
@@ -291,7 +295,7 @@ def _add_hits(docs: DataFrame, block: list[tuple[str, str]], window: int) -> Dat
         return _merged([list(span) for span in spans] + _hits(shared, window, text))
 
     add = F.udf(joined, "array<array<int>>", useArrow=True)
-    return durable(docs.withColumn("spans", add("text", "spans")))
+    return _written(docs.withColumn("spans", add("text", "spans")), shared)
 
 
 def document_benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,6 +93,15 @@ def test_blocks_are_judged_together(spark, monkeypatch):
     assert got == {2: (cut, len(cut)), 3: (own, 7), 4: (None, None)}
 
 
+def test_blocks_come_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 30)
+    items = [(str(i), f"item number {i}") for i in range(9)]
+    blocks = decontaminate.benchmark_blocks(spark.createDataFrame(items, "item_id string, text string"))
+    first = next(blocks)
+    assert len(first) < len(items)
+    assert sorted(first + [item for block in blocks for item in block]) == items
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
