@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -20,11 +19,12 @@ from fitspark.session import durable
 from fitspark.sources.tables import read_table
 
 LONGEST = 4
-#: Lower-cases A-Z and turns what ends a piece into line breaks, and tabs into spaces.
+#: Lower-cases A-Z and turns what ends a piece into line breaks.
 _PLAIN = bytes.maketrans(
-    b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" "
+    b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9
 )
-_TOKEN = re.compile(rb"\n|[^\n ]+")
+#: Stands between two pieces. It can't be a word, because it ends a piece itself.
+_END = b"."
 #: Phrases that a hash container holds before it bursts, and that a whole trie holds.
 BURST, HELD = 4_096, 400_000
 #: Words of a phrase that lead through the trie before only containers follow.
@@ -34,42 +34,54 @@ BITS = 1 << 27
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _tokens(text: str) -> list[bytes]:
+    """Words of a text, with ``_END`` between its pieces."""
+    return to_bytes(text).translate(_PLAIN).replace(b"\n", b" . ").split()
+
+
 class HatTrie:
     """Counts of phrases, given as bytes of four-byte word ids.
 
-    Phrases lie in hash containers under a shallow trie of their first words. A
-    container that grows too large bursts into one for each next word.
+    Phrases lie in hash containers under a shallow trie of their first words. When a
+    container grows too large, it bursts: next words with many phrases get their own.
     """
 
     def __init__(self, depth: int = 0) -> None:
-        self.depth, self.size = depth, 0
+        self.at, self.size, self.limit = 4 * depth, 0, BURST
         self.counts: dict[bytes, int] = {}
         self.children: dict[bytes, HatTrie] = {}
 
     def add(self, phrases: Iterable[tuple[bytes, int]]) -> None:
         """Add to the counts of phrases."""
-        if not self.children:
-            counts = self.counts
-            for phrase, n in phrases:
-                counts[phrase] = counts.get(phrase, 0) + n
-            self.size = len(counts)
-            if self.size <= BURST or self.depth == DEPTH:
-                return
-            phrases, self.counts = counts.items(), {}
-        at, groups = 4 * self.depth, defaultdict(list)
+        counts, children, at, groups = self.counts, self.children, self.at, defaultdict(list)
         for phrase, n in phrases:
-            groups[phrase[at : at + 4]].append((phrase, n))
+            word = phrase[at : at + 4]
+            if word in children:
+                groups[word].append((phrase, n))
+            else:
+                counts[phrase] = counts.get(phrase, 0) + n
         for word, group in groups.items():
-            if word not in self.children:
-                self.children[word] = HatTrie(self.depth + 1)
-            self.children[word].add(group)
-        self.size = sum(child.size for child in self.children.values())
+            children[word].add(group)
+        if len(counts) > self.limit and at < 4 * DEPTH:
+            self._burst()
+        self.size = len(self.counts) + sum(child.size for child in children.values())
+
+    def _burst(self) -> None:
+        after = Counter(phrase[self.at : self.at + 4] for phrase in self.counts)
+        after.pop(b"", None)  # a phrase that ends here
+        large = {word: [] for word, n in after.items() if n > BURST // 64}
+        for phrase in [p for p in self.counts if p[self.at : self.at + 4] in large]:
+            large[phrase[self.at : self.at + 4]].append((phrase, self.counts.pop(phrase)))
+        for word, phrases in large.items():
+            self.children[word] = HatTrie(self.at // 4 + 1)
+            self.children[word].add(phrases)
+        self.limit = max(BURST, 2 * len(self.counts))
 
     def items(self) -> Iterator[tuple[bytes, int]]:
-        """Phrases and counts in the order of their word ids."""
-        yield from sorted(self.counts.items())
-        for word in sorted(self.children):
-            yield from self.children[word].items()
+        """Phrases and counts, subtree by subtree."""
+        yield from self.counts.items()
+        for child in self.children.values():
+            yield from child.items()
 
     def spill(self, size: int) -> Iterator[list[tuple[bytes, int]]]:
         """Take out whole subtrees as sorted runs, the largest first, until ``size`` phrases are left."""
@@ -78,29 +90,42 @@ class HatTrie:
                 return
             subtree = self.children.pop(word)
             self.size -= subtree.size
-            yield list(subtree.items())
+            yield sorted(subtree.items())
         if self.size > size:
             yield sorted(self.counts.items())
             self.counts, self.size = {}, 0
 
 
+class _Ids(dict):
+    """Ids of the words of one language; -1 for the end of a piece."""
+
+    def __init__(self, lang: str, words: list[tuple[str, bytes]]) -> None:
+        super().__init__({_END: -1})
+        self.lang, self.words = lang, words
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = len(self.words)
+        self.words.append((self.lang, word))
+        return self[word]
+
+
 class _Words:
-    """Ids of the words of each language seen by a task, with their hashes."""
+    """The words that a task has seen, numbered, with their hashes."""
 
     def __init__(self) -> None:
-        self.ids: dict[str, dict[bytes, int]] = defaultdict(dict)
+        self.ids: dict[str, _Ids] = {}
         self.words: list[tuple[str, bytes]] = []
         self.hashes = np.zeros(0, np.uint64)
 
-    def number(self, lang: str, tokens: list[bytes]) -> list[int]:
-        """Id of each token; -1 for the end of a piece."""
-        ids = self.ids[lang]
-        ids[b"\n"] = -1
-        for token in tokens:
-            if token not in ids:
-                ids[token] = len(self.words)
-                self.words.append((lang, token))
-        return [ids[token] for token in tokens]
+    def number(self, langs: list[str], texts: list[str]) -> np.ndarray:
+        """Ids of the words of texts one after another, with -1 between their pieces."""
+        ids: list[int] = []
+        for lang, text in zip(langs, texts, strict=True):
+            if lang not in self.ids:
+                self.ids[lang] = _Ids(lang, self.words)
+            ids += map(self.ids[lang].__getitem__, _tokens(text))
+            ids.append(-1)
+        return np.array(ids, np.int32)
 
     def hashed(self) -> np.ndarray:
         """Hash of every word so far, which tells languages apart."""
@@ -120,89 +145,119 @@ def _places(hashes: list[np.ndarray]) -> np.ndarray:
     total = np.zeros(len(hashes[0]), np.uint64)
     for word in hashes:
         total = (total ^ (total >> np.uint64(31))) * _FACTOR + word
-    return ((total ^ (total >> np.uint64(29))) * _FACTOR) >> np.uint64(64 - BITS.bit_length() + 1)
+    total = (total ^ (total >> np.uint64(29))) * _FACTOR
+    return (total >> np.uint64(65 - BITS.bit_length())).astype(np.int64)
 
 
-def _frequent(phrases: DataFrame, size: int) -> Broadcast:
-    """Table of bits, set at the places of ``phrases`` of ``size`` words, as bytes."""
+def _word_counts(langs: list, texts: list) -> tuple:
+    """How often each word occurs in a batch of texts."""
+    found: dict[str, Counter[bytes]] = defaultdict(Counter)
+    for lang, text in zip(langs, texts, strict=True):
+        found[lang].update(_tokens(text))
+    for words in found.values():
+        del words[_END]
+    return (
+        [lang for lang, words in found.items() for _ in words],
+        [word.decode("utf-8", "replace") for words in found.values() for word in words],
+        [n for words in found.values() for n in words.values()],
+    )
 
-    def places(langs: list, texts: list) -> list:
-        seeds = [xxhash.xxh32_intdigest(lang) for lang in langs]
-        words = [text.encode().split(b" ") for text in texts]
-        hashes = [
-            np.array([xxhash.xxh64_intdigest(w[i], seed) for w, seed in zip(words, seeds)], np.uint64)
-            for i in range(size)
-        ]
-        place = _places(hashes).astype(np.int64)
-        return [place >> 5, np.int64(1) << (place & 31)]
 
-    marks = map_batches(phrases.select("lang", "phrase"), places, "at int, bits long")
+def _marks(places: DataFrame) -> Broadcast:
+    """Table of bits, set at some ``place``s, as bytes."""
     # At most one row for each 32 bits of the table comes here, however many phrases there are.
-    marks = marks.groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
-    table = np.zeros(BITS >> 5, "<u4")
+    bits = places.groupBy(F.expr("place div 32").alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(place % 32 as int))")).alias("bits")
+    )
+    marks, table = bits.toArrow(), np.zeros(BITS // 32, "<u4")
     table[marks["at"].to_numpy()] = marks["bits"].to_numpy()
-    return phrases.sparkSession.sparkContext.broadcast(table.tobytes())
+    return places.sparkSession.sparkContext.broadcast(table.tobytes())
 
 
-def _phrases(
-    ids: np.ndarray, lengths: list[int], part: int, table: np.ndarray | None, hashes: np.ndarray
-) -> Counter[bytes]:
-    """Phrases of some lengths in a row of word ids, -1 between pieces, and how often each occurs.
+def _word_places(langs: list, words: list) -> tuple:
+    numbered = _Words()
+    numbered.words = [(lang, word.encode()) for lang, word in zip(langs, words, strict=True)]
+    return (_places([numbered.hashed()]),)
 
-    All their parts of ``part`` words are marked in ``table``.
+
+def _spans(ids: np.ndarray, words: int, table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which positions start ``words`` words of one piece that are marked in ``table``."""
+    count = max(len(ids) - words + 1, 0)
+    known = np.logical_and.reduce([ids[k : k + count] >= 0 for k in range(words)])
+    at = np.flatnonzero(known)
+    places = _places([hashes[ids[at + k]] for k in range(words)])
+    known[at] = table[places // 32] >> (places % 32).astype(np.uint32) & 1 == 1
+    return known
+
+
+def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield tuple(column.to_pylist() for column in batch.slice(start, ROWS).columns)
+
+
+def _frequent_pairs(texts: DataFrame, words: Broadcast, min_count: int) -> Broadcast:
+    """Table that marks every pair of marked words found ``min_count`` times, and few others.
+
+    Pairs are counted by their place in the table, so there are no more sums than places.
     """
-    count = max(len(ids) - part + 1, 0)
-    known = np.logical_and.reduce([ids[k : k + count] >= 0 for k in range(part)])
-    if table is not None:
-        at = np.flatnonzero(known)
-        place = _places([hashes[ids[at + k]] for k in range(part)])
-        bit = np.uint32(1) << (place & np.uint64(31)).astype(np.uint32)
-        known[at[table[place >> np.uint64(5)] & bit == 0]] = False
-    encoded, found = ids.astype(">i4").tobytes(), Counter()
-    for length in lengths:
-        parts = length - part + 1
-        whole = np.logical_and.reduce([known[k : max(count - parts + 1 + k, 0)] for k in range(parts)])
-        found.update([encoded[4 * i : 4 * (i + length)] for i in np.flatnonzero(whole).tolist()])
-    return found
-
-
-def count_phrases(
-    docs: DataFrame, lengths: list[int], part: int = 1, frequent: Broadcast | None = None
-) -> DataFrame:
-    """How often each phrase of some ``lengths`` occurs: ``lang``, ``phrase``, ``words`` and ``f``.
-
-    With ``frequent``, phrases with an infrequent part of ``part`` words are left out. Each task
-    counts in a trie of bounded size and spills subtrees as sorted runs. Runs are merged by
-    the first three words of their phrases, so even after the most common pair of words
-    phrases spread over many partitions.
+    result = StructType.fromDDL("place long, n long")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrow, numbered = to_arrow_schema(result), _Words()
+        table, held = np.frombuffer(words.value, "<u4"), []
+        counted = lambda: record_batch(np.unique(np.concatenate(held), return_counts=True), arrow)
+        for langs, rows in _batches(batches):
+            ids = numbered.number(langs, rows)
+            hashes, single = numbered.hashed(), _spans(ids, 1, table, numbered.hashed())
+            at = np.flatnonzero(single[:-1] & single[1:])
+            held.append(_places([hashes[ids[at]], hashes[ids[at + 1]]]))
+            if sum(map(len, held)) > 10 * HELD:
+                yield counted()
+                held = []
+            if len(numbered.words) > HELD:
+                numbered = _Words()
+        if held:
+            yield counted()
+
+    sums = texts.mapInArrow(count, result).groupBy("place").agg(F.sum("n").alias("n"))
+    return _marks(sums.where(F.col("n") >= min_count))
+
+
+def count_phrases(texts: DataFrame, pairs: Broadcast) -> DataFrame:
+    """How often phrases of two to ``LONGEST`` words occur: ``lang``, ``phrase``, ``words`` and ``f``.
+
+    Phrases with a pair of words not marked in ``pairs`` are left out. Each task counts in a
+    trie of bounded size and spills subtrees as sorted runs. Runs are merged by the first
+    three words of their phrases, so even those that begin with the most common pair of
+    words spread over many partitions.
     """
     result = StructType.fromDDL("lang string, phrase string, words int, f long")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow, words, trie = to_arrow_schema(result), _Words(), HatTrie()
-        table = np.frombuffer(frequent.value, "<u4") if frequent else None
+        table = np.frombuffer(pairs.value, "<u4")
 
         def run(phrases: list[tuple[bytes, int]]) -> pa.RecordBatch:
             texts = zip(*[words.phrase(ids) for ids, _ in phrases], strict=True)
             return record_batch([*texts, [n for _, n in phrases]], arrow)
 
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS):
-                ids: list[int] = []
-                for row in batch.slice(start, ROWS).to_pylist():
-                    tokens = _TOKEN.findall(to_bytes(row["text"]).translate(_PLAIN))
-                    ids += words.number(row["lang"], tokens)
-                    ids.append(-1)
-                found = _phrases(np.array(ids, np.int32), lengths, part, table, words.hashed())
-                trie.add(found.items())
-                if len(words.words) > HELD:
-                    yield from map(run, trie.spill(0))
-                    words = _Words()
-                elif trie.size > HELD:
-                    yield from map(run, trie.spill(HELD // 2))
+        for langs, rows in _batches(batches):
+            ids = words.number(langs, rows)
+            whole, encoded = _spans(ids, 2, table, words.hashed()), ids.astype(">i4").tobytes()
+            pair, found = whole, Counter()
+            for length in range(2, LONGEST + 1):
+                at = np.flatnonzero(whole).tolist()
+                found.update([encoded[4 * i : 4 * (i + length)] for i in at])
+                whole = whole[:-1] & pair[length - 1 :]
+            trie.add(found.items())
+            if len(words.words) > 2 * HELD:
+                yield from map(run, trie.spill(0))
+                words = _Words()
+            elif trie.size > HELD:
+                yield from map(run, trie.spill(HELD // 2))
         yield from map(run, trie.spill(0))
 
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
     return (
         texts.mapInArrow(count, result)
         .withColumn("prefix", F.substring_index("phrase", " ", 3))
@@ -216,16 +271,22 @@ def count_phrases(
 def frequent_phrases(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``LONGEST`` words found ``min_count`` times, and all words of each language.
 
-    A phrase is never more frequent than its parts, so longer ones are counted only where their
-    words, then their pairs of words are frequent.
+    A phrase is never more frequent than its parts, so pairs are looked at only where both words
+    are frequent, and phrases are counted only where all their pairs may be.
     """
-    words = durable(count_phrases(docs, [1]))
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
+    words = durable(
+        map_batches(texts, _word_counts, "lang string, phrase string, f long")
+        .groupBy("lang", "phrase")
+        .agg(F.lit(1).alias("words"), F.sum("f").alias("f"))
+    )
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
     often = F.col("f") >= min_count
     words = words.where(often)
-    pairs = durable(count_phrases(docs, [2], 1, _frequent(words, 1)).where(often))
-    longer = count_phrases(docs, list(range(3, LONGEST + 1)), 2, _frequent(pairs, 2)).where(often)
-    return durable(words.union(pairs).union(longer)), durable(totals)
+    marks = _marks(map_batches(words.select("lang", "phrase"), _word_places, "place long"))
+    pairs = _frequent_pairs(texts, marks, min_count)
+    longer = count_phrases(texts, pairs).where(often)
+    return durable(words.union(longer)), durable(totals)
 
 
 def _joined(words: Column, first: Column | int, count: Column | int) -> Column:

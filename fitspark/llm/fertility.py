@@ -28,6 +28,8 @@ MIN_WORDS, MAX_REPEATED = 20, 30
 CHUNK = 1000
 #: Half the width of a band, in quartile distances of its language.
 WIDTH = 2.0
+#: Parts that a language's documents are judged in.
+DEALS = 64
 #: Each measure's rejected sides, and what a band widens by for a text of one token. It
 #: shrinks with the root of the tokens, as chance does.
 MEASURES = {
@@ -216,11 +218,15 @@ def judge(docs: DataFrame, model_file: str, width: float = WIDTH) -> DataFrame:
     reason = F.when(F.col("base_failed"), "plain rules")
     for name in MEASURES:
         reason = reason.when(_outside(name, width), name)
-    judged = measured.join(limits, F.col("language") == F.col("band"), "left")
+    # A language may hold most documents, so its band goes to several tasks.
+    limits = limits.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1))))
+    dealt = measured.withColumn("dealt", F.pmod(F.xxhash64("doc_id"), F.lit(DEALS)))
+    met = (F.col("language") == F.col("band")) & (F.col("dealt") == F.col("deal"))
+    judged = dealt.join(limits, met, "left")
     return (
         judged.withColumn("reason", reason)
         .withColumn("kept", F.col("reason").isNull())
-        .drop("band", *[f"{name}_band" for name in MEASURES])
+        .drop("band", "deal", "dealt", *[f"{name}_band" for name in MEASURES])
     )
 
 

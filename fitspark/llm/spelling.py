@@ -60,17 +60,25 @@ def one_edit_apart(a: str, b: str) -> bool:
 
 
 class VectorTrie:
-    """Words of one subtree, arranged by their counts of one letter group after another."""
+    """Words of one subtree, arranged by their counts of one letter group after another.
 
-    def __init__(self) -> None:
+    Words have at least ``2 * end`` letters, so one edit leaves the first or the last ``end``
+    alone. A leaf lists its words under both, and a search verifies only those that share one.
+    """
+
+    def __init__(self, end: int) -> None:
         self.top: dict = {}
+        self.end = end
+
+    def _ends(self, word: str) -> tuple[str, str]:
+        return word[: self.end] + "*", "*" + word[len(word) - self.end :]
 
     def add(self, word: str, n: int) -> None:
         node = self.top
-        counts = group_counts(word)[PREFIX:]
-        for count in counts[:-1]:
+        for count in group_counts(word)[PREFIX:]:
             node = node.setdefault(count, {})
-        node.setdefault(counts[-1], []).append((word, n))
+        for end in self._ends(word):
+            node.setdefault(end, []).append((word, n))
 
     def near(self, word: str, surplus: int, deficit: int) -> list[tuple[int, str]]:
         """Words one edit from ``word``, as (-n, word).
@@ -79,12 +87,16 @@ class VectorTrie:
         (``surplus``) and one fewer in one group (``deficit``); what is left of both is
         spent on the way down.
         """
-        counts, found = group_counts(word), []
+        counts, found, (first, last) = group_counts(word), [], self._ends(word)
         open_nodes = [(self.top, PREFIX, surplus, deficit)]
         while open_nodes:
             node, at, more, fewer = open_nodes.pop()
             if at == GROUPS:
-                found += [(-n, other) for other, n in node if one_edit_apart(word, other)]
+                alike = node.get(first, [])
+                if last in node:
+                    begin = first[:-1]
+                    alike = alike + [x for x in node[last] if not x[0].startswith(begin)]
+                found += [(-n, other) for other, n in alike if one_edit_apart(word, other)]
                 continue
             count = counts[at]
             if count in node:
@@ -104,25 +116,25 @@ def _home(word: str, n: int) -> list[tuple]:
     return [(_subtree(group_counts(word)[:PREFIX]), word, n)]
 
 
-def _visits(word: str) -> list[tuple]:
+def _visits(word: str) -> Iterator[tuple]:
     """Subtrees that can hold words near ``word``, with the surplus and deficit left there."""
     own = group_counts(word)[:PREFIX]
-    found = [(_subtree(own), word, 1, 1)]
-    change = lambda *steps: [c + sum(s for g, s in steps if g == i) for i, c in enumerate(own)]
-    held = [group for group in range(PREFIX) if own[group]]
-    found += [(_subtree(change((g, -1))), word, 0, 1) for g in held]
-    found += [(_subtree(change((g, 1))), word, 1, 0) for g in range(PREFIX)]
-    found += [
-        (_subtree(change((a, -1), (b, 1))), word, 0, 0) for a in held for b in range(PREFIX) if a != b
-    ]
-    return found
-
-
-def near_words(words: DataFrame) -> DataFrame:
+    for less in [None, *(group for group in range(PREFIX) if own[group])]:
+        for more in [None, *range(PREFIX)]:
+            if less is None or less != more:
+                counts = own.copy()
+                if less is not None:
+                    counts[less] -= 1
+                if more is not None:
+                    counts[more] += 1
+                yield _subtree(counts), word, int(less is None), int(more is None)
+
+
+def near_words(words: DataFrame, min_chars: int) -> DataFrame:
     """For each word of ``words`` (``word``, ``n``) with near ones: how many, and the most frequent.
 
     Returns ``word``, ``n_near`` and ``best``, a struct of ``minus_n`` and ``word``; ties go to the
-    word first in code-point order. Subtrees of the trie are worked on apart from each other. One with
+    word first in code-point order. Words have at least ``min_chars`` letters. Subtrees of the trie are worked on apart from each other. One with
     very many words is dealt to several tries, which each of its visitors then asks.
     """
     homes = durable(map_rows(words.select("word", "n"), _home, "subtree string, word string, n long"))
@@ -146,15 +158,16 @@ def near_words(words: DataFrame) -> DataFrame:
         "more",
         "fewer",
     )
+    end = min_chars // 2
     result = StructType.fromDDL("word string, n_near long, minus_n long, near string")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrow, at, trie = to_arrow_schema(result), None, VectorTrie()
+        arrow, at, trie = to_arrow_schema(result), None, VectorTrie(end)
         for batch in batches:
             found = []
             for subtree, part, asks, word, n, more, fewer in zip(*[c.to_pylist() for c in batch.columns]):
                 if (subtree, part) != at:
-                    at, trie = (subtree, part), VectorTrie()
+                    at, trie = (subtree, part), VectorTrie(end)
                 if not asks:
                     trie.add(word, n)
                 elif near := trie.near(word, more, fewer):
@@ -202,7 +215,7 @@ def group_variants(
     as often as they occur. Other columns are ignored.
     """
     words = durable(count_words(docs, min_chars, min_count))
-    near = near_words(words)
+    near = near_words(words, min_chars)
     is_form = F.expr("-best.minus_n") >= factor * F.col("n")
     found = durable(
         words.join(near, "word", "left").select(
