@@ -7,6 +7,8 @@ with a header line. Every output table is written as Parquet to
 ``<output>/<name>``, which must not exist yet. ``ingest-csv`` instead appends
 the not yet seen CSV files of ``--input`` to the Parquet table at ``--output``,
 keeping its progress in ``--checkpoint`` so reruns add each file exactly once.
+``inactivity-train`` saves a model in the new folder ``--output``, and ``inactivity-score``
+ranks the newest month's subscribers with that ``--model``.
 An existing session (for example from ``spark-submit``) is used as it is; a new
 one is created without the web UI unless ``--spark-ui`` is given.
 """
@@ -50,7 +52,7 @@ def run(spark: SparkSession, args) -> dict[str, DataFrame]:
     from fitspark.plans import courses, gym, houses, subscribers, trials, tuned
 
     w = args.workflow
-    share = 0.1 if w in ("engagement", "inactivity") else 0.2
+    share = 0.1 if w in ("engagement", "inactivity", "inactivity-train") else 0.2
     args.holdout = share if args.holdout is None else args.holdout
     args.validation = share if args.validation is None else args.validation
     if w == "gym-reps":
@@ -81,13 +83,24 @@ def run(spark: SparkSession, args) -> dict[str, DataFrame]:
             categorical=_names(args.categorical, houses.CATEGORY_COLUMNS),
         )
         return _tuned_outputs(spark, run_, "validation_r2", tuned, tuning, linear=True)
-    if w in ("engagement", "inactivity"):
+    if w == "inactivity-score":
+        if not args.model:
+            raise SystemExit("inactivity-score needs --model")
+        return {"watchlist": subscribers.watchlist(_read(spark, args, "subscriber_views"), args.model)}
+    if w in ("engagement", "inactivity", "inactivity-train"):
         views = _read(spark, args, "subscriber_views")
         grid = _floats(args.reg_params or "0.01,0.1,0.3,0.5,0.7,1")
         columns = dict(
             numeric=_names(args.numeric, subscribers.NUMERIC_FEATURES),
             categorical=_names(args.categorical, subscribers.CATEGORIES),
         )
+        if w == "inactivity-train":
+            subscribers.train_inactivity(
+                views, args.output, args.seed, validation=args.validation, reg_params=grid,
+                elastic_nets=_floats(args.elastic_nets), exclude_cancelled=not args.keep_cancelled,
+                selection=args.selection, **columns
+            )
+            return {}
         if w == "engagement":
             run_ = subscribers.engagement_model(
                 views, args.seed, args.holdout, args.validation, grid, _floats(args.elastic_nets),
@@ -124,7 +137,7 @@ def run(spark: SparkSession, args) -> dict[str, DataFrame]:
         recs = courses.recommendations(
             _read(spark, args, "course_views"), args.seed, args.k,
             user=args.user_col, item=args.item_col, share=args.share_col, factor=args.factor,
-            rank=args.rank, max_iter=args.iterations, reg_param=args.als_reg,
+            rank=args.rank, max_iter=args.iterations, reg_param=args.als_reg, user_blocks=args.user_blocks,
         )
         return {"recommendations": recs}
     raise SystemExit(f"unknown workflow {w}")
@@ -147,7 +160,7 @@ def parser() -> argparse.ArgumentParser:
         "workflow",
         choices=[
             "gym-reps", "gym-segments", "house-screening", "house-price", "engagement",
-            "inactivity", "trial-trees", "course-recs", "ingest-csv",
+            "inactivity", "inactivity-train", "inactivity-score", "trial-trees", "course-recs", "ingest-csv",
         ],
     )
     p.add_argument("--input", required=True, help="Parquet path, or CSV file, glob or folder")
@@ -174,6 +187,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--rank", type=int, default=10)
     p.add_argument("--iterations", type=int, default=10)
     p.add_argument("--als-reg", type=float, default=0.1)
+    p.add_argument("--user-blocks", type=int, default=10, help="blocks that ALS deals users to; raise with their number")
     p.add_argument("--max-depth", type=int, default=3, help="depth of the trial trees")
     p.add_argument("--trees", type=int, default=20, help="trees in the trial forest")
     p.add_argument("--keep-cancelled", action="store_true", help="train on cancelled subscribers too")
@@ -182,6 +196,7 @@ def parser() -> argparse.ArgumentParser:
     )
     p.add_argument("--table", default="subscriber_views", help="declared schema used by ingest-csv")
     p.add_argument("--checkpoint", default=None, help="durable progress folder for ingest-csv")
+    p.add_argument("--model", default=None, help="model folder that inactivity-train wrote, for inactivity-score")
     p.add_argument("--spark-ui", action="store_true", help="start Spark's web UI when creating the session")
     return p
 

@@ -173,13 +173,15 @@ def fit_als(rating_rows: DataFrame, seed: int = 42, **params):
     return recommend.als(seed=seed, **params).fit(rating_rows)
 
 
-def als_factors(views: DataFrame, seed: int = 42) -> DataFrame:
+def als_factors(views: DataFrame, seed: int = 42, user_blocks: int = 10) -> DataFrame:
     """``(side, id, factors)`` for every user and course with a rating."""
-    model = fit_als(ratings(views, keep_nulls=False), seed)
+    model = fit_als(ratings(views, keep_nulls=False), seed, user_blocks=user_blocks)
     return recommend.factor_table(model)
 
 
-def als_holdout(views: DataFrame, seed: int = 42, holdout: float = 0.1, cold_start: str = "nan") -> DataFrame:
+def als_holdout(
+    views: DataFrame, seed: int = 42, holdout: float = 0.1, cold_start: str = "nan", user_blocks: int = 10
+) -> DataFrame:
     """Held-out ratings (about 10%) with the prediction of a model fitted on the rest.
 
     ``cold`` marks rows whose user or course has no rating in the fitting part;
@@ -187,7 +189,7 @@ def als_holdout(views: DataFrame, seed: int = 42, holdout: float = 0.1, cold_sta
     """
     keyed = durable(add_row_key(ratings(views, keep_nulls=False)))
     train, hold = split_parts(keyed, holdout, seed)
-    model = fit_als(train.drop("_row_key"), seed, cold_start=cold_start)
+    model = fit_als(train.drop("_row_key"), seed, cold_start=cold_start, user_blocks=user_blocks)
     scored = model.transform(hold.drop("_row_key"))
     return scored.select(
         "userId", "courseId", "rating",
@@ -290,7 +292,9 @@ def _best_courses(model, tested: DataFrame, k: int, most: int) -> DataFrame:
     return tested.join(best.select("userId", F.col("recommendations.courseId").alias("courses")), "userId")
 
 
-def recommendations_preview(views: DataFrame, seed: int = 42, users: int = 5, k: int = TOP_K) -> DataFrame:
+def recommendations_preview(
+    views: DataFrame, seed: int = 42, users: int = 5, k: int = TOP_K, user_blocks: int = 10
+) -> DataFrame:
     """Top-``k`` lists of the ``users`` smallest user ids, beside each one's raw rows.
 
     ``history`` lists the user's rows as (courseId, rating) pairs sorted by
@@ -298,7 +302,7 @@ def recommendations_preview(views: DataFrame, seed: int = 42, users: int = 5, k:
     scored.
     """
     rated = ratings(views, keep_nulls=False)
-    model = fit_als(rated, seed)
+    model = fit_als(rated, seed, user_blocks=user_blocks)
     chosen = rated.select("userId").distinct().orderBy("userId").limit(users)
     recs = recommend.top_k(model, k, users=chosen)
     history = (

@@ -296,13 +296,13 @@ def newest_month(views: DataFrame) -> datetime.date | None:
 def train_inactivity(views: DataFrame, path: str, seed: int = 42, **options) -> None:
     """Fit the tuned inactivity model on all months before the newest and save it.
 
-    The new folder ``path`` gets the model and its category encodings; ``options`` go
+    The new folder ``path`` gets the model with its columns and category encodings; ``options`` go
     to :func:`inactivity_model`.
     """
     past = views.where(F.col("observation_date") < F.lit(newest_month(views)))
     run = inactivity_model(past, seed, holdout=0.0, **options)
     run.model.save(f"{path}/model")
-    run.features.save(f"{path}/categories", views.sparkSession)
+    run.features.save(f"{path}/features", views.sparkSession)
 
 
 def watchlist(views: DataFrame, path: str) -> DataFrame:
@@ -315,7 +315,7 @@ def watchlist(views: DataFrame, path: str) -> DataFrame:
     """
     spark = views.sparkSession
     model = LogisticRegressionModel.load(f"{path}/model")
-    features = Features.load(f"{path}/categories", spark, FEATURES)
+    features = Features.load(f"{path}/features", spark)
     newest = active_rows(views).where(F.col("observation_date") == F.lit(newest_month(views)))
     scored = model.transform(features.vectors(newest))
     risks = scored.groupBy("subscriber_id", "observation_date").agg(

@@ -51,15 +51,19 @@ class Features:
     dictionaries: dict[str, list[str]]
 
     def save(self, path: str, spark: SparkSession) -> None:
-        """Write the dictionaries to the new folder ``path``."""
+        """Write the spec and the dictionaries to the new folder ``path``."""
+        schema = "numeric array<string>, categorical array<string>, drop_last boolean, handle_invalid string"
+        spec = (list(self.spec.numeric), list(self.spec.categorical), self.spec.drop_last, self.spec.handle_invalid)
+        spark.createDataFrame([spec], schema).write.parquet(f"{path}/columns")
         rows = [(c, i, v) for c, values in self.dictionaries.items() for i, v in enumerate(values)]
-        spark.createDataFrame(rows, "column string, index int, value string").write.parquet(path)
+        spark.createDataFrame(rows, "column string, index int, value string").write.parquet(f"{path}/categories")
 
     @classmethod
-    def load(cls, path: str, spark: SparkSession, spec: FeatureSpec) -> "Features":
-        """Read dictionaries that :meth:`save` wrote for ``spec``."""
+    def load(cls, path: str, spark: SparkSession) -> "Features":
+        """Read what :meth:`save` wrote: the same columns in the same order."""
+        spec = FeatureSpec(**spark.read.parquet(f"{path}/columns").head().asDict())
         dictionaries: dict[str, list[str]] = {c: [] for c in spec.categorical}
-        for row in spark.read.parquet(path).orderBy("column", "index").collect():
+        for row in spark.read.parquet(f"{path}/categories").orderBy("column", "index").collect():
             dictionaries[row["column"]].append(row["value"])
         return cls(spec, dictionaries)
 
