@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -168,6 +169,33 @@ def also_watched(views: DataFrame, k: int = TOP_K) -> DataFrame:
     )
 
 
+def bundles(views: DataFrame, support: float = 0.01) -> DataFrame:
+    """Sets of two or more courses that at least a ``support`` share of all viewers watched.
+
+    Returns ``courses`` (ascending), ``viewers``, ``support`` and ``lift``: how much more often the set is
+    watched than if its courses were chosen independently. Sets are mined by FP-growth, which
+    deals viewers' courses out by course and has no limit on a set's size.
+    """
+    watched = durable(
+        recommend.watched_items(views.where("userId is not null and courseId is not null")).select("watched")
+    )
+    users = watched.count()
+    # A little less than asked for, because the share is rounded; the exact limit follows.
+    miner = FPGrowth(itemsCol="watched", minSupport=support * (1 - 1e-9))
+    found = durable(miner.fit(watched).freqItemsets.where(F.col("freq") >= support * (1 - 1e-12) * users))
+    share = (F.col("freq") / users).alias("support")
+    single = found.where("size(items) = 1").select(F.col("items")[0].alias("course"), share.alias("alone"))
+    sets = found.where("size(items) > 1").select(
+        F.array_sort("items").alias("courses"), F.col("freq").alias("viewers"), share
+    )
+    return (
+        sets.withColumn("course", F.explode("courses"))
+        .join(single, "course")
+        .groupBy("courses", "viewers", "support")
+        .agg((F.first("support") / F.product("alone")).alias("lift"))
+    )
+
+
 def fit_als(rating_rows: DataFrame, seed: int = 42, **params):
     """Fit ALS on rating rows; ``params`` go to :func:`fitspark.operators.recommend.als`."""
     return recommend.als(seed=seed, **params).fit(rating_rows)
@@ -379,3 +407,8 @@ def course_recommender_test(spark: SparkSession, folder: str) -> DataFrame:
 def course_recs_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Top-five lists of five users beside their raw rows."""
     return recommendations_preview(_views(spark, folder))
+
+
+def course_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of courses that at least one viewer in a hundred has all watched."""
+    return bundles(_views(spark, folder))

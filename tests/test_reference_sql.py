@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from fitspark.plans import courses, gym, houses, subscribers, trials
+from fitspark.plans import courses, gym, houses, market, retention, subscribers, trials
 from tests.compare import assert_same
 
 CASES = [
@@ -36,6 +36,9 @@ CASES = [
     (courses.course_rating_scale, courses.COURSE_RATING_SCALE_SQL),
     (courses.course_popularity, courses.COURSE_POPULARITY_SQL),
     (courses.course_also_watched, courses.COURSE_ALSO_WATCHED_SQL),
+    (market.house_comparable_sales, market.HOUSE_COMPARABLE_SALES_SQL),
+    (retention.subscriber_survival, retention.SUBSCRIBER_SURVIVAL_SQL),
+    (retention.subscriber_feature_drift, retention.SUBSCRIBER_FEATURE_DRIFT_SQL),
     (courses.course_watch_history, courses.COURSE_WATCH_HISTORY_SQL),
 ]
 
