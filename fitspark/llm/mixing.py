@@ -119,18 +119,31 @@ def _round_rates(rows: Iterable[tuple[int, int, float]]) -> list[int]:
 def _rounded(rated: DataFrame, *together: str) -> DataFrame:
     """Replace ``rate`` by whole ``copies``, for rows with equal ``together`` at once."""
 
+    columns = ["doc_id", "source", "size", "repeats", "source_size", "target", "copies"]
+
     def rounded(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["size", "doc_id"], ascending=[False, True])
+        group = group.sort_values(["size", "named", "doc_id"], ascending=[False, False, True])
         rows = zip(group["size"], group["repeats"], group["rate"], strict=True)
-        return group.assign(copies=_round_rates(rows))[
-            ["doc_id", "source", "size", "repeats", "source_size", "target", "copies"]
-        ]
+        return group.assign(copies=_round_rates(rows))[[*columns, "named"]]
 
-    return rated.groupBy(*together).applyInPandas(
+    # A NULL among whole numbers would turn all of a group's ids into floating-point ones.
+    whole = rated.withColumns(
+        {"named": F.col("doc_id").isNotNull(), "doc_id": F.coalesce("doc_id", F.lit(0)).cast("long")}
+    )
+    copies = whole.groupBy(*together).applyInPandas(
         rounded,
         "doc_id long, source string, size long, repeats long, source_size long, "
-        "target double, copies long",
+        "target double, copies long, named boolean",
     )
+    return copies.withColumn("doc_id", F.when(F.col("named"), F.col("doc_id"))).select(*columns)
+
+
+def _source_rates(
+    sized: DataFrame, targets: dict[str | None, float], cap: float
+) -> dict[str | None, float]:
+    """Balanced rate of each source for documents with ``size`` and ``repeats``."""
+    cells = sized.groupBy("source").agg(F.sum(F.col("size") * F.col("repeats")).alias("size"))
+    return {r["source"]: r["rate"] for r in balanced_rates(cells, {"source": targets}, cap).collect()}
 
 
 def mix_copies(
@@ -148,8 +161,8 @@ def mix_copies(
     nothing to a target and are taken at their source's rate. NULL sources form
     one source. An empty table gives no rows. Reruns give the same copies.
 
-    A source's large documents are rounded first. What they give too much or too
-    little changes the rate of all its other documents alike. These are rounded in
+    A source's large documents, a thousand at most, are rounded first. Then the rates of all
+    others are balanced again for what is left of each target. These are rounded in
     sets of similar sizes, so that none outweighs its set.
     """
     sized = docs.select(
@@ -159,33 +172,25 @@ def mix_copies(
     words = F.col("size") * F.col("repeats")
     sized = sized.withColumn("digits", F.length(F.bin(words)))
     found = sized.groupBy("source", "digits").agg(F.sum(words), F.count("*")).collect()
-    sizes, rows = Counter(), Counter()
-    for source, _, size, count in found:
+    sizes: Counter[str | None] = Counter()
+    for source, _, size, _ in found:
         sizes[source] += size
-        rows[source] += count
     targets = weighted_targets(list(sizes.items()), weights, share, cap)
-    rates = balanced_rates(sized.select("source", words.alias("size")), {"source": targets}, cap)
-    rates = dict(rates.groupBy("source").agg(F.first("rate")).collect())
+    rates = _source_rates(sized, targets, cap)
     table = docs.sparkSession.createDataFrame(
-        [
-            (s, n, float(targets[s]), rates[s], n * LARGE if rows[s] >= ROUNDING_GROUP else -1.0)
-            for s, n in sizes.items()
-        ],
+        [(s, n, float(targets[s]), rates[s], n * LARGE) for s, n in sizes.items()],
         "name string, source_size long, target double, rate double, limit double",
     )
-    rated = sized.join(table, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    rated = durable(sized.join(table, F.col("source").eqNullSafe(F.col("name"))).drop("name"))
     first = durable(_rounded(rated.where(words > F.col("limit")), "source"))
     taken = first.groupBy("source").agg(F.sum(words), F.sum(words * F.col("copies"))).collect()
-    taken = {source: (size, given) for source, size, given in taken}
-
-    def rate_left(source: str | None) -> float:
-        size, given = taken.get(source, (0, 0))
-        if size in (0, sizes[source]):
-            return rates[source]
-        return min(max((targets[source] - given) / (sizes[source] - size), 0.0), float(cap))
-
+    given = {source: given for source, _, given in taken}
+    only_large = {source for source, size, _ in taken if size == sizes[source]}
+    left = {source: target - given.get(source, 0) for source, target in targets.items()}
+    others_rates = _source_rates(rated.where(words <= F.col("limit")), left, cap)
+    rates |= {source: rate for source, rate in others_rates.items() if source not in only_large}
     sets = docs.sparkSession.createDataFrame(
-        [(s, d, rate_left(s), count // ROUNDING_GROUP + 1) for s, d, _, count in found],
+        [(s, d, rates[s], count // ROUNDING_GROUP + 1) for s, d, _, count in found],
         "name string, length int, rate double, sets long",
     )
     same = F.col("source").eqNullSafe(F.col("name")) & (F.col("digits") == F.col("length"))
@@ -196,23 +201,22 @@ def mix_copies(
 
 def mix(docs: DataFrame, **options) -> DataFrame:
     """Rows of ``docs``, with all their columns, as often as the mix takes them."""
-    copies = mix_copies(docs, **options).select(
-        F.col("doc_id").alias("mix_id"),
-        F.col("source").alias("mix_source"),
-        F.col("size").alias("mix_size"),
-        F.col("copies").alias("mix_copies"),
+    copies = mix_copies(docs, **options).where("copies > 0")
+    # Packed, so that no column of the documents can clash with those of the mix.
+    packed = docs.select(
+        F.struct("*").alias("row"),
+        F.col("doc_id").alias("row_id"),
+        F.col("source").alias("row_source"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).alias("row_size"),
     )
-    size = F.coalesce(F.regexp_count(docs["text"], F.lit(WORD)), F.lit(0))
     same = (
-        docs["doc_id"].eqNullSafe(F.col("mix_id"))
-        & docs["source"].eqNullSafe(F.col("mix_source"))
-        & (size == F.col("mix_size"))
-    )
-    taken = docs.join(copies.where("mix_copies > 0"), same)
-    repeated = taken.withColumn(
-        "mix_copies", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int")))
+        F.col("row_id").eqNullSafe(F.col("doc_id"))
+        & F.col("row_source").eqNullSafe(F.col("source"))
+        & (F.col("row_size") == F.col("size"))
     )
-    return repeated.select(*[docs[c] for c in docs.columns])
+    taken = packed.join(copies, same)
+    copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
+    return taken.select("row", copy).select("row.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

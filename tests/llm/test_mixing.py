@@ -74,3 +74,13 @@ def test_one_very_long_text_changes_all_others_alike(spark):
     assert copies[7000] == 1
     assert sum(others) == pytest.approx(2200, abs=5)
     assert all(sum(others[i : i + 700]) == pytest.approx(220, abs=25) for i in range(0, 7000, 700))
+
+
+def test_large_ids_and_clashing_columns_survive(spark):
+    first = 2**53 + 1
+    rows = [(first + 2 * i, "some words", "a", i, 1, 2, "x") for i in range(40)] + [(None, "more", "a", 0, 1, 2, "x")]
+    columns = "mix_id long, mix_size int, copies int, row string"
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, source string, {columns}")
+    mixed = mixing.mix(docs, share=1.0)
+    assert mixed.columns == docs.columns
+    assert sorted(mixed.collect(), key=str) == sorted(docs.collect(), key=str)
