@@ -30,7 +30,7 @@ BURST, HELD = 4_096, 400_000
 #: Words of a phrase that lead through the trie before only containers follow.
 DEPTH = 2
 #: Bits of the table that tells frequent phrases. More phrases than bits make it useless, not wrong.
-BITS = 1 << 27
+BITS = 1 << 28
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -180,14 +180,17 @@ def _word_places(langs: list, words: list) -> tuple:
     return (_places([numbered.hashed()]),)
 
 
-def _spans(ids: np.ndarray, words: int, table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which positions start ``words`` words of one piece that are marked in ``table``."""
-    count = max(len(ids) - words + 1, 0)
-    known = np.logical_and.reduce([ids[k : k + count] >= 0 for k in range(words)])
-    at = np.flatnonzero(known)
-    places = _places([hashes[ids[at + k]] for k in range(words)])
-    known[at] = table[places // 32] >> (places % 32).astype(np.uint32) & 1 == 1
-    return known
+def _marked(
+    ids: np.ndarray, starts: np.ndarray, words: int, hashes: np.ndarray, table: np.ndarray
+) -> np.ndarray:
+    """Which of the positions in ``starts`` begin ``words`` words that are marked in ``table``."""
+    places = _places([hashes[ids[starts + k]] for k in range(words)])
+    return table[places // 32] >> (places % 32).astype(np.uint32) & 1 == 1
+
+
+def _longer(starts: np.ndarray) -> np.ndarray:
+    """Positions that begin a phrase one word longer, whose first and last words both begin one."""
+    return starts[:-1][np.diff(starts) == 1]
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
@@ -196,10 +199,10 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
             yield tuple(column.to_pylist() for column in batch.slice(start, ROWS).columns)
 
 
-def _frequent_pairs(texts: DataFrame, words: Broadcast, min_count: int) -> Broadcast:
-    """Table that marks every pair of marked words found ``min_count`` times, and few others.
+def _frequent_places(texts: DataFrame, words: Broadcast, min_count: int) -> Broadcast:
+    """Table that marks each phrase of marked words found ``min_count`` times, and few others.
 
-    Pairs are counted by their place in the table, so there are no more sums than places.
+    Phrases are counted by their place in the table, so there are no more sums than places.
     """
     result = StructType.fromDDL("place long, n long")
 
@@ -209,10 +212,12 @@ def _frequent_pairs(texts: DataFrame, words: Broadcast, min_count: int) -> Broad
         counted = lambda: record_batch(np.unique(np.concatenate(held), return_counts=True), arrow)
         for langs, rows in _batches(batches):
             ids = numbered.number(langs, rows)
-            hashes, single = numbered.hashed(), _spans(ids, 1, table, numbered.hashed())
-            at = np.flatnonzero(single[:-1] & single[1:])
-            held.append(_places([hashes[ids[at]], hashes[ids[at + 1]]]))
-            if sum(map(len, held)) > 10 * HELD:
+            hashes, starts = numbered.hashed(), np.flatnonzero(ids >= 0)
+            starts = starts[_marked(ids, starts, 1, hashes, table)]
+            for length in range(2, LONGEST + 1):
+                starts = _longer(starts)
+                held.append(_places([hashes[ids[starts + k]] for k in range(length)]))
+            if sum(map(len, held)) > 5 * HELD:
                 yield counted()
                 held = []
             if len(numbered.words) > HELD:
@@ -224,11 +229,11 @@ def _frequent_pairs(texts: DataFrame, words: Broadcast, min_count: int) -> Broad
     return _marks(sums.where(F.col("n") >= min_count))
 
 
-def count_phrases(texts: DataFrame, pairs: Broadcast) -> DataFrame:
+def count_phrases(texts: DataFrame, frequent: Broadcast) -> DataFrame:
     """How often phrases of two to ``LONGEST`` words occur: ``lang``, ``phrase``, ``words`` and ``f``.
 
-    Phrases with a pair of words not marked in ``pairs`` are left out. Each task counts in a
-    trie of bounded size and spills subtrees as sorted runs. Runs are merged by the first
+    Those not marked in ``frequent``, or with a part that isn't, are left out. Each task counts
+    in a trie of bounded size and spills subtrees as sorted runs. Runs are merged by the first
     three words of their phrases, so even those that begin with the most common pair of
     words spread over many partitions.
     """
@@ -236,7 +241,7 @@ def count_phrases(texts: DataFrame, pairs: Broadcast) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow, words, trie = to_arrow_schema(result), _Words(), HatTrie()
-        table = np.frombuffer(pairs.value, "<u4")
+        table = np.frombuffer(frequent.value, "<u4")
 
         def run(phrases: list[tuple[bytes, int]]) -> pa.RecordBatch:
             texts = zip(*[words.phrase(ids) for ids, _ in phrases], strict=True)
@@ -244,14 +249,14 @@ def count_phrases(texts: DataFrame, pairs: Broadcast) -> DataFrame:
 
         for langs, rows in _batches(batches):
             ids = words.number(langs, rows)
-            whole, encoded = _spans(ids, 2, table, words.hashed()), ids.astype(">i4").tobytes()
-            pair, found = whole, Counter()
+            hashes, starts = words.hashed(), np.flatnonzero(ids >= 0)
+            encoded, found = ids.astype(">i4").tobytes(), Counter()
             for length in range(2, LONGEST + 1):
-                at = np.flatnonzero(whole).tolist()
-                found.update([encoded[4 * i : 4 * (i + length)] for i in at])
-                whole = whole[:-1] & pair[length - 1 :]
+                starts = _longer(starts)
+                starts = starts[_marked(ids, starts, length, hashes, table)]
+                found.update([encoded[4 * i : 4 * (i + length)] for i in starts.tolist()])
             trie.add(found.items())
-            if len(words.words) > 2 * HELD:
+            if len(words.words) > HELD:
                 yield from map(run, trie.spill(0))
                 words = _Words()
             elif trie.size > HELD:
@@ -271,8 +276,9 @@ def count_phrases(texts: DataFrame, pairs: Broadcast) -> DataFrame:
 def frequent_phrases(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``LONGEST`` words found ``min_count`` times, and all words of each language.
 
-    A phrase is never more frequent than its parts, so pairs are looked at only where both words
-    are frequent, and phrases are counted only where all their pairs may be.
+    A phrase is never more frequent than its words, so only phrases of frequent words are looked
+    at. They are counted twice: by their place in a table of fixed size, then, where that shows
+    that they may be frequent, exactly.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
     words = durable(
@@ -284,8 +290,7 @@ def frequent_phrases(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFr
     often = F.col("f") >= min_count
     words = words.where(often)
     marks = _marks(map_batches(words.select("lang", "phrase"), _word_places, "place long"))
-    pairs = _frequent_pairs(texts, marks, min_count)
-    longer = count_phrases(texts, pairs).where(often)
+    longer = count_phrases(texts, _frequent_places(texts, marks, min_count)).where(often)
     return durable(words.union(longer)), durable(totals)
 
 
