@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fitspark.llm.arrow import ROWS, map_batches, record_batch, to_bytes
+from fitspark.llm.arrow import ROWS, record_batch, to_bytes
 from fitspark.session import durable
 from fitspark.sources.tables import read_table
 
@@ -26,7 +26,7 @@ _PLAIN = bytes.maketrans(
 #: Stands between two pieces. It can't be a word, because it ends a piece itself.
 _END = b"."
 #: Phrases that a hash container holds before it bursts, and that a whole trie holds.
-BURST, HELD = 4_096, 400_000
+BURST, HELD = 4_096, 200_000
 #: Words of a phrase that lead through the trie before only containers follow.
 DEPTH = 2
 #: Bits of the table that tells frequent phrases. More phrases than bits make it useless, not wrong.
@@ -116,6 +116,8 @@ class _Words:
         self.ids: dict[str, _Ids] = {}
         self.words: list[tuple[str, bytes]] = []
         self.hashes = np.zeros(0, np.uint64)
+        #: How many words the texts of each language had.
+        self.sizes: Counter[str] = Counter()
 
     def number(self, langs: list[str], texts: list[str]) -> np.ndarray:
         """Ids of the words of texts one after another, with -1 between their pieces."""
@@ -123,7 +125,9 @@ class _Words:
         for lang, text in zip(langs, texts, strict=True):
             if lang not in self.ids:
                 self.ids[lang] = _Ids(lang, self.words)
-            ids += map(self.ids[lang].__getitem__, _tokens(text))
+            words = _tokens(text)
+            self.sizes[lang] += len(words) - words.count(_END)
+            ids += map(self.ids[lang].__getitem__, words)
             ids.append(-1)
         return np.array(ids, np.int32)
 
@@ -149,37 +153,6 @@ def _places(hashes: list[np.ndarray]) -> np.ndarray:
     return (total >> np.uint64(65 - BITS.bit_length())).astype(np.int64)
 
 
-def _word_counts(langs: list, texts: list) -> tuple:
-    """How often each word occurs in a batch of texts."""
-    found: dict[str, Counter[bytes]] = defaultdict(Counter)
-    for lang, text in zip(langs, texts, strict=True):
-        found[lang].update(_tokens(text))
-    for words in found.values():
-        del words[_END]
-    return (
-        [lang for lang, words in found.items() for _ in words],
-        [word.decode("utf-8", "replace") for words in found.values() for word in words],
-        [n for words in found.values() for n in words.values()],
-    )
-
-
-def _marks(places: DataFrame) -> Broadcast:
-    """Table of bits, set at some ``place``s, as bytes."""
-    # At most one row for each 32 bits of the table comes here, however many phrases there are.
-    bits = places.groupBy(F.expr("place div 32").alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(place % 32 as int))")).alias("bits")
-    )
-    marks, table = bits.toArrow(), np.zeros(BITS // 32, "<u4")
-    table[marks["at"].to_numpy()] = marks["bits"].to_numpy()
-    return places.sparkSession.sparkContext.broadcast(table.tobytes())
-
-
-def _word_places(langs: list, words: list) -> tuple:
-    numbered = _Words()
-    numbered.words = [(lang, word.encode()) for lang, word in zip(langs, words, strict=True)]
-    return (_places([numbered.hashed()]),)
-
-
 def _marked(
     ids: np.ndarray, starts: np.ndarray, words: int, hashes: np.ndarray, table: np.ndarray
 ) -> np.ndarray:
@@ -199,25 +172,29 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
             yield tuple(column.to_pylist() for column in batch.slice(start, ROWS).columns)
 
 
-def _frequent_places(texts: DataFrame, words: Broadcast, min_count: int) -> Broadcast:
-    """Table that marks each phrase of marked words found ``min_count`` times, and few others.
+def _frequent_places(texts: DataFrame, min_count: int, words: Broadcast | None = None) -> Broadcast:
+    """Table of bits that marks each word found ``min_count`` times, and few others.
 
-    Phrases are counted by their place in the table, so there are no more sums than places.
+    Given such a table of words, longer phrases of them are marked in it too. Both are counted by
+    their place in the table, so there are no more sums than places.
     """
     result = StructType.fromDDL("place long, n long")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrow, numbered = to_arrow_schema(result), _Words()
-        table, held = np.frombuffer(words.value, "<u4"), []
+        arrow, numbered, held = to_arrow_schema(result), _Words(), []
+        table = np.frombuffer(words.value, "<u4") if words else None
         counted = lambda: record_batch(np.unique(np.concatenate(held), return_counts=True), arrow)
         for langs, rows in _batches(batches):
             ids = numbered.number(langs, rows)
             hashes, starts = numbered.hashed(), np.flatnonzero(ids >= 0)
-            starts = starts[_marked(ids, starts, 1, hashes, table)]
-            for length in range(2, LONGEST + 1):
-                starts = _longer(starts)
-                held.append(_places([hashes[ids[starts + k]] for k in range(length)]))
-            if sum(map(len, held)) > 5 * HELD:
+            if words is None:
+                held.append(_places([hashes[ids[starts]]]))
+            else:
+                starts = starts[_marked(ids, starts, 1, hashes, table)]
+                for length in range(2, LONGEST + 1):
+                    starts = _longer(starts)
+                    held.append(_places([hashes[ids[starts + k]] for k in range(length)]))
+            if sum(map(len, held)) > 8 * HELD:
                 yield counted()
                 held = []
             if len(numbered.words) > HELD:
@@ -226,13 +203,23 @@ def _frequent_places(texts: DataFrame, words: Broadcast, min_count: int) -> Broa
             yield counted()
 
     sums = texts.mapInArrow(count, result).groupBy("place").agg(F.sum("n").alias("n"))
-    return _marks(sums.where(F.col("n") >= min_count))
+    # At most one row for each 32 bits of the table comes here, however many phrases there are.
+    bits = (
+        sums.where(F.col("n") >= min_count)
+        .groupBy(F.expr("place div 32").alias("at"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 32 as int))")).alias("bits"))
+        .toArrow()
+    )
+    marks = np.frombuffer(words.value, "<u4").copy() if words else np.zeros(BITS // 32, "<u4")
+    marks[bits["at"].to_numpy()] |= bits["bits"].to_numpy().astype("<u4")
+    return texts.sparkSession.sparkContext.broadcast(marks.tobytes())
 
 
 def count_phrases(texts: DataFrame, frequent: Broadcast) -> DataFrame:
-    """How often phrases of two to ``LONGEST`` words occur: ``lang``, ``phrase``, ``words`` and ``f``.
+    """How often phrases of up to ``LONGEST`` words occur: ``lang``, ``phrase``, ``words`` and ``f``.
 
-    Those not marked in ``frequent``, or with a part that isn't, are left out. Each task counts
+    Those not marked in ``frequent``, or with a part that isn't, are left out. A phrase of no words
+    stands for all words of its language. Each task counts
     in a trie of bounded size and spills subtrees as sorted runs. Runs are merged by the first
     three words of their phrases, so even those that begin with the most common pair of
     words spread over many partitions.
@@ -247,21 +234,26 @@ def count_phrases(texts: DataFrame, frequent: Broadcast) -> DataFrame:
             texts = zip(*[words.phrase(ids) for ids, _ in phrases], strict=True)
             return record_batch([*texts, [n for _, n in phrases]], arrow)
 
+        def rest() -> Iterator[pa.RecordBatch]:
+            yield from map(run, trie.spill(0))
+            langs, size = list(words.sizes), len(words.sizes)
+            yield record_batch([langs, [""] * size, [0] * size, list(words.sizes.values())], arrow)
+
         for langs, rows in _batches(batches):
             ids = words.number(langs, rows)
             hashes, starts = words.hashed(), np.flatnonzero(ids >= 0)
             encoded, found = ids.astype(">i4").tobytes(), Counter()
-            for length in range(2, LONGEST + 1):
-                starts = _longer(starts)
+            for length in range(1, LONGEST + 1):
+                starts = starts if length == 1 else _longer(starts)
                 starts = starts[_marked(ids, starts, length, hashes, table)]
                 found.update([encoded[4 * i : 4 * (i + length)] for i in starts.tolist()])
             trie.add(found.items())
             if len(words.words) > HELD:
-                yield from map(run, trie.spill(0))
+                yield from rest()
                 words = _Words()
             elif trie.size > HELD:
                 yield from map(run, trie.spill(HELD // 2))
-        yield from map(run, trie.spill(0))
+        yield from rest()
 
     return (
         texts.mapInArrow(count, result)
@@ -276,22 +268,14 @@ def count_phrases(texts: DataFrame, frequent: Broadcast) -> DataFrame:
 def frequent_phrases(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``LONGEST`` words found ``min_count`` times, and all words of each language.
 
-    A phrase is never more frequent than its words, so only phrases of frequent words are looked
-    at. They are counted twice: by their place in a table of fixed size, then, where that shows
-    that they may be frequent, exactly.
+    A phrase is never more frequent than its words. So words are first counted by their place in a
+    table of fixed size, then phrases of frequent words. Only what may be frequent by its place
+    is counted exactly.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
-    words = durable(
-        map_batches(texts, _word_counts, "lang string, phrase string, f long")
-        .groupBy("lang", "phrase")
-        .agg(F.lit(1).alias("words"), F.sum("f").alias("f"))
-    )
-    totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
-    often = F.col("f") >= min_count
-    words = words.where(often)
-    marks = _marks(map_batches(words.select("lang", "phrase"), _word_places, "place long"))
-    longer = count_phrases(texts, _frequent_places(texts, marks, min_count)).where(often)
-    return durable(words.union(longer)), durable(totals)
+    frequent = _frequent_places(texts, min_count, _frequent_places(texts, min_count))
+    found = durable(count_phrases(texts, frequent).where((F.col("f") >= min_count) | (F.col("words") == 0)))
+    return found.where("words > 0"), found.where("words = 0").select("lang", F.col("f").alias("n"))
 
 
 def _joined(words: Column, first: Column | int, count: Column | int) -> Column:
