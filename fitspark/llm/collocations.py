@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +28,13 @@ _PLAIN = bytes.maketrans(
 #: Stands between two pieces. It can't be a word, because it ends a piece itself.
 _END = b"."
 #: Phrases that a hash container holds before it bursts, and that a whole trie holds.
-BURST, HELD = 4_096, 200_000
+BURST, HELD = 4_096, 400_000
 #: Words of a phrase that lead through the trie before only containers follow.
 DEPTH = 2
 #: Bits of the table that tells frequent phrases. More phrases than bits make it useless, not wrong.
 BITS = 1 << 28
+#: Places that are counted together.
+BLOCK = 1 << 16
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -97,25 +101,37 @@ class HatTrie:
 
 
 class _Ids(dict):
-    """Ids of the words of one language; -1 for the end of a piece."""
+    """Ids of the words of one language; -1 for rare words and for the end of a piece."""
 
-    def __init__(self, lang: str, words: list[tuple[str, bytes]]) -> None:
+    def __init__(self, lang: str, words: list[tuple[str, bytes]], table: bytes | None) -> None:
         super().__init__({_END: -1})
-        self.lang, self.words = lang, words
+        self.lang, self.words, self.table = lang, words, table
 
     def __missing__(self, word: bytes) -> int:
+        if self.table is not None:
+            place = _place(_hash(self.lang, word))
+            if not self.table[place // 8] >> place % 8 & 1:
+                return -1  # not kept, so that rare words take no memory
         self[word] = len(self.words)
         self.words.append((self.lang, word))
         return self[word]
 
 
+def _hash(lang: str, word: bytes) -> int:
+    return xxhash.xxh64_intdigest(word, xxhash.xxh32_intdigest(lang))
+
+
 class _Words:
-    """The words that a task has seen, numbered, with their hashes."""
+    """The words that a task has seen, numbered, with their hashes.
+
+    With a ``table`` of frequent words, others end a piece.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, table: bytes | None = None) -> None:
         self.ids: dict[str, _Ids] = {}
         self.words: list[tuple[str, bytes]] = []
         self.hashes = np.zeros(0, np.uint64)
+        self.table = table
         #: How many words the texts of each language had.
         self.sizes: Counter[str] = Counter()
 
@@ -124,7 +140,7 @@ class _Words:
         ids: list[int] = []
         for lang, text in zip(langs, texts, strict=True):
             if lang not in self.ids:
-                self.ids[lang] = _Ids(lang, self.words)
+                self.ids[lang] = _Ids(lang, self.words, self.table)
             words = _tokens(text)
             self.sizes[lang] += len(words) - words.count(_END)
             ids += map(self.ids[lang].__getitem__, words)
@@ -134,7 +150,7 @@ class _Words:
     def hashed(self) -> np.ndarray:
         """Hash of every word so far, which tells languages apart."""
         new = self.words[len(self.hashes) :]
-        found = (xxhash.xxh64_intdigest(w, xxhash.xxh32_intdigest(lang)) for lang, w in new)
+        found = (_hash(lang, word) for lang, word in new)
         self.hashes = np.append(self.hashes, np.fromiter(found, np.uint64, len(new)))
         return self.hashes
 
@@ -144,13 +160,18 @@ class _Words:
         return words[0][0], b" ".join(w for _, w in words).decode("utf-8", "replace"), len(words)
 
 
+def _place(word: int) -> int:
+    """What :func:`_places` gives for one word alone."""
+    return ((word ^ word >> 29) * int(_FACTOR) & 0xFFFFFFFFFFFFFFFF) >> 65 - BITS.bit_length()
+
+
 def _places(hashes: list[np.ndarray]) -> np.ndarray:
     """Place in the table of frequent phrases, from the hashes of a phrase's words."""
     total = np.zeros(len(hashes[0]), np.uint64)
     for word in hashes:
         total = (total ^ (total >> np.uint64(31))) * _FACTOR + word
     total = (total ^ (total >> np.uint64(29))) * _FACTOR
-    return (total >> np.uint64(65 - BITS.bit_length())).astype(np.int64)
+    return (total >> np.uint64(65 - BITS.bit_length())).astype(np.uint32)
 
 
 def _marked(
@@ -158,7 +179,7 @@ def _marked(
 ) -> np.ndarray:
     """Which of the positions in ``starts`` begin ``words`` words that are marked in ``table``."""
     places = _places([hashes[ids[starts + k]] for k in range(words)])
-    return table[places // 32] >> (places % 32).astype(np.uint32) & 1 == 1
+    return table[places // 8] >> (places % 8).astype(np.uint8) & 1 == 1
 
 
 def _longer(starts: np.ndarray) -> np.ndarray:
@@ -172,47 +193,64 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
             yield tuple(column.to_pylist() for column in batch.slice(start, ROWS).columns)
 
 
+def _blocks(places: np.ndarray, most: int) -> tuple[np.ndarray, list[bytes]]:
+    """Places block by block, each as two bytes and at most ``most`` times."""
+    places = np.sort(places)
+    places = places[np.append(np.ones(min(most, len(places)), bool), places[most:] != places[:-most])]
+    block = (places // BLOCK).astype(np.int64)
+    first = np.flatnonzero(np.diff(block, prepend=-1))
+    return block[first], [part.tobytes() for part in np.split(places.astype("<u2"), first)[1:]]
+
+
 def _frequent_places(texts: DataFrame, min_count: int, words: Broadcast | None = None) -> Broadcast:
     """Table of bits that marks each word found ``min_count`` times, and few others.
 
     Given such a table of words, longer phrases of them are marked in it too. Both are counted by
-    their place in the table, so there are no more sums than places.
+    their place in the table. A task reports no place more than ``min_count`` times at once, so
+    common phrases make no block of places large.
     """
-    result = StructType.fromDDL("place long, n long")
+    placed = StructType.fromDDL("block long, places binary")
+    marked = StructType.fromDDL("block long, bits binary")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrow, numbered, held = to_arrow_schema(result), _Words(), []
-        table = np.frombuffer(words.value, "<u4") if words else None
-        counted = lambda: record_batch(np.unique(np.concatenate(held), return_counts=True), arrow)
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrow, table, held = to_arrow_schema(placed), words and words.value, []
+        numbered = _Words(table)
         for langs, rows in _batches(batches):
             ids = numbered.number(langs, rows)
             hashes, starts = numbered.hashed(), np.flatnonzero(ids >= 0)
-            if words is None:
-                held.append(_places([hashes[ids[starts]]]))
-            else:
-                starts = starts[_marked(ids, starts, 1, hashes, table)]
-                for length in range(2, LONGEST + 1):
-                    starts = _longer(starts)
-                    held.append(_places([hashes[ids[starts + k]] for k in range(length)]))
+            for length in range(2, LONGEST + 1) if words else [1]:
+                starts = _longer(starts) if words else starts
+                held.append(_places([hashes[ids[starts + k]] for k in range(length)]))
             if sum(map(len, held)) > 8 * HELD:
-                yield counted()
+                yield record_batch(_blocks(np.concatenate(held), min_count), arrow)
                 held = []
             if len(numbered.words) > HELD:
-                numbered = _Words()
+                numbered = _Words(table)
         if held:
-            yield counted()
-
-    sums = texts.mapInArrow(count, result).groupBy("place").agg(F.sum("n").alias("n"))
-    # At most one row for each 32 bits of the table comes here, however many phrases there are.
-    bits = (
-        sums.where(F.col("n") >= min_count)
-        .groupBy(F.expr("place div 32").alias("at"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 32 as int))")).alias("bits"))
-        .toArrow()
-    )
-    marks = np.frombuffer(words.value, "<u4").copy() if words else np.zeros(BITS // 32, "<u4")
-    marks[bits["at"].to_numpy()] |= bits["bits"].to_numpy().astype("<u4")
-    return texts.sparkSession.sparkContext.broadcast(marks.tobytes())
+            yield record_batch(_blocks(np.concatenate(held), min_count), arrow)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrow, at, counts = to_arrow_schema(marked), None, np.zeros(BLOCK, np.int64)
+        bits = lambda: np.packbits(counts >= min_count, bitorder="little").tobytes()
+        for batch in batches:
+            rows = zip(*[column.to_pylist() for column in batch.columns], strict=True)
+            for block, parts in groupby(rows, itemgetter(0)):
+                if block != at:
+                    if at is not None:
+                        yield record_batch([[at], [bits()]], arrow)
+                    at, counts = block, np.zeros(BLOCK, np.int64)
+                places = np.frombuffer(b"".join(part for _, part in parts), "<u2")
+                counts += np.bincount(places, minlength=BLOCK)
+        if at is not None:
+            yield record_batch([[at], [bits()]], arrow)
+
+    blocks = texts.mapInArrow(place, placed).repartition("block").sortWithinPartitions("block")
+    # The table has a fixed size, however many phrases there are.
+    found = blocks.mapInArrow(mark, marked).toArrow()
+    table = np.frombuffer(words.value, np.uint8).copy() if words else np.zeros(BITS // 8, np.uint8)
+    bits = np.frombuffer(b"".join(found["bits"].to_pylist()), np.uint8).reshape(-1, BLOCK // 8)
+    table.reshape(-1, BLOCK // 8)[found["block"].to_numpy()] |= bits
+    return texts.sparkSession.sparkContext.broadcast(table.tobytes())
 
 
 def count_phrases(texts: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -227,8 +265,8 @@ def count_phrases(texts: DataFrame, frequent: Broadcast) -> DataFrame:
     result = StructType.fromDDL("lang string, phrase string, words int, f long")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrow, words, trie = to_arrow_schema(result), _Words(), HatTrie()
-        table = np.frombuffer(frequent.value, "<u4")
+        arrow, words, trie = to_arrow_schema(result), _Words(frequent.value), HatTrie()
+        table = np.frombuffer(frequent.value, np.uint8)
 
         def run(phrases: list[tuple[bytes, int]]) -> pa.RecordBatch:
             texts = zip(*[words.phrase(ids) for ids, _ in phrases], strict=True)
@@ -244,13 +282,14 @@ def count_phrases(texts: DataFrame, frequent: Broadcast) -> DataFrame:
             hashes, starts = words.hashed(), np.flatnonzero(ids >= 0)
             encoded, found = ids.astype(">i4").tobytes(), Counter()
             for length in range(1, LONGEST + 1):
-                starts = starts if length == 1 else _longer(starts)
-                starts = starts[_marked(ids, starts, length, hashes, table)]
+                if length > 1:
+                    starts = _longer(starts)
+                    starts = starts[_marked(ids, starts, length, hashes, table)]
                 found.update([encoded[4 * i : 4 * (i + length)] for i in starts.tolist()])
             trie.add(found.items())
             if len(words.words) > HELD:
                 yield from rest()
-                words = _Words()
+                words = _Words(frequent.value)
             elif trie.size > HELD:
                 yield from map(run, trie.spill(HELD // 2))
         yield from rest()

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from fitspark.llm import collocations
@@ -82,3 +83,16 @@ def test_scores_are_exact_for_large_counts(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert collocations.mine_phrases(docs).count() == 0
+
+
+def test_blocks_hold_no_place_more_often_than_asked():
+    places = np.array([70_000, 5, 5, 70_000, 5, 5, 65_535, 5], np.uint32)
+    blocks, packed = collocations._blocks(places, 3)
+    assert blocks.tolist() == [0, 1]
+    assert [np.frombuffer(part, "<u2").tolist() for part in packed] == [[5, 5, 5, 65_535], [4_464, 4_464]]
+    assert len(collocations._blocks(places[:0], 3)[1]) == 0
+
+
+def test_a_word_has_one_place():
+    hashes = np.array([0, 1, 2**64 - 1, 0x123456789ABCDEF0], np.uint64)
+    assert collocations._places([hashes]).tolist() == [collocations._place(int(h)) for h in hashes]
