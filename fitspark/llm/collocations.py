@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
+from struct import Struct
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,10 @@ DEPTH = 2
 BITS = 1 << 28
 #: Places that are counted together.
 BLOCK = 1 << 16
+#: Parts into which the phrases of a language are dealt by their first words, to be merged.
+PARTS = 512
+#: Reads the word ids of a phrase, by its number of bytes.
+_UNPACK = {4 * words: Struct(f">{words}i").unpack for words in range(1, LONGEST + 1)}
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -154,10 +160,20 @@ class _Words:
         self.hashes = np.append(self.hashes, np.fromiter(found, np.uint64, len(new)))
         return self.hashes
 
-    def phrase(self, ids: bytes) -> tuple[str, str, int]:
-        """Language, text and number of words of a phrase."""
-        words = [self.words[i] for i in np.frombuffer(ids, ">i4")]
-        return words[0][0], b" ".join(w for _, w in words).decode("utf-8", "replace"), len(words)
+    def packed(self, phrases: Iterable[tuple[bytes, int]]) -> list[tuple]:
+        """Phrases and counts by language and first words: ``lang``, ``part``, ``phrases``, ``counts``."""
+        parts: dict[tuple[str, int], tuple[list, list]] = defaultdict(lambda: ([], []))
+        for ids, n in phrases:
+            words = [self.words[i] for i in _UNPACK[len(ids)](ids)]
+            phrase = b" ".join([word for _, word in words])
+            first = phrase if len(words) < LONGEST else phrase[: phrase.rindex(b" ")]
+            texts, counts = parts[words[0][0], crc32(first) % PARTS]
+            texts.append(phrase)
+            counts.append(n)
+        return [
+            (*part, b"\n".join(texts), np.array(counts, "<i8").tobytes())
+            for part, (texts, counts) in parts.items()
+        ]
 
 
 def _place(word: int) -> int:
@@ -257,25 +273,27 @@ def count_phrases(texts: DataFrame, frequent: Broadcast) -> DataFrame:
     """How often phrases of up to ``LONGEST`` words occur: ``lang``, ``phrase``, ``words`` and ``f``.
 
     Those not marked in ``frequent``, or with a part that isn't, are left out. A phrase of no words
-    stands for all words of its language. Each task counts
-    in a trie of bounded size and spills subtrees as sorted runs. Runs are merged by the first
-    three words of their phrases, so even those that begin with the most common pair of
-    words spread over many partitions.
+    stands for all words of its language. Each task counts in a trie of bounded size and spills
+    subtrees as sorted runs, dealt to parts by the first three words of their phrases, so even those
+    that begin with the most common pair of words spread over many. The runs of a part are merged
+    where they meet. A part with more phrases than a task may hold is merged in pieces, whose
+    counts are added up last.
     """
-    result = StructType.fromDDL("lang string, phrase string, words int, f long")
+    packed = StructType.fromDDL("lang string, part int, phrases binary, counts binary")
+    merged = StructType.fromDDL("lang string, phrase string, f long")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrow, words, trie = to_arrow_schema(result), _Words(frequent.value), HatTrie()
+        arrow, words, trie = to_arrow_schema(packed), _Words(frequent.value), HatTrie()
         table = np.frombuffer(frequent.value, np.uint8)
 
-        def run(phrases: list[tuple[bytes, int]]) -> pa.RecordBatch:
-            texts = zip(*[words.phrase(ids) for ids, _ in phrases], strict=True)
-            return record_batch([*texts, [n for _, n in phrases]], arrow)
+        def runs(size: int) -> Iterator[pa.RecordBatch]:
+            if parts := words.packed(chain.from_iterable(trie.spill(size))):
+                yield record_batch(list(zip(*parts, strict=True)), arrow)
 
         def rest() -> Iterator[pa.RecordBatch]:
-            yield from map(run, trie.spill(0))
-            langs, size = list(words.sizes), len(words.sizes)
-            yield record_batch([langs, [""] * size, [0] * size, list(words.sizes.values())], arrow)
+            yield from runs(0)
+            for lang, n in words.sizes.items():
+                yield record_batch([[lang], [0], [b""], [np.array([n], "<i8").tobytes()]], arrow)
 
         for langs, rows in _batches(batches):
             ids = words.number(langs, rows)
@@ -291,16 +309,34 @@ def count_phrases(texts: DataFrame, frequent: Broadcast) -> DataFrame:
                 yield from rest()
                 words = _Words(frequent.value)
             elif trie.size > HELD:
-                yield from map(run, trie.spill(HELD // 2))
+                yield from runs(HELD // 2)
         yield from rest()
 
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrow, at, total = to_arrow_schema(merged), None, {}
+
+        def sums() -> pa.RecordBatch:
+            phrases = [phrase.decode("utf-8", "replace") for phrase in total]
+            return record_batch([[at] * len(total), phrases, list(total.values())], arrow)
+
+        for batch in batches:
+            for lang, phrases, counts in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                if lang != at or len(total) > HELD:
+                    yield sums()
+                    at, total = lang, {}
+                for phrase, n in zip(phrases.split(b"\n"), np.frombuffer(counts, "<i8").tolist()):
+                    total[phrase] = total.get(phrase, 0) + n
+        yield sums()
+
     return (
-        texts.mapInArrow(count, result)
-        .withColumn("prefix", F.substring_index("phrase", " ", 3))
-        .repartition("prefix")
-        .groupBy("prefix", "lang", "phrase", "words")
+        texts.mapInArrow(count, packed)
+        .repartition("lang", "part")
+        .sortWithinPartitions("lang", "part")
+        .select("lang", "phrases", "counts")
+        .mapInArrow(merge, merged)
+        .groupBy("lang", "phrase")
         .agg(F.sum("f").alias("f"))
-        .drop("prefix")
+        .withColumn("words", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))))
     )
 
 
