@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,13 +22,15 @@ RUN = re.compile("[A-Za-zÀ-ÿ]+")
 GROUPS, PREFIX = 12, 5
 _GROUP_OF = bytes(letter % GROUPS for letter in range(256))
 _GROUP = [bytes([group]) for group in range(GROUPS)]
+#: Words that a leaf of the trie holds before their next count tells them apart.
+LEAF = 4
 #: Words of a subtree that one trie holds.
 SUBTREE = 50_000
 
 
 def _counted(texts: list) -> tuple:
     """Words of a batch, with A-Z lower-cased, and how often each occurs."""
-    runs = Counter(run for text in texts if text for run in RUN.findall(text))
+    runs = Counter(chain.from_iterable(map(RUN.findall, filter(None, texts))))
     words: Counter[str] = Counter()
     for run, n in runs.items():
         words[run.encode("latin-1").lower().decode("latin-1")] += n
@@ -55,48 +58,63 @@ def one_edit_apart(a: str, b: str) -> bool:
     """Whether one inserted, deleted or replaced letter turns one word into the other."""
     if a == b or abs(len(a) - len(b)) > 1:
         return False
-    at = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    at = 0
+    for x, y in zip(a, b):
+        if x != y:
+            break
+        at += 1
     return a[at + (len(a) >= len(b)) :] == b[at + (len(b) >= len(a)) :]
 
 
 class VectorTrie:
     """Words of one subtree, arranged by their counts of one letter group after another.
 
-    Words have at least ``2 * end`` letters, so one edit leaves the first or the last ``end``
-    alone. A leaf lists its words under both, and a search verifies only those that share one.
+    One edit leaves the first or the last half of a word alone. So each word is kept under its
+    length and either half, and a search only follows the halves of its own word.
+    Few words stay together in a leaf; more are told apart by their next count.
     """
 
-    def __init__(self, end: int) -> None:
+    def __init__(self) -> None:
         self.top: dict = {}
-        self.end = end
 
-    def _ends(self, word: str) -> tuple[str, str]:
-        return word[: self.end] + "*", "*" + word[len(word) - self.end :]
+    @staticmethod
+    def _halves(word: str, length: int) -> tuple[str, str]:
+        """Where words of ``length`` letters are kept that begin or end like ``word``."""
+        half = length // 2
+        return f"{length}{word[:half]}*", f"{length}*{word[len(word) - half :]}"
 
     def add(self, word: str, n: int) -> None:
-        node = self.top
-        for count in group_counts(word)[PREFIX:]:
-            node = node.setdefault(count, {})
-        for end in self._ends(word):
-            node.setdefault(end, []).append((word, n))
-
-    def near(self, word: str, surplus: int, deficit: int) -> list[tuple[int, str]]:
+        counts = group_counts(word)
+        for key in self._halves(word, len(word)):
+            parent, at = self.top, PREFIX
+            while isinstance(node := parent.setdefault(key, []), dict):
+                parent, key, at = node, counts[at], at + 1
+            node.append((word, n))
+            if len(node) > LEAF and at < GROUPS:
+                parent[key] = {}
+                for other, m in node:
+                    parent[key].setdefault(group_counts(other)[at], []).append((other, m))
+
+    def near(self, word: str, surplus: int, deficit: int) -> set[tuple[int, str]]:
         """Words one edit from ``word``, as (-n, word).
 
         An edit leaves ``word`` with at most one letter more than the other in one group
         (``surplus``) and one fewer in one group (``deficit``); what is left of both is
-        spent on the way down.
+        spent on the way down. With a surplus left, the other word may be longer, with a
+        deficit shorter: its subtree then took the opposite change, or none.
         """
-        counts, found, (first, last) = group_counts(word), [], self._ends(word)
-        open_nodes = [(self.top, PREFIX, surplus, deficit)]
+        found: set[tuple[int, str]] = set()
+        open_nodes = [
+            (self.top[half], PREFIX, surplus, deficit)
+            for length in range(len(word) - deficit, len(word) + surplus + 1)
+            for half in self._halves(word, length)
+            if half in self.top
+        ]
+        counts = group_counts(word) if open_nodes else []
         while open_nodes:
             node, at, more, fewer = open_nodes.pop()
-            if at == GROUPS:
-                alike = node.get(first, [])
-                if last in node:
-                    begin = first[:-1]
-                    alike = alike + [x for x in node[last] if not x[0].startswith(begin)]
-                found += [(-n, other) for other, n in alike if one_edit_apart(word, other)]
+            if isinstance(node, list):
+                found.update([(-n, other) for other, n in node if one_edit_apart(word, other)])
                 continue
             count = counts[at]
             if count in node:
@@ -130,11 +148,11 @@ def _visits(word: str) -> Iterator[tuple]:
                 yield _subtree(counts), word, int(less is None), int(more is None)
 
 
-def near_words(words: DataFrame, min_chars: int) -> DataFrame:
+def near_words(words: DataFrame) -> DataFrame:
     """For each word of ``words`` (``word``, ``n``) with near ones: how many, and the most frequent.
 
     Returns ``word``, ``n_near`` and ``best``, a struct of ``minus_n`` and ``word``; ties go to the
-    word first in code-point order. Words have at least ``min_chars`` letters. Subtrees of the trie are worked on apart from each other. One with
+    word first in code-point order. Subtrees of the trie are worked on apart from each other. One with
     very many words is dealt to several tries, which each of its visitors then asks.
     """
     homes = durable(map_rows(words.select("word", "n"), _home, "subtree string, word string, n long"))
@@ -158,16 +176,15 @@ def near_words(words: DataFrame, min_chars: int) -> DataFrame:
         "more",
         "fewer",
     )
-    end = min_chars // 2
     result = StructType.fromDDL("word string, n_near long, minus_n long, near string")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrow, at, trie = to_arrow_schema(result), None, VectorTrie(end)
+        arrow, at, trie = to_arrow_schema(result), None, VectorTrie()
         for batch in batches:
             found = []
             for subtree, part, asks, word, n, more, fewer in zip(*[c.to_pylist() for c in batch.columns]):
                 if (subtree, part) != at:
-                    at, trie = (subtree, part), VectorTrie(end)
+                    at, trie = (subtree, part), VectorTrie()
                 if not asks:
                     trie.add(word, n)
                 elif near := trie.near(word, more, fewer):
@@ -215,7 +232,7 @@ def group_variants(
     as often as they occur. Other columns are ignored.
     """
     words = durable(count_words(docs, min_chars, min_count))
-    near = near_words(words, min_chars)
+    near = near_words(words)
     is_form = F.expr("-best.minus_n") >= factor * F.col("n")
     found = durable(
         words.join(near, "word", "left").select(
