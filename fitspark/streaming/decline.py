@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 #: Falls from one month to the next that make an alert.
 FALLS = 3
+#: Groups of subscribers that share a state. A stored checkpoint depends on it.
+STATE_GROUPS = 1024
 
 SUBSCRIBER_DECLINE_ALERTS_SQL = """
 WITH m AS (
@@ -37,20 +41,33 @@ def falling_months(known: dict[int, int], new: dict[int, int]) -> list[tuple[int
     return found
 
 
+def _packed(known: dict[int, dict[int, int]]) -> bytes:
+    rows = [(subscriber, *month) for subscriber, months in known.items() for month in months.items()]
+    return zlib.compress(np.array(rows, np.int64).T.tobytes(), 1)
+
+
+def _unpacked(state: bytes) -> dict[int, dict[int, int]]:
+    known: dict[int, dict[int, int]] = {}
+    for subscriber, month, views in zip(*np.frombuffer(zlib.decompress(state), np.int64).reshape(3, -1).tolist()):
+        known.setdefault(subscriber, {})[month] = views
+    return known
+
+
 def _update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    known = dict(zip(*state.get)) if state.exists else {}
-    new: dict[int, int] = {}
+    known = _unpacked(bytes(state.get[0])) if state.exists else {}
+    new: dict[int, dict[int, int]] = {}
     for part in parts:
-        for month, views in zip(part["month"].tolist(), part["views"].tolist()):
-            if month not in known:
-                new.setdefault(month, views)
+        for subscriber, month, views in zip(*(part[c].tolist() for c in ("subscriber_id", "month", "views"))):
+            if month not in known.get(subscriber, ()):
+                new.setdefault(subscriber, {}).setdefault(month, views)
     if new:
-        alerts = falling_months(known, new)
-        known |= new
-        state.update((list(known), list(known.values())))
-        yield pd.DataFrame(
-            {"subscriber_id": key[0], "month": [m for m, _ in alerts], "views": [v for _, v in alerts]}
-        )
+        alerts = []
+        for subscriber, months in new.items():
+            before = known.setdefault(subscriber, {})
+            alerts += [(key[1], subscriber, *alert) for alert in falling_months(before, months)]
+            before |= months
+        state.update((_packed(known),))
+        yield pd.DataFrame(alerts, columns=["named", "subscriber_id", "month", "views"])
 
 
 def decline_alerts(snapshots: DataFrame) -> DataFrame:
@@ -60,22 +77,26 @@ def decline_alerts(snapshots: DataFrame) -> DataFrame:
     ``is_cancelled = false`` count, and NULL views are 0; a missing month breaks the row of falls.
     ``views`` lists the four months, oldest first. The state keeps each subscriber's
     months, so a snapshot completes its alerts however late it comes, and one that comes again
-    changes nothing. State grows with subscribers and months, not with deliveries.
+    changes nothing. State grows with subscribers and months, not with deliveries; many subscribers
+    share one, because each state costs a call.
     """
-    months = snapshots.where("is_cancelled = false").select(
-        "subscriber_id",
+    months = snapshots.where("is_cancelled = false and observation_date is not null").select(
+        F.pmod(F.xxhash64("subscriber_id"), F.lit(STATE_GROUPS)).alias("group"),
+        F.col("subscriber_id").isNotNull().alias("named"),
+        F.coalesce("subscriber_id", F.lit(0)).alias("subscriber_id"),
         (F.year("observation_date") * 12 + F.month("observation_date") - 1).alias("month"),
         F.coalesce("last_month_views", F.lit(0)).alias("views"),
     )
-    alerts = months.groupBy("subscriber_id").applyInPandasWithState(
+    alerts = months.groupBy("group", "named").applyInPandasWithState(
         _update,
-        "subscriber_id long, month int, views array<int>",
-        "months array<int>, views array<int>",
+        "named boolean, subscriber_id long, month int, views array<int>",
+        "months binary",
         "append",
         GroupStateTimeout.NoTimeout,
     )
     first_day = F.expr("make_date(month div 12, month % 12 + 1, 1)")
-    return alerts.select("subscriber_id", F.last_day(first_day).alias("observation_date"), "views")
+    subscriber = F.when(F.col("named"), F.col("subscriber_id")).alias("subscriber_id")
+    return alerts.select(subscriber, F.last_day(first_day).alias("observation_date"), "views")
 
 
 def start_alerts(snapshots: DataFrame, table: str, checkpoint: str) -> StreamingQuery:

@@ -5,7 +5,7 @@ import os
 import tempfile
 
 from fitspark.sources.snapshots import merge_snapshots, read_snapshots
-from fitspark.streaming.decline import falling_months, start_alerts
+from fitspark.streaming.decline import STATE_GROUPS, falling_months, start_alerts
 
 SCHEMA = "subscriber_id long, observation_date date, last_month_views int, is_cancelled boolean"
 
@@ -58,3 +58,15 @@ def test_alerts_survive_restarts_repeats_and_any_order(spark):
         (1, row(1, 13, 0)[1], [10, 9, 8, 7]),
         (2, row(2, 5, 0)[1], [4, 3, 2, 0]),
     ]
+
+
+def test_subscribers_share_states(spark):
+    base = tempfile.mkdtemp(prefix="declines-")
+    rows = [row(subscriber, m, 9 - m) for subscriber in range(2 * STATE_GROUPS) for m in range(4)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{base}/landing")
+    stream = spark.readStream.schema(SCHEMA).parquet(f"{base}/landing")
+    query = start_alerts(stream, f"{base}/table", f"{base}/checkpoint")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{base}/table").count() == 2 * STATE_GROUPS
+    states = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert 0 < max(states) <= STATE_GROUPS
