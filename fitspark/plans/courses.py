@@ -14,9 +14,13 @@ user's history, their test against popular courses, and a five-user preview.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import combinations
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -173,27 +177,63 @@ def bundles(views: DataFrame, support: float = 0.01) -> DataFrame:
     """Sets of two or more courses that at least a ``support`` share of all viewers watched.
 
     Returns ``courses`` (ascending), ``viewers``, ``support`` and ``lift``: how much more often the set is
-    watched than if its courses were chosen independently. Sets are mined by FP-growth, which
-    deals viewers' courses out by course and has no limit on a set's size.
+    watched than if its courses were chosen independently. There is no limit on a set's size: sets
+    are counted size by size, as long as all parts of one more course's set are frequent. Only the sets
+    and their counts leave the tasks.
     """
     watched = durable(
         recommend.watched_items(views.where("userId is not null and courseId is not null")).select("watched")
     )
     users = watched.count()
-    # A little less than asked for, because the share is rounded; the exact limit follows.
-    miner = FPGrowth(itemsCol="watched", minSupport=support * (1 - 1e-9))
-    found = durable(miner.fit(watched).freqItemsets.where(F.col("freq") >= support * (1 - 1e-12) * users))
-    share = (F.col("freq") / users).alias("support")
-    single = found.where("size(items) = 1").select(F.col("items")[0].alias("course"), share.alias("alone"))
-    sets = found.where("size(items) > 1").select(
-        F.array_sort("items").alias("courses"), F.col("freq").alias("viewers"), share
-    )
-    return (
-        sets.withColumn("course", F.explode("courses"))
-        .join(single, "course")
-        .groupBy("courses", "viewers", "support")
-        .agg((F.first("support") / F.product("alone")).alias("lift"))
-    )
+    courses = watched.select(F.explode("watched").alias("course")).distinct().collect()
+    sets, found = [(c,) for c in sorted(r.course for r in courses)], {}
+    while sets:
+        counts = _viewers_of_sets(watched, sets)
+        level = {s: int(n) for s, n in zip(sets, counts) if n >= support * (1 - 1e-12) * users}
+        found |= level
+        sets = _larger_sets(level)
+    rows = [
+        (list(s), n, n / users, n / users / math.prod(found[(c,)] / users for c in s)) for s, n in found.items() if len(s) > 1
+    ]
+    return views.sparkSession.createDataFrame(rows, "courses array<int>, viewers long, support double, lift double")
+
+
+def _larger_sets(sets: Iterable[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """Ascending sets of one more course whose every part is among ``sets``, which are ascending too."""
+    known, last = set(sets), {}
+    for s in sorted(known):
+        last.setdefault(s[:-1], []).append(s[-1])
+    larger = ((*start, *pair) for start, ends in last.items() for pair in combinations(ends, 2))
+    return [s for s in larger if all(s[:i] + s[i + 1 :] in known for i in range(len(s) - 2))]
+
+
+def _viewers_of_sets(watched: DataFrame, sets: list[tuple[int, ...]]) -> np.ndarray:
+    """How many rows of ``watched`` hold each of some equally large sets of courses."""
+    courses, at = np.unique(np.array(sets, np.int32), return_inverse=True)
+    at = at.reshape(len(sets), -1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(sets), np.int64)
+        for batch in batches:
+            lists = batch["watched"]
+            viewer = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            course = lists.flatten().to_numpy()
+            row = np.minimum(np.searchsorted(courses, course), len(courses) - 1)
+            known = courses[row] == course
+            cells = np.zeros((len(courses), -(-len(lists) // 64) * 64), bool)
+            cells[row[known], viewer[known]] = True
+            # One bit for each viewer, so a set's viewers are found 64 at a time.
+            bits = np.packbits(cells, axis=1).view(np.uint64)
+            for start in range(0, len(sets), 1024):
+                part = at[start : start + 1024]
+                both = bits[part[:, 0]]
+                for column in part.T[1:]:
+                    both &= bits[column]
+                total[start : start + 1024] += np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+        yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["total"])
+
+    parts = watched.mapInArrow(count, "total binary").collect()
+    return sum((np.frombuffer(r.total, np.int64) for r in parts), np.zeros(len(sets), np.int64))
 
 
 def fit_als(rating_rows: DataFrame, seed: int = 42, **params):
