@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -326,11 +325,10 @@ def recommender_test(
     # The catalogue sets the length of this list, not the data.
     popular = F.array(*[F.lit(r.courseId) for r in by_count.collect()]).cast("array<int>")
     lists = tested.select("*", F.lit("popular").alias("ranking"), popular.alias("courses"))
-    most = tested.agg(F.max(F.size("fitted"))).head()[0]
-    if most:
-        model = fit_als(fitted, seed, user_blocks=user_blocks)
-        scored = _best_courses(model, tested, k, most).withColumn("ranking", F.lit("model"))
-        lists = lists.unionByName(scored)
+    model = fit_als(fitted, seed, user_blocks=user_blocks)
+    best = recommend.best_items(model, k, tested, without="fitted")
+    scored = tested.join(best, "userId").select(*tested.columns, F.lit("model").alias("ranking"), F.col("best.item").alias("courses"))
+    lists = lists.unionByName(scored)
     listed = F.slice(F.array_except("courses", "fitted"), 1, k)
     counts = lists.groupBy("ranking").agg(
         F.count(F.lit(1)).alias("users"),
@@ -345,21 +343,6 @@ def recommender_test(
     )
 
 
-def _best_courses(model, tested: DataFrame, k: int, most: int) -> DataFrame:
-    """``tested`` with ``courses``: enough of each user's best courses for ``k`` outside ``fitted``.
-
-    Users are scored in groups by the number of fitted courses (``most`` at most), so
-    that a few busy users don't lengthen everybody's list.
-    """
-    groups, above, up_to = [], 0, 16
-    while above < most:
-        users = tested.where((F.size("fitted") > above) & (F.size("fitted") <= up_to))
-        groups.append(model.recommendForUserSubset(users.select("userId"), up_to + k))
-        above, up_to = up_to, up_to * 4
-    best = reduce(DataFrame.unionByName, groups)
-    return tested.join(best.select("userId", F.col("recommendations.courseId").alias("courses")), "userId")
-
-
 def recommendations_preview(
     views: DataFrame, seed: int = 42, users: int = 5, k: int = TOP_K, user_blocks: int = 10
 ) -> DataFrame:

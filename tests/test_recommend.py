@@ -47,6 +47,11 @@ def test_top_k_equals_a_full_sort(spark, ratings):
         assert np.allclose([r.score for r in rows], scores, rtol=1e-4)
 
 
+def test_lists_are_scored_without_a_shuffle(spark, ratings):
+    lists = recommend.top_k(recommend.als(seed=3).fit(ratings), 5)
+    assert "Exchange" not in lists._jdf.queryExecution().executedPlan().toString()
+
+
 def test_history_join_marks_watched_courses(spark, ratings):
     recs = spark.createDataFrame([(1, 1, 5), (1, 2, 999), (77, 1, 5)], "userId int, rank int, courseId int")
     out = {(r.userId, r.courseId): r for r in recommend.with_history(recs, ratings).collect()}
