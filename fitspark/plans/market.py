@@ -6,9 +6,10 @@ Input ``house_sales``, as described in :mod:`fitspark.plans.houses`.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +19,8 @@ from fitspark.session import durable
 from fitspark.sources.tables import read_table
 
 EARTH_RADIUS_M = 6_371_000
-#: Metres of the smallest ring around a house, and the factor from one ring to the next.
-FIRST_RING, RING_FACTOR = 16, 4
+#: Metres of the narrowest cubes, the factor to the next width, and alike houses in a cube, about.
+FIRST_WIDTH, WIDTH_FACTOR, PER_CUBE = 16, 4, 1000
 
 HOUSE_COMPARABLE_SALES_SQL = """
 WITH h AS (
@@ -44,13 +45,6 @@ def latest_sales(sales: DataFrame) -> DataFrame:
     return sales.groupBy("id").agg(F.max(F.struct(*columns)).alias("_s")).select("id", "_s.*")
 
 
-def distance_m(lat_a: Column, long_a: Column, lat_b: Column, long_b: Column) -> Column:
-    """Great-circle distance of two places in degrees, rounded to metres."""
-    half = lambda a, b: F.sin(F.radians(b - a) / 2) ** 2
-    chord = half(lat_a, lat_b) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half(long_a, long_b)
-    return F.round(2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))).cast("long")
-
-
 def _place() -> list[Column]:
     """The location as a point in space, in metres from the centre of the earth."""
     lat, long = F.radians("lat"), F.radians("long")
@@ -58,18 +52,84 @@ def _place() -> list[Column]:
     return [(EARTH_RADIUS_M * c).alias(name) for c, name in zip(point, "xyz")]
 
 
-def _cell(size: int, *shift: float) -> Column:
-    """Cube of edge ``size`` that a point lies in after a shift."""
-    steps = shift or (0.0, 0.0, 0.0)
-    return F.struct(*[F.floor((F.col(c) + s) / size).alias(c) for c, s in zip("xyz", steps)])
-
-
-def _first_ring(houses: DataFrame, per_cell: float = 4.0) -> int:
-    """The widest ring whose cubes hold ``per_cell`` alike houses or fewer on average."""
-    rings = [FIRST_RING * RING_FACTOR**i for i in range(11)]
-    cells = [F.approx_count_distinct(F.struct("grade", "bedrooms", _cell(2 * r))).alias(str(r)) for r in rings]
-    found = houses.agg(F.count(F.lit(1)).alias("n"), *cells).head()
-    return max([r for r in rings if found["n"] <= per_cell * found[str(r)]], default=FIRST_RING)
+def _cube(width: Column) -> list[Column]:
+    """The cube of edge ``width`` that a point lies in."""
+    return [F.floor(F.col(c) / width).alias("c" + c) for c in "xyz"]
+
+
+def _widths(houses: DataFrame) -> DataFrame:
+    """For each grade and bedrooms the widest cubes that hold ``PER_CUBE`` houses or fewer on average."""
+    sizes = [FIRST_WIDTH * WIDTH_FACTOR**i for i in range(11)]
+    cubes = [F.approx_count_distinct(F.struct(*_cube(F.lit(size)))).alias(str(size)) for size in sizes]
+    counts = houses.groupBy("grade", "bedrooms").agg(F.count(F.lit(1)).alias("n"), *cubes)
+    fitting = [F.when(F.col("n") <= PER_CUBE * F.col(str(size)), size) for size in sizes]
+    width = F.coalesce(F.greatest(*fitting), F.lit(FIRST_WIDTH)).cast("double")
+    return counts.select("grade", "bedrooms", width.alias("width"))
+
+
+def _metres(a: pa.Table, b: pa.Table) -> np.ndarray:
+    """Great-circle distance of the places in each two rows, rounded to metres."""
+    (lat_a, long_a), (lat_b, long_b) = ([np.radians(t[c].to_numpy()) for c in ("lat", "long")] for t in (a, b))
+    chord = np.sin((lat_b - lat_a) / 2) ** 2 + np.cos(lat_a) * np.cos(lat_b) * np.sin((long_b - long_a) / 2) ** 2
+    return np.floor(2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(chord, 1))) + 0.5).astype(np.int64)
+
+
+def _nearest(asking: pa.Table, others: pa.Table, k: int) -> tuple[np.ndarray, pa.Table]:
+    """The ``k`` nearest other houses of each one asking: its row, and the results in order."""
+    # Of houses at one place only those with the smallest ids can be among the results.
+    ids, lat, long = (others[c].to_numpy() for c in ("id", "lat", "long"))
+    order = np.lexsort((ids, long, lat))
+    new = np.append(True, (np.diff(lat[order]) != 0) | (np.diff(long[order]) != 0))[: len(order)]
+    first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    others = others.take(order[np.arange(len(order)) - first <= k])
+    ids, rows, found = others["id"].to_numpy(), [], []
+    places, theirs = (np.stack([t[c].to_numpy() for c in "xyz"]) for t in (asking, others))
+    at_once = max(1, 2**20 // max(1, len(ids)))
+    for start in range(0, len(asking) if len(ids) else 0, at_once):
+        part = slice(start, start + at_once)
+        apart = sum((a[part, None] - b) ** 2 for a, b in zip(places, theirs))
+        apart[asking["id"].to_numpy()[part, None] == ids] = np.inf
+        last = min(k, len(ids)) - 1
+        # Whole metres make ties of places that are nearly as far.
+        limit = (np.sqrt(np.partition(apart, last, axis=1)[:, last]) + 2) ** 2
+        row, other = np.nonzero((apart <= limit[:, None]) & (apart < np.inf))
+        rows.append(row + start)
+        found.append(other)
+    row, other = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (rows, found))
+    metres = _metres(asking.take(row), others.take(other))
+    order = np.lexsort((ids[other], metres, row))
+    row = row[order]
+    rank = np.arange(len(row)) - np.searchsorted(row, row) + 1
+    row, rank, order = (x[rank <= k] for x in (row, rank, order))
+    chosen = others.take(other[order])
+    columns = [asking["id"].take(row), rank.astype(np.int32), chosen["id"], metres[order], chosen["date"], chosen["price"]]
+    return row, pa.table(columns, NEAREST_COLUMNS)
+
+
+NEAREST_COLUMNS = ["id", "rank", "comparable_id", "distance_m", "comparable_date", "comparable_price"]
+NEAREST = "id long, rank int, comparable_id long, distance_m long, comparable_date string, comparable_price double"
+
+
+def _within_cubes(k: int, settled: bool) -> Callable[[pa.Table], pa.Table]:
+    """Searches each cube by itself. Gives the results of houses with ``k`` nearer than the cube's
+    border, or else the other houses with the ``radius`` that they have to search."""
+
+    def search(cube: pa.Table) -> pa.Table:
+        row, found = _nearest(cube, cube, k)
+        width = cube["width"].to_numpy()
+        radius, last = np.full(len(cube), np.inf), found["rank"].to_numpy() == k
+        radius[row[last]] = found["distance_m"].to_numpy()[last] + 2.0
+        inside = np.min([np.minimum(x % width, width - x % width) for x in (cube[c].to_numpy() for c in "xyz")], axis=0)
+        sure = radius < inside
+        if settled:
+            return found.filter(pa.array(sure[row]))
+        radius = np.where(radius < np.inf, radius, width)
+        return cube.select(HOUSE_COLUMNS).append_column("radius", pa.array(radius)).filter(pa.array(~sure))
+
+    return search
+
+
+HOUSE_COLUMNS = ["id", "lat", "long", "grade", "bedrooms", "x", "y", "z", "width"]
 
 
 def comparable_sales(sales: DataFrame, k: int = 5) -> DataFrame:
@@ -79,47 +139,40 @@ def comparable_sales(sales: DataFrame, k: int = 5) -> DataFrame:
     id), ``comparable_id``, ``distance_m``, ``comparable_date`` and ``comparable_price``. Houses with fewer
     alike list all of them; those without a location, grade or bedrooms have none.
 
-    Houses look around in rings that grow. A ring of some radius touches eight cubes twice
-    as wide, so only these are joined. A house is done once ``k`` lie surely nearer than all that
-    the ring leaves out; the others go on. The last ring spans the earth.
+    Alike houses are dealt out by cubes in space, whose width fits their number. Most houses have their
+    nearest in their own cube. The others visit all cubes within the distance that they know to be
+    enough, or within one that grows up to the whole earth. Pairs of houses never leave a task.
     """
-    houses = durable(latest_sales(sales).dropna(subset=["lat", "long", "grade", "bedrooms"]).select("*", *_place()))
-    waiting, ring, done = houses, _first_ring(houses), []
-    nearest = Window.partitionBy("id").orderBy("distance_m", "comparable_id")
-    while True:
-        touched = F.array(*[_cell(2 * ring, a, b, c) for a in (-ring, ring) for b in (-ring, ring) for c in (-ring, ring)])
-        asking = waiting.withColumn("cell", F.explode(F.array_distinct(touched)))
-        others = houses.select(
-            F.col("id").alias("comparable_id"),
-            F.col("date").alias("comparable_date"),
-            F.col("price").alias("comparable_price"),
-            F.col("lat").alias("_lat"),
-            F.col("long").alias("_long"),
-            "grade",
-            "bedrooms",
-            _cell(2 * ring).alias("cell"),
-        )
+    needed = ["id", "lat", "long", "grade", "bedrooms"]
+    houses = durable(latest_sales(sales).dropna(subset=needed).select("*", *_place()))
+    houses = houses.join(F.broadcast(durable(_widths(houses))), ["grade", "bedrooms"])
+    key = ["grade", "bedrooms", "cx", "cy", "cz"]
+    cubes = houses.select("*", *_cube(F.col("width"))).groupBy(*key)
+    kinds = dict(houses.dtypes)
+    house = ", ".join(f"{c} {kinds[c]}" for c in HOUSE_COLUMNS)
+    done = cubes.applyInArrow(_within_cubes(k, settled=True), NEAREST)
+    waiting = durable(cubes.applyInArrow(_within_cubes(k, settled=False), f"{house}, radius double"))
+    nearest, scale = Window.partitionBy("id").orderBy("distance_m", "comparable_id"), 1
+    while not waiting.isEmpty():
+        width = F.col("width") * scale
+        visits = waiting
+        for c in "xyz":
+            reached = F.sequence(*[F.floor((F.col(c) + side * F.col("radius")) / width) for side in (-1, 1)])
+            visits = visits.withColumn("c" + c, F.explode(reached))
         found = durable(
-            asking.join(others, ["grade", "bedrooms", "cell"])
-            .where("id != comparable_id")
-            .withColumn("distance_m", distance_m(F.col("lat"), F.col("long"), F.col("_lat"), F.col("_long")))
+            visits.groupBy(*key)
+            .cogroup(houses.select("*", *_cube(width)).groupBy(*key))
+            .applyInArrow(lambda asking, others: _nearest(asking, others, k)[1], NEAREST)
             .withColumn("rank", F.row_number().over(nearest))
             .where(F.col("rank") <= k)
-            .select("id", "rank", "comparable_id", "distance_m", "comparable_date", "comparable_price")
         )
-        if ring > 2 * EARTH_RADIUS_M:
-            done.append(found)
-            break
-        sure = found.where((F.col("rank") == k) & (F.col("distance_m") < ring)).select("id")
-        done.append(found.join(sure, "id", "left_semi"))
-        waiting = durable(waiting.join(sure, "id", "left_anti"))
-        ring *= RING_FACTOR
-        if waiting.isEmpty():
-            break
-    result = done[0]
-    for part in done[1:]:
-        result = result.unionByName(part)
-    return result
+        enough = found.where(F.col("rank") == k).select("id", F.col("distance_m").alias("_farthest"))
+        known = waiting.select("id", "radius").join(enough, "id", "left")
+        sure = durable(known.where((F.col("_farthest") < F.col("radius")) | (F.col("radius") > 2 * EARTH_RADIUS_M)).select("id"))
+        done = done.unionByName(found.join(sure, "id", "left_semi"))
+        waiting = durable(waiting.join(sure, "id", "left_anti").withColumn("radius", F.col("radius") * WIDTH_FACTOR))
+        scale *= WIDTH_FACTOR
+    return done
 
 
 def price_intervals(

@@ -40,6 +40,19 @@ def test_comparables_equal_all_pairs_in_dense_and_empty_areas(spark):
     assert market.comparable_sales(sales.limit(0)).count() == 0
 
 
+def test_a_place_with_many_alike_houses_makes_no_pairs_of_them_all(spark):
+    n = 30_000
+    sales = spark.range(n).selectExpr(
+        "id", "'20210101' date", "1.0 * id price", "47.5D lat", "-122.3D long", "7 grade", "3 bedrooms"
+    )
+    rows = market.comparable_sales(sales).groupBy("rank").agg(
+        F.count("*").alias("n"), F.sum("comparable_id").alias("ids"), F.max("distance_m").alias("farthest")
+    )
+    # House i < 5 skips itself, so it and all after it in the list move up by one.
+    expected = [(rank, n, (rank - 1) * n + rank, 0) for rank in range(1, 6)]
+    assert [tuple(r) for r in rows.orderBy("rank").collect()] == expected
+
+
 def test_ranges_hold_nine_of_ten_prices_at_every_level(spark, medium):
     sales = read_table(spark, medium, "house_sales")
     ranges = market.price_intervals(sales, reg_params=[0.1], elastic_nets=[0.0])
