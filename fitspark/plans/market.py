@@ -107,7 +107,6 @@ def _nearest(asking: pa.Table, others: pa.Table, k: int) -> tuple[np.ndarray, pa
 
 
 NEAREST_COLUMNS = ["id", "rank", "comparable_id", "distance_m", "comparable_date", "comparable_price"]
-NEAREST = "id long, rank int, comparable_id long, distance_m long, comparable_date string, comparable_price double"
 
 
 def _within_cubes(k: int, settled: bool) -> Callable[[pa.Table], pa.Table]:
@@ -150,7 +149,9 @@ def comparable_sales(sales: DataFrame, k: int = 5) -> DataFrame:
     cubes = houses.select("*", *_cube(F.col("width"))).groupBy(*key)
     kinds = dict(houses.dtypes)
     house = ", ".join(f"{c} {kinds[c]}" for c in HOUSE_COLUMNS)
-    done = cubes.applyInArrow(_within_cubes(k, settled=True), NEAREST)
+    types = [kinds["id"], "int", kinds["id"], "long", kinds["date"], kinds["price"]]
+    results = ", ".join(map(" ".join, zip(NEAREST_COLUMNS, types)))
+    done = cubes.applyInArrow(_within_cubes(k, settled=True), results)
     waiting = durable(cubes.applyInArrow(_within_cubes(k, settled=False), f"{house}, radius double"))
     nearest, scale = Window.partitionBy("id").orderBy("distance_m", "comparable_id"), 1
     while not waiting.isEmpty():
@@ -162,7 +163,7 @@ def comparable_sales(sales: DataFrame, k: int = 5) -> DataFrame:
         found = durable(
             visits.groupBy(*key)
             .cogroup(houses.select("*", *_cube(width)).groupBy(*key))
-            .applyInArrow(lambda asking, others: _nearest(asking, others, k)[1], NEAREST)
+            .applyInArrow(lambda asking, others: _nearest(asking, others, k)[1], results)
             .withColumn("rank", F.row_number().over(nearest))
             .where(F.col("rank") <= k)
         )
