@@ -130,11 +130,14 @@ def watch_history(views: DataFrame) -> DataFrame:
 def user_course_matrix(views: DataFrame) -> DataFrame:
     """One row per user, one column per course with the summed share; missing cells NULL.
 
-    The course list is read first (the catalogue, not the data, sets its size),
-    so the pivot itself is a single aggregation keyed by user.
+    The course list is read first (the catalogue, not the data, sets its size). A user's
+    sums stay a map of the courses watched until the row is returned, so memory does not hold empty cells.
     """
     courses = sorted(r[0] for r in views.select("courseId").distinct().collect())
-    return views.groupBy("userId").pivot("courseId", courses).agg(F.sum("proportionWatched"))
+    sums = views.repartition("userId").groupBy("userId", "courseId").agg(F.sum("proportionWatched").alias("share"))
+    cells = F.map_from_entries(F.collect_list(F.struct("courseId", "share"))).alias("cells")
+    watched = sums.groupBy("userId").agg(cells)
+    return watched.select("userId", *[F.col("cells")[c].alias(str(c)) for c in courses])
 
 
 def also_watched(views: DataFrame, k: int = TOP_K) -> DataFrame:

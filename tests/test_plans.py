@@ -253,3 +253,13 @@ def test_grid_lists_every_penalty_once_with_one_winner(spark, small):
     best = [r for r in grid if r.is_best]
     assert len(best) == 1
     assert best[0].validation_accuracy == max(r.validation_accuracy for r in grid)
+
+
+def test_user_course_matrix_keeps_no_empty_cells_in_memory(spark):
+    views = spark.createDataFrame(
+        [(1, 7, 0.5), (1, 7, 0.25), (1, 9, None), (2, 8, 1.0)], "userId int, courseId int, proportionWatched double"
+    )
+    matrix = courses.user_course_matrix(views)
+    assert matrix.columns == ["userId", "7", "8", "9"]
+    assert sorted(map(tuple, matrix.collect())) == [(1, 0.75, None, None), (2, None, 1.0, None)]
+    assert "pivotfirst" not in matrix._jdf.queryExecution().optimizedPlan().toString().lower()
