@@ -65,6 +65,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 #: Types of a pair's user, item, number of ratings and their sum.
 TYPES = (np.int32, np.int32, np.float64, np.float64)
+#: Ratings that a task gets at most, about.
+BLOCK_RATINGS = 4_000_000
 BLOCK = ["items", "user", "item", "n", "total"]
 
 
@@ -131,12 +133,13 @@ class FactorEstimator:
 
     def fit(self, ratings: DataFrame) -> FactorModel:
         rank, reg_param = self.rank, self.reg_param
+        blocks = max(self.user_blocks, ratings.count() // BLOCK_RATINGS)
         pairs = ratings.groupBy(F.col(self.user).cast("int").alias("user"), F.col(self.item).cast("int").alias("item")).agg(
             F.count(self.rating).cast("double").alias("n"), F.sum(F.col(self.rating).cast("double")).alias("total")
         )
         packed = durable(
             pairs.where("user is not null and item is not null and n > 0")
-            .repartition(self.user_blocks, "user")
+            .repartition(blocks, "user")
             .sortWithinPartitions("user", "item")
             .mapInArrow(_pack, "items array<int>, user binary, item binary, n binary, total binary")
         )
@@ -189,7 +192,7 @@ def als(
 ) -> FactorEstimator:
     """An explicit-feedback ALS estimator; unknown users or items score NaN by default.
 
-    Users are dealt to ``user_blocks`` tasks; raise it as they grow.
+    Users are dealt to ``user_blocks`` tasks, or to more where a task would get over ``BLOCK_RATINGS`` ratings.
     """
     return FactorEstimator(user, item, rating, rank, max_iter, reg_param, seed, cold_start, user_blocks)
 

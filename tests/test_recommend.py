@@ -59,3 +59,10 @@ def test_history_join_marks_watched_courses(spark, ratings):
     assert out[(1, 999)].already_watched is False
     assert out[(1, 5)].watched == sorted(set(out[(1, 5)].watched))
     assert out[(77, 5)].watched is None and out[(77, 5)].already_watched is False
+
+
+def test_more_ratings_make_more_blocks_of_users(spark, ratings, monkeypatch):
+    monkeypatch.setattr(recommend, "BLOCK_RATINGS", 20)
+    model = recommend.als(seed=3, max_iter=1, user_blocks=2).fit(ratings)
+    assert model.userFactors.rdd.getNumPartitions() == ratings.count() // 20
+    assert model.userFactors.count() == 40
