@@ -25,6 +25,8 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitspark.session import spread
+
 TREE_FEATURES = "_tree_features"
 
 
@@ -67,7 +69,7 @@ def prepare_tree_inputs(
     as unordered categories. NULL categories must be mapped to a value first.
     """
     indexer = None
-    data = df
+    data = df = spread(df)
     index_cols = [f"{c}_index" for c in categorical]
     categories: dict[int, list[str]] = {}
     if categorical:

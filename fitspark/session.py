@@ -22,6 +22,19 @@ def shared_folder(spark: SparkSession) -> str | None:
     return current or None
 
 
+#: Rows that a task of :func:`spread` gets, about.
+TASK_ROWS = 250_000
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows out evenly where they are too many for one task, for work that reads them often.
+
+    Compact files hold many rows in few parts, which grow much larger once they are read.
+    """
+    tasks = df.count() // TASK_ROWS + 1
+    return durable(df.repartition(tasks)) if tasks > 1 else df
+
+
 def durable(df: DataFrame) -> DataFrame:
     """Materialise ``df`` so later jobs survive lost executors without replaying its lineage.
 

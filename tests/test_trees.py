@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from fitspark import session
 from fitspark.operators import trees
 from fitspark.plans import trials
 
@@ -49,3 +50,11 @@ def test_holdout_models_score_the_same_rows(spark, small):
     assert acc["tree"].holdout_rows == acc["forest"].holdout_rows > 0
     preds = trials.holdout_predictions(run)
     assert preds.where(~F.col("prediction").isin(0.0, 1.0)).count() == 0
+
+
+def test_many_rows_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    rows = spark.range(0, 950, 1, 1).selectExpr("'a' kind", "id size")
+    data = trees.prepare_tree_inputs(rows, ["kind"], ["size"]).data
+    sizes = [r["count"] for r in data.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 10 and sum(sizes) == 950 and max(sizes) <= 100
