@@ -92,6 +92,8 @@ def read_csv_checked(
     )
     named = F.split(F.translate("line", '"\r\ufeff', ""), ",")
     fitting = lines.where(named == F.lit(st.fieldNames())).select("_file").distinct()
+    # One row for each file, so lines stay where they are read.
+    fitting = F.broadcast(fitting)
     others = lines.join(fitting, "_file", "left_anti").where(
         F.size(F.array_except(named, F.lit(st.fieldNames()))) > 0
     )

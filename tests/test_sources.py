@@ -45,6 +45,8 @@ def test_checked_load_sets_malformed_lines_aside(spark):
     # Malformed lines made up for the test: a letter in a number, a missing field, an extra field.
     _write(os.path.join(folder, "a.csv"), "id,name,score\n1,a,1.5\n2,b,x9\n3,c\n4,d,2.0,7\n5,,\n")
     valid, bad = read_csv_checked(spark, folder, SCHEMA, quarantine_path=os.path.join(folder + "_q"))
+    # Lines stay where they are read, even if they are few files' and many.
+    assert "strategy=broadcast" in valid._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(tuple(r) for r in valid.collect()) == [(1, "a", 1.5), (5, None, None)]
     lines = sorted(r.line for r in bad.collect())
     assert lines == ["2,b,x9", "3,c", "4,d,2.0,7"]
