@@ -8,7 +8,7 @@ Scale notes: users may be many, items are a catalogue whose factors fit into eve
 Ratings are dealt out by user once and stay there; an iteration sends only the items'
 factors to the tasks and sums of the items' equations back. So nothing is shuffled per
 iteration, and an item that everybody rated is no larger than others. Top-k lists are
-scored where the users' factors are. Time per user grows with the catalogue. Watch histories are one aggregation per user,
+scored where the users' factors and rated items are. Time per user grows with the catalogue. Watch histories are one aggregation per user,
 bounded by the size of the catalogue.
 """
 
@@ -43,16 +43,31 @@ def _solve(sums: np.ndarray, rank: int, reg_param: float) -> np.ndarray:
     return np.linalg.solve(left, sums[:, len(row) : -1, None])[..., 0]
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of whole users, from pairs in the order of users."""
+def _summed(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """One row for each pair of user and item, from rows in the order of pairs."""
+    user, item, n, total = columns
+    first = np.flatnonzero(np.append(True, (user[1:] != user[:-1]) | (item[1:] != item[:-1]))[: len(user)])
+    return [user[first], item[first], np.add.reduceat(n, first), np.add.reduceat(total, first)] if len(first) else columns
+
+
+def _pack(batches: Iterator[pa.RecordBatch], one_each: bool) -> Iterator[pa.RecordBatch]:
+    """Blocks of whole users with summed ratings, from ratings in the order of users and items.
+
+    With ``one_each`` every pair of user and item is one rating, the mean of its rows.
+    """
 
     def block(columns: list[np.ndarray]) -> pa.RecordBatch:
-        items = pa.array([np.unique(columns[1])], pa.list_(pa.int32()))
+        user, item, n, total = columns
+        if one_each:
+            columns = [user, item, np.ones(len(n)), total / n]
+        items = pa.array([np.unique(item)], pa.list_(pa.int32()))
         return pa.record_batch([items, *[pa.array([c.tobytes()], pa.binary()) for c in columns]], BLOCK)
 
     left = [np.empty(0, t) for t in TYPES]
     for batch in batches:
-        columns = [np.concatenate([a, b.to_numpy()]) for a, b in zip(left, batch.columns)]
+        user, item, rating = (c.to_numpy() for c in batch.columns)
+        new = [user, item, np.ones(len(user)), rating]
+        columns = _summed([np.concatenate(both) for both in zip(left, new)])
         # The last user's pairs may go on in the next batch.
         end = np.searchsorted(columns[0], columns[0][-1:])
         end = int(end[0]) if len(end) else 0
@@ -96,6 +111,8 @@ class FactorModel:
 
     userFactors: DataFrame
     itemFactors: DataFrame
+    #: The users' factors with the items that each one rated, as ``(id, features, watched)``.
+    users: DataFrame
     #: The items in ascending order and their factors.
     items: np.ndarray
     factors: np.ndarray
@@ -109,7 +126,7 @@ class FactorModel:
         items = self.itemFactors.select(F.col("id").alias("_item"), F.col("features").alias("_y"))
         product = F.aggregate(F.zip_with("_x", "_y", lambda x, y: x.cast("double") * y), F.lit(0.0), lambda a, b: a + b)
         scored = (
-            pairs.join(items, F.col(self.item) == F.col("_item"), "left")
+            pairs.join(F.broadcast(items), F.col(self.item) == F.col("_item"), "left")
             .join(users, F.col(self.user) == F.col("_user"), "left")
             .withColumn("prediction", F.coalesce(product.cast("float"), F.lit(float("nan")).cast("float")))
             .drop("_user", "_x", "_item", "_y")
@@ -130,18 +147,21 @@ class FactorEstimator:
     seed: int
     cold_start: str
     user_blocks: int
-
-    def fit(self, ratings: DataFrame) -> FactorModel:
-        rank, reg_param = self.rank, self.reg_param
-        blocks = max(self.user_blocks, ratings.count() // BLOCK_RATINGS)
-        pairs = ratings.groupBy(F.col(self.user).cast("int").alias("user"), F.col(self.item).cast("int").alias("item")).agg(
-            F.count(self.rating).cast("double").alias("n"), F.sum(F.col(self.rating).cast("double")).alias("total")
-        )
+    one_each: bool
+
+    def fit(self, ratings: DataFrame, size: int | None = None) -> FactorModel:
+        """Fit the factors; ``size``, the number of ratings or somewhat more, spares counting them."""
+        rank, reg_param, one_each = self.rank, self.reg_param, self.one_each
+        blocks = max(self.user_blocks, (ratings.count() if size is None else size) // BLOCK_RATINGS)
+        types = {self.user: "int", self.item: "int", self.rating: "double"}
+        rows = ratings.select(*[F.col(c).cast(t).alias(name) for (c, t), name in zip(types.items(), ("user", "item", "rating"))])
         packed = durable(
-            pairs.where("user is not null and item is not null and n > 0")
+            rows.dropna(subset=["user", "item"]).where("rating is not null")
             .repartition(blocks, "user")
             .sortWithinPartitions("user", "item")
-            .mapInArrow(_pack, "items array<int>, user binary, item binary, n binary, total binary")
+            .mapInArrow(
+                lambda batches: _pack(batches, one_each), "items array<int>, user binary, item binary, n binary, total binary"
+            )
         )
         found = packed.select(F.explode("items").alias("id")).distinct().collect()
         items = np.array(sorted(r.id for r in found), np.int32)
@@ -169,12 +189,16 @@ class FactorEstimator:
                 x = _solve(_sums(factors, n, total), rank, reg_param).astype(np.float32)
                 ends = pa.array(np.arange(len(x) + 1, dtype=np.int32) * rank)
                 features = pa.ListArray.from_arrays(ends, pa.array(x.ravel()))
-                yield pa.record_batch([pa.array(users), features], ["id", "features"])
+                row, column = np.nonzero(n)
+                ends = pa.array(np.searchsorted(row, np.arange(len(x) + 1)).astype(np.int32))
+                watched = pa.ListArray.from_arrays(ends, pa.array(items[column]))
+                yield pa.record_batch([pa.array(users), features, watched], ["id", "features", "watched"])
 
         schema = "id int, features array<float>"
         rows = list(zip(items.tolist(), factors.tolist()))
+        users = packed.mapInArrow(user_factors, f"{schema}, watched array<int>")
         return FactorModel(
-            packed.mapInArrow(user_factors, schema), ratings.sparkSession.createDataFrame(rows, schema),
+            users.select("id", "features"), ratings.sparkSession.createDataFrame(rows, schema), users,
             items, factors.astype(np.float32), self.user, self.item, self.cold_start,
         )
 
@@ -189,12 +213,15 @@ def als(
     seed: int = 42,
     cold_start: str = "nan",
     user_blocks: int = 10,
+    one_each: bool = False,
 ) -> FactorEstimator:
     """An explicit-feedback ALS estimator; unknown users or items score NaN by default.
 
+    With ``one_each`` all rows of a user and an item are one rating, their mean.
+
     Users are dealt to ``user_blocks`` tasks, or to more where a task would get over ``BLOCK_RATINGS`` ratings.
     """
-    return FactorEstimator(user, item, rating, rank, max_iter, reg_param, seed, cold_start, user_blocks)
+    return FactorEstimator(user, item, rating, rank, max_iter, reg_param, seed, cold_start, user_blocks, one_each)
 
 
 def factor_table(model: FactorModel, user_side: str = "user", item_side: str = "course") -> DataFrame:
@@ -205,14 +232,14 @@ def factor_table(model: FactorModel, user_side: str = "user", item_side: str = "
 
 
 def best_items(model: FactorModel, k: int, users: DataFrame | None = None, without: str | None = None) -> DataFrame:
-    """``(user, best)``: each user's ``k`` best ``(item, score)``, ties by the smaller item.
+    """``(user, best, watched)``: each user's ``k`` best ``(item, score)``, ties by the smaller item, and rated items.
 
     With ``users`` only those are scored; its column ``without`` may list items to leave out for each.
     """
-    scored = model.userFactors.withColumnRenamed("id", model.user)
+    scored = model.users.withColumnRenamed("id", model.user)
     if users is not None:
         scored = scored.join(users.select(model.user, *[without] if without else []).distinct(), model.user)
-    scored = scored.select(model.user, "features", (F.col(without) if without else F.array().cast("array<int>")).alias("without"))
+    scored = scored.select(model.user, "features", "watched", (F.col(without) if without else F.array().cast("array<int>")).alias("without"))
     items, factors = model.items, model.factors
     at_once = max(1, 2**21 // max(1, len(items)))
 
@@ -232,23 +259,25 @@ def best_items(model: FactorModel, k: int, users: DataFrame | None = None, witho
                 kept = values > -np.inf
                 ends = pa.array(np.append(0, kept.sum(axis=1).cumsum()).astype(np.int32))
                 pairs = pa.StructArray.from_arrays([pa.array(items[top[kept]]), pa.array(values[kept])], ["item", "score"])
-                yield pa.record_batch([part[model_user], pa.ListArray.from_arrays(ends, pairs)], [model_user, "best"])
+                best = pa.ListArray.from_arrays(ends, pairs)
+                yield pa.record_batch([part[model_user], best, part["watched"]], [model_user, "best", "watched"])
 
     model_user = model.user
-    return scored.mapInArrow(score, f"`{model.user}` int, best array<struct<item: int, score: float>>")
+    return scored.mapInArrow(score, f"`{model.user}` int, best array<struct<item: int, score: float>>, watched array<int>")
 
 
 def top_k(model: FactorModel, k: int, user: str = "userId", item: str = "courseId", users: DataFrame | None = None) -> DataFrame:
-    """``(user, rank, item, score)``: each user's ``k`` best-scoring items, rank 1 first.
+    """``(user, rank, item, score, watched)``: each user's ``k`` best-scoring items, rank 1 first, beside all rated ones.
 
     Items the user already rated are not excluded. With ``users`` only that
     subset is scored.
     """
-    return best_items(model, k, users).select(F.col(model.user).alias(user), F.posexplode("best").alias("pos", "rec")).select(
+    return best_items(model, k, users).select(F.col(model.user).alias(user), "watched", F.posexplode("best").alias("pos", "rec")).select(
         user,
         (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("rec.item").alias(item),
         F.col("rec.score").alias("score"),
+        "watched",
     )
 
 

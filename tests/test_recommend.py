@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitspark.operators import recommend
+from fitspark.plans import courses
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +67,22 @@ def test_more_ratings_make_more_blocks_of_users(spark, ratings, monkeypatch):
     model = recommend.als(seed=3, max_iter=1, user_blocks=2).fit(ratings)
     assert model.userFactors.rdd.getNumPartitions() == ratings.count() // 20
     assert model.userFactors.count() == 40
+
+
+def test_one_rating_for_each_pair_is_the_mean_of_its_rows(spark):
+    rows = [(u, i, float(10 * u + i + c)) for u in range(1, 9) for i in range(1, 7) if (u + i) % 3 for c in range(1 + u % 3)]
+    ratings = spark.createDataFrame(rows, "userId int, courseId int, rating double")
+    means = ratings.groupBy("userId", "courseId").agg(F.avg("rating").alias("rating"))
+    lists = [
+        recommend.top_k(recommend.als(seed=3, one_each=one_each).fit(df), 3).orderBy("userId", "rank").collect()
+        for one_each, df in ((True, ratings), (False, means))
+    ]
+    assert [(r.userId, r.courseId, r.watched) for r in lists[0]] == [(r.userId, r.courseId, r.watched) for r in lists[1]]
+    assert all(r.watched == sorted({i for u, i, _ in rows if u == r.userId}) for r in lists[0])
+
+
+def test_lists_and_rated_items_need_no_shuffle_after_the_fit(spark, capsys):
+    views = spark.createDataFrame([(u, i, 0.5) for u in range(9) for i in range(4)], "userId int, courseId int, proportionWatched double")
+    for recommended in (courses.recommendations,):
+        recommended(views).explain()
+        assert "Exchange" not in capsys.readouterr().out
