@@ -299,8 +299,7 @@ def _recommended(rated: DataFrame, seed: int, k: int, user: str = "userId", item
 
 def pair_recommendations(views: DataFrame, seed: int = 42, k: int = TOP_K, user_blocks: int = 10) -> DataFrame:
     """As :func:`recommendations`, but each (user, course) pair is one rating, the mean of its rows."""
-    rated = pair_ratings(views).where("rating IS NOT NULL").select("userId", "courseId", "rating")
-    return _recommended(rated, seed, k, user_blocks=user_blocks)
+    return _recommended(ratings(views, keep_nulls=False), seed, k, user_blocks=user_blocks, one_each=True)
 
 
 def recommender_test(

@@ -83,6 +83,6 @@ def test_one_rating_for_each_pair_is_the_mean_of_its_rows(spark):
 
 def test_lists_and_rated_items_need_no_shuffle_after_the_fit(spark, capsys):
     views = spark.createDataFrame([(u, i, 0.5) for u in range(9) for i in range(4)], "userId int, courseId int, proportionWatched double")
-    for recommended in (courses.recommendations,):
+    for recommended in (courses.recommendations, courses.pair_recommendations):
         recommended(views).explain()
         assert "Exchange" not in capsys.readouterr().out
