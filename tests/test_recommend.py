@@ -86,3 +86,12 @@ def test_lists_and_rated_items_need_no_shuffle_after_the_fit(spark, capsys):
     for recommended in (courses.recommendations, courses.pair_recommendations):
         recommended(views).explain()
         assert "Exchange" not in capsys.readouterr().out
+
+
+def test_preview_deals_many_ratings_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "BLOCK_RATINGS", 3)
+    models, fit = [], courses.fit_als
+    monkeypatch.setattr(courses, "fit_als", lambda *a, **b: models.append(fit(*a, **b)) or models[0])
+    views = spark.createDataFrame([(u, i, 0.5) for u in range(20) for i in range(4)], "userId int, courseId int, proportionWatched double")
+    courses.recommendations_preview(views)
+    assert models[0].userFactors.rdd.getNumPartitions() == 80 // 3
