@@ -257,9 +257,11 @@ def als_holdout(
     ``cold`` marks rows whose user or course has no rating in the fitting part;
     their prediction is NaN, or with ``cold_start='drop'`` they are left out.
     """
-    keyed = durable(add_row_key(ratings(views, keep_nulls=False)))
-    train, hold = split_parts(keyed, holdout, seed)
-    model = fit_als(train.drop("_row_key"), seed, cold_start=cold_start, user_blocks=user_blocks)
+    rated = ratings(views, keep_nulls=False)
+    # Keys depend on the rows alone, so both parts are split anew from the table instead of being stored.
+    train, hold = split_parts(add_row_key(rated), holdout, seed)
+    estimator = recommend.als(seed=seed, cold_start=cold_start, user_blocks=user_blocks)
+    model = estimator.fit(train.drop("_row_key"), rated.count())
     scored = model.transform(hold.drop("_row_key"))
     return scored.select(
         "userId", "courseId", "rating",

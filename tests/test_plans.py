@@ -263,3 +263,10 @@ def test_user_course_matrix_keeps_no_empty_cells_in_memory(spark):
     assert matrix.columns == ["userId", "7", "8", "9"]
     assert sorted(map(tuple, matrix.collect())) == [(1, 0.75, None, None), (2, None, 1.0, None)]
     assert "pivotfirst" not in matrix._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_held_out_ratings_are_not_stored(spark, monkeypatch):
+    monkeypatch.setattr(courses, "durable", lambda df: pytest.fail("the keyed ratings were stored"))
+    views = spark.createDataFrame([(u, i, 0.5) for u in range(40) for i in range(5)], "userId int, courseId int, proportionWatched double")
+    scored = courses.als_holdout(views)
+    assert 0 < scored.count() < 60
