@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fitspark.operators.split import unit_hash
 from fitspark.plans.courses import TOP_K, fit_als, ratings
-from fitspark.session import durable, shared_folder
+from fitspark.session import shared_folder
 from fitspark.sources.tables import read_table
 
 #: Penalty per rating, the same in the fit and for new viewers.
@@ -73,7 +73,7 @@ def course_recs_new_viewers(spark: SparkSession, folder: str) -> DataFrame:
 
     The courses' factors are saved under the cluster's shared checkpoint folder and read again.
     """
-    rated = durable(ratings(read_table(spark, folder, "course_views"), keep_nulls=False))
+    rated = ratings(read_table(spark, folder, "course_views"), keep_nulls=False)
     new = unit_hash("userId", 42, "new viewers") < 0.1
     shared = shared_folder(spark)
     if not shared:

@@ -37,3 +37,11 @@ def test_saved_factors_serve_new_viewers(spark, small):
     recs = newcomers.course_recs_new_viewers(spark, small).collect()
     users = {r.userId for r in recs}
     assert users and len(recs) == 5 * len(users)
+
+
+def test_ratings_of_new_viewers_are_read_from_the_table(spark, tmp_path, capsys):
+    rows = [(u, i, 0.1 * (i % 7)) for u in range(60) for i in range(4)]
+    spark.createDataFrame(rows, "userId int, courseId int, proportionWatched double").write.parquet(f"{tmp_path}/course_views.parquet")
+    newcomers.course_recs_new_viewers(spark, str(tmp_path)).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and "ExistingRDD" not in plan
