@@ -238,9 +238,9 @@ def _viewers_of_sets(watched: DataFrame, sets: list[tuple[int, ...]]) -> np.ndar
     return sum((np.frombuffer(r.total, np.int64) for r in parts), np.zeros(len(sets), np.int64))
 
 
-def fit_als(rating_rows: DataFrame, seed: int = 42, **params):
-    """Fit ALS on rating rows; ``params`` go to :func:`fitspark.operators.recommend.als`."""
-    return recommend.als(seed=seed, **params).fit(rating_rows)
+def fit_als(rating_rows: DataFrame, seed: int = 42, size: int | None = None, **params):
+    """Fit ALS on rating rows, ``size`` of them if known; ``params`` go to :func:`fitspark.operators.recommend.als`."""
+    return recommend.als(seed=seed, **params).fit(rating_rows, size)
 
 
 def als_factors(views: DataFrame, seed: int = 42, user_blocks: int = 10) -> DataFrame:
@@ -260,8 +260,7 @@ def als_holdout(
     rated = ratings(views, keep_nulls=False)
     # Keys depend on the rows alone, so both parts are split anew from the table instead of being stored.
     train, hold = split_parts(add_row_key(rated), holdout, seed)
-    estimator = recommend.als(seed=seed, cold_start=cold_start, user_blocks=user_blocks)
-    model = estimator.fit(train.drop("_row_key"), rated.count())
+    model = fit_als(train.drop("_row_key"), seed, rated.count(), cold_start=cold_start, user_blocks=user_blocks)
     scored = model.transform(hold.drop("_row_key"))
     return scored.select(
         "userId", "courseId", "rating",
