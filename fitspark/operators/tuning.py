@@ -50,11 +50,13 @@ def grid_search(
     validation: float,
     seed: int,
     parallelism: int = 4,
+    score_all: Callable[[DataFrame, DataFrame], Sequence[float | None]] | None = None,
 ) -> SearchResult:
     """Fit every grid point on ``1 - validation`` of ``train``, score on the rest, refit the best.
 
     ``train`` must carry ``_row_key``. ``score_fn`` returns a number where
-    higher is better (R2, accuracy). Ties go to the first grid point.
+    higher is better (R2, accuracy). Ties go to the first grid point. ``score_all``
+    may fit and score all points together, from the fitting and the validation part.
     """
     fit_part, valid_part = split_parts(train, validation, seed, salt="validation")
 
@@ -62,8 +64,12 @@ def grid_search(
         model = fit_fn(make_estimator(*point), fit_part)
         return GridResult(point[0], point[1], score_fn(model, valid_part))
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(run, grid))
+    if score_all:
+        scores = score_all(fit_part, valid_part)
+        results = [GridResult(*point, score) for point, score in zip(grid, scores, strict=True)]
+    else:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(run, grid))
     best = results[0]
     for r in results[1:]:
         if r.score is not None and (best.score is None or r.score > best.score):

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fitspark.operators import metrics, models
 from fitspark.operators.encode import assemble, fit_dictionaries, indicator_names, indicators, sparse_features
+from fitspark.operators.penalties import logistic_grid
 from fitspark.operators.split import ROW_KEY, add_content_key, split_parts
 from fitspark.operators.tuning import SearchResult, grid_search, penalty_grid
 
@@ -128,6 +130,15 @@ def _accuracy(model, valid: DataFrame) -> float | None:
     return metrics.accuracy(model.transform(valid)).head()["accuracy"]
 
 
+def _count_score(counts: np.ndarray, selection: str | None) -> float | None:
+    """Accuracy, or R2 of the 0/1 predictions, from counts by label and prediction."""
+    rows, wrong = int(counts.sum()), int(counts[0, 1] + counts[1, 0])
+    if selection == "r2":
+        negative, positive = (int(n) for n in counts.sum(axis=1))
+        return 1 - wrong * rows / (negative * positive) if negative and positive else None
+    return (rows - wrong) / rows if rows else None
+
+
 def _score_linear(model, df: DataFrame) -> DataFrame:
     return model.transform(df)
 
@@ -175,6 +186,7 @@ def run_tuned(
     train_f, hold_f = features.vectors(train), features.vectors(hold)
     inputs = train_f.select(ROW_KEY, "label", models.VECTOR).persist(StorageLevel.MEMORY_AND_DISK)
 
+    grid, score_all = penalty_grid(reg_params, elastic_nets), None
     if kind == "linear":
         def make(r: float, a: float):
             return models.linear_regression(r, a)
@@ -185,6 +197,10 @@ def run_tuned(
         def make(r: float, a: float):
             return models.logistic_regression(r, a)
 
+        def score_all(fit: DataFrame, valid: DataFrame) -> list[float | None]:
+            sizes = len(spec.numeric), len(spec.categorical)
+            return [_count_score(c, selection) for c in logistic_grid(fit, valid, grid, models.VECTOR, *sizes)]
+
         score_fn = _r2 if selection == "r2" else _accuracy
         scorer = _score_logistic
     else:
@@ -196,10 +212,11 @@ def run_tuned(
             make,
             lambda est, df: est.fit(df),
             score_fn,
-            penalty_grid(reg_params, elastic_nets),
+            grid,
             validation,
             seed,
             parallelism,
+            score_all,
         )
     finally:
         inputs.unpersist()
