@@ -14,8 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +78,31 @@ def logistic_regression(
     )
 
 
+def fit_moments(spark: SparkSession, estimator: LinearRegression, gram: np.ndarray) -> np.ndarray:
+    """Coefficients and intercept of a least-squares model from sums instead of rows.
+
+    ``gram`` holds the sums of products of the features, the label and a constant 1, in this
+    order. Least squares sees no more of its rows than these sums, so the estimator
+    is fitted on a few weighted rows that have the same ones.
+    """
+    rows, mean = float(gram[-1, -1]), gram[-1, :-1] / gram[-1, -1]
+    spread = gram[:-1, :-1] / rows - np.outer(mean, mean)
+    scale = np.sqrt(np.maximum(np.diag(spread), 0))
+    varied = np.flatnonzero(scale > 1e-7 * np.sqrt(np.diag(gram)[:-1] / rows))
+    found = np.zeros(len(mean))
+    found[-1] = mean[-1]
+    if len(mean) - 1 not in varied or len(varied) == 1:
+        return found
+    mean, scale = mean[varied], scale[varied]
+    value, axis = np.linalg.eigh(spread[np.ix_(varied, varied)] / np.outer(scale, scale))
+    steps = (scale[:, None] * axis * np.sqrt(np.maximum(value, 0) * len(value))).T
+    made = [(float(r[-1]), Vectors.dense(r[:-1]), rows / (2 * len(steps))) for r in (*(mean + steps), *(mean - steps))]
+    model = estimator.setWeightCol("weight").fit(spark.createDataFrame(made, ["label", VECTOR, "weight"]))
+    found[varied[:-1]] = model.coefficients.toArray()
+    found[-1] = model.intercept
+    return found
+
+
 def fit(estimator, df: DataFrame, features: str = "features"):
     """Fit ``estimator`` on rows with an ``array<double>`` features column."""
     return estimator.fit(with_vector(df, features))

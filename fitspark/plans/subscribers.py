@@ -22,6 +22,7 @@ import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from fitspark.functions.columns import fill_zero, inactive
 from fitspark.operators import metrics, models, stats
 from fitspark.operators.encode import category_counts
+from fitspark.operators.packed import part_grams
 from fitspark.operators.ranking import add_rank
 from fitspark.operators.tuning import grid_table
 from fitspark.plans.oracle_sql import category_index_sql, correlation_sql
@@ -347,20 +349,35 @@ def backtest(views: DataFrame, first_months: int = 12, seed: int = 42, paralleli
     date = F.col("observation_date")
     best = engagement_model(active.where(date < F.lit(tested[0])), seed, holdout=0.0).search.best
 
-    def rmse(forecast: str):
-        return F.sqrt(F.avg((F.col("label") - F.col(forecast)) ** 2))
-
-    def test(month: datetime.date) -> tuple:
-        past = rows.where(date < F.lit(month))
-        features = FEATURES.fit(past)
-        model = models.linear_regression(best.reg_param, best.elastic_net).fit(features.vectors(past))
-        scored = model.transform(features.vectors(rows.where(date == F.lit(month))))
-        errors = scored.agg(F.count(F.lit(1)), rmse("prediction"), rmse("last_month_views")).head()
-        return (month, past.count(), *errors, best.reg_param, best.elastic_net)
+    # One pass adds up every month; sums of months are all that the fits and errors need.
+    every = FeatureSpec(list(NUMERIC_FEATURES), list(CATEGORIES), drop_last=False).fit(rows)
+    names, numbers = every.names(), len(NUMERIC_FEATURES)
+    number = F.array_position(F.array(*[F.lit(m) for m in months]), date).cast("int").alias("part")
+    grams = part_grams(
+        every.vectors(rows).select(number, "label", models.VECTOR), numbers, len(names) - numbers, len(CATEGORIES)
+    )
+    active.unpersist()
+    # The sums have the label after the numbers.
+    place = {name: i + (i >= numbers) for i, name in enumerate(names)}
+
+    def test(at: int) -> tuple:
+        past, now = sum(grams[i] for i in range(1, at)), grams[at]
+        columns = list(range(numbers))
+        for c in CATEGORIES:
+            # The past's own encoding: its most frequent categories first, without the last.
+            seen = [(-past[-1, place[f"{c}={v}"]], v) for v in every.dictionaries[c]]
+            columns += [place[f"{c}={v}"] for count, v in sorted(seen) if count][:-1]
+        columns += [numbers, -1]
+        estimator = models.linear_regression(best.reg_param, best.elastic_net)
+        found = models.fit_moments(views.sparkSession, estimator, past[np.ix_(columns, columns)])
+        error, naive = np.zeros((2, len(now)))
+        error[columns] = [*found[:-1], -1, found[-1]]
+        naive[[NUMERIC_FEATURES.index("last_month_views"), numbers]] = 1, -1
+        errors = [float(np.sqrt(max(e @ now @ e, 0) / now[-1, -1])) for e in (error, naive)]
+        return (months[at - 1], int(past[-1, -1]), int(now[-1, -1]), *errors, best.reg_param, best.elastic_net)
 
     with ThreadPoolExecutor(parallelism) as pool:
-        results = list(pool.map(test, tested))
-    active.unpersist()
+        results = list(pool.map(test, range(first_months + 1, len(months) + 1)))
     return views.sparkSession.createDataFrame(results, schema)
 
 

@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from fitspark.operators import models
@@ -89,3 +90,15 @@ def test_price_slips_flag_inflated_prices(spark):
     )
     flagged = sorted(r.id for r in houses.price_slips(sales).collect())
     assert flagged == [10, 77]
+
+
+def test_fit_from_sums_equals_fit_on_rows(spark):
+    rng = np.random.default_rng(5)
+    x = np.column_stack([rng.normal(40, 3, 200), rng.integers(0, 2, 200), np.full(200, 3.0)])
+    y = x @ [0.7, -2, 0] + rng.normal(size=200)
+    rows = spark.createDataFrame([(float(b), Vectors.dense(a)) for a, b in zip(x, y)], ["label", models.VECTOR])
+    columns = np.column_stack([x, y, np.ones(200)])
+    for penalty in ((0.1, 0.0), (0.1, 0.5), (0.3, 1.0)):
+        want = models.linear_regression(*penalty).fit(rows)
+        got = models.fit_moments(spark, models.linear_regression(*penalty), columns.T @ columns)
+        assert got == pytest.approx([*want.coefficients, want.intercept], abs=1e-4)
