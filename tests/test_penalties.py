@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from fitspark.operators import models, packed
 from fitspark.operators.penalties import logistic_grid
 from fitspark.operators.tuning import penalty_grid
+from fitspark.plans import retention, subscribers
+from fitspark.sources.tables import read_table
 
 
 def made_rows(spark, size, seed=3):
@@ -53,3 +55,22 @@ def test_one_class_is_always_predicted(spark, label):
     rows = made_rows(spark, 50).withColumn("label", F.lit(label))
     (counts,) = logistic_grid(rows, rows, [(0.1, 0.5)], models.VECTOR, 2, 2)
     assert counts[int(label), int(label)] == counts.sum() == 50
+
+
+def jobs_of(spark, work):
+    """Number of Spark jobs that ``work`` ran."""
+    def last():
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=-1)
+
+    before = last()
+    work()
+    return last() - before
+
+
+def test_classifier_runs_no_fit_for_each_penalty(spark, small):
+    views = read_table(spark, small, "subscriber_views")
+    few, many = (
+        jobs_of(spark, lambda: subscribers.inactivity_model(views, reg_params=np.linspace(0.1, 0.9, n), elastic_nets=[0.5]))
+        for n in (1, 12)
+    )
+    assert 0 < many < 2 * few
