@@ -74,3 +74,12 @@ def test_classifier_runs_no_fit_for_each_penalty(spark, small):
         for n in (1, 12)
     )
     assert 0 < many < 2 * few
+
+
+def test_calibration_runs_no_fit_for_each_penalty(spark, small):
+    views = read_table(spark, small, "subscriber_views")
+    few, many = (
+        jobs_of(spark, lambda: retention.calibration(views, reg_params=np.linspace(0.1, 0.9, n), elastic_nets=[0.5]))
+        for n in (1, 12)
+    )
+    assert 0 < many < 2 * few
