@@ -26,6 +26,16 @@ def made_rows(spark, size, seed=3):
     return spark.createDataFrame(rows, ["label", "v"]).withColumnRenamed("v", models.VECTOR)
 
 
+def jobs_of(spark, work):
+    """Number of Spark jobs that ``work`` ran."""
+    def last():
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=-1)
+
+    before = last()
+    work()
+    return last() - before
+
+
 def test_grid_predicts_as_single_fits(spark, monkeypatch):
     monkeypatch.setattr(packed, "BLOCK_ROWS", 300)
     fit, valid = made_rows(spark, 3000).cache(), made_rows(spark, 900, 4).cache()
@@ -44,10 +54,8 @@ def test_rows_are_not_read_for_each_penalty(spark):
     jobs = []
     for size in (2, 40):
         grid = penalty_grid(np.linspace(0.1, 0.5, size), [0.5])
-        spark.sparkContext.setJobGroup(f"grid-{size}", "")
-        logistic_grid(fit, valid, grid, models.VECTOR, 2, 2)
-        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"grid-{size}")))
-    assert jobs[1] < 2 * jobs[0]
+        jobs.append(jobs_of(spark, lambda: logistic_grid(fit, valid, grid, models.VECTOR, 2, 2)))
+    assert 0 < jobs[1] < 2 * jobs[0]
 
 
 @pytest.mark.parametrize("label", [0.0, 1.0])
@@ -57,16 +65,6 @@ def test_one_class_is_always_predicted(spark, label):
     assert counts[int(label), int(label)] == counts.sum() == 50
 
 
-def jobs_of(spark, work):
-    """Number of Spark jobs that ``work`` ran."""
-    def last():
-        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=-1)
-
-    before = last()
-    work()
-    return last() - before
-
-
 def test_classifier_runs_no_fit_for_each_penalty(spark, small):
     views = read_table(spark, small, "subscriber_views")
     few, many = (
